@@ -27,6 +27,15 @@ _DMY_12H = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{1,4} [0-9]{1,2} ?[AaPp][Mm]$"
 _SPLIT = r"[-/: ]+|(?=[AaPp][Mm]$)"
 
 
+def _bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a one-element ``transform``).
+
+    Keeps expression trees small when a large sub-expression is used many
+    times, so the surrounding stage still compiles to one generated method.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def repair_time_text(c: Column) -> Column:
     """Normalise raw time text before layout matching.
 
@@ -43,12 +52,20 @@ def repair_time_text(c: Column) -> Column:
     s = F.replace(s, F.lit("T"), F.lit(" "))
     s = F.replace(s, F.lit("Z"), F.lit(""))
     s = F.regexp_replace(strip(s), " {2,}", " ")
-    tokens = F.split(s, " ", -1)
-    parts = F.split(F.get(tokens, 0), "-", -1)
-    month = F.when(F.get(parts, 1) == "00", F.lit("01")).otherwise(F.get(parts, 1))
-    day = F.when(F.get(parts, 2) == "00", F.lit("01")).otherwise(F.get(parts, 2))
-    dashed = F.concat(F.get(parts, 0), F.lit("-"), month, F.lit("-"), day, F.lit(" "), F.coalesce(F.get(tokens, 1), F.lit("00:00")))
-    return F.when(F.size(parts) == 3, dashed).otherwise(s)
+
+    def with_tokens(s: Column) -> Column:
+        tokens = F.split(s, " ", -1)
+
+        def with_parts(parts: Column) -> Column:
+            month = F.when(F.get(parts, 1) == "00", F.lit("01")).otherwise(F.get(parts, 1))
+            day = F.when(F.get(parts, 2) == "00", F.lit("01")).otherwise(F.get(parts, 2))
+            time = F.coalesce(F.get(tokens, 1), F.lit("00:00"))
+            dashed = F.concat(F.get(parts, 0), F.lit("-"), month, F.lit("-"), day, F.lit(" "), time)
+            return F.when(F.size(parts) == 3, dashed).otherwise(s)
+
+        return _bind(F.split(F.get(tokens, 0), "-", -1), with_parts)
+
+    return _bind(s, with_tokens)
 
 
 def _build(year: Column, month: Column, day: Column, hour: Column, minute: Column, second: Column) -> Column:
@@ -63,6 +80,33 @@ def _build(year: Column, month: Column, day: Column, hour: Column, minute: Colum
     return F.when(ok, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
 
 
+# Already-canonical text (no padding, no placeholder times, no 00 month or day)
+# is handed to Spark's own string-to-timestamp cast, which reads exactly this layout.
+_CANONICAL = r"^[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01]) [0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
+
+
+def _parse_repaired(s: Column, day_first: bool) -> Column:
+    def with_numbers(n: Column) -> Column:
+        def num(i: int) -> Column:
+            return F.get(n, i).try_cast("int")
+
+        ymd = _build(num(0), num(1), num(2), num(3), num(4), F.coalesce(num(5), F.lit(0)))
+        d_idx, m_idx = (0, 1) if day_first else (1, 0)
+        dmy = _build(num(2), num(m_idx), num(d_idx), num(3), num(4), F.lit(0))
+        h12 = num(3)
+        pm = F.lower(F.get(n, 4)) == "pm"
+        hour24 = F.when(h12.between(1, 12), (h12 % 12) + F.when(pm, 12).otherwise(0))
+        dmy12 = _build(num(2), num(m_idx), num(d_idx), hour24, F.lit(0), F.lit(0))
+        return (
+            F.when(s.rlike(_YMD), ymd)
+            .when(s.rlike(_DMY_24H), dmy)
+            .when(s.rlike(_DMY_12H), dmy12)
+            .otherwise(F.lit(None).cast("timestamp_ntz"))
+        )
+
+    return _bind(F.split(s, _SPLIT, -1), with_numbers)
+
+
 def parse_timestamp(c: Column, day_first: bool = True) -> Column:
     """Parse mixed-layout time text into ``timestamp_ntz``; anything unreadable gives null.
 
@@ -71,25 +115,9 @@ def parse_timestamp(c: Column, day_first: bool = True) -> Column:
     ``day_first=False`` reads slash dates month first instead.  Impossible
     dates and times, and year 0, give null.
     """
-    s = repair_time_text(c)
-    n = F.split(s, _SPLIT, -1)
-
-    def num(i: int) -> Column:
-        return F.get(n, i).try_cast("int")
-
-    ymd = _build(num(0), num(1), num(2), num(3), num(4), F.coalesce(num(5), F.lit(0)))
-    d_idx, m_idx = (0, 1) if day_first else (1, 0)
-    dmy = _build(num(2), num(m_idx), num(d_idx), num(3), num(4), F.lit(0))
-    h12 = num(3)
-    pm = F.lower(F.get(n, 4)) == "pm"
-    hour24 = F.when(h12.between(1, 12), (h12 % 12) + F.when(pm, 12).otherwise(0))
-    dmy12 = _build(num(2), num(m_idx), num(d_idx), hour24, F.lit(0), F.lit(0))
-    return (
-        F.when(s.rlike(_YMD), ymd)
-        .when(s.rlike(_DMY_24H), dmy)
-        .when(s.rlike(_DMY_12H), dmy12)
-        .otherwise(F.lit(None).cast("timestamp_ntz"))
-    )
+    canonical = c.rlike(_CANONICAL) & ~c.contains("99:") & (F.substring(c, 1, 4) != "0000")
+    slow = _bind(repair_time_text(c), lambda s: _parse_repaired(s, day_first))
+    return F.when(canonical, c.try_cast("timestamp_ntz")).otherwise(slow)
 
 
 def epoch_micros(ts: Column) -> Column:

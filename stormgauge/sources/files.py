@@ -28,6 +28,9 @@ _CSV_TEXT_OPTIONS = {
 }
 
 
+_NULL_MARKER = "\u0000\u2400null\u2400\u0000"
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as header CSV; nulls are empty fields and empty strings are quoted."""
     (
@@ -53,7 +56,10 @@ def read_csv(
     spellings (``N/A``, ``NaN``, ``null`` ...) into nulls, as spreadsheet-style
     readers do.
     """
-    reader = spark.read.options(**_CSV_TEXT_OPTIONS).option("nullValue", "").option("emptyValue", "")
+    # An unquoted empty field is null and a quoted empty field is the empty
+    # string: the parser reports unquoted empties as the null marker, and the
+    # marker is a text no writer produces for a value.
+    reader = spark.read.options(**_CSV_TEXT_OPTIONS).option("nullValue", _NULL_MARKER).option("emptyValue", "")
     if schema is not None:
         reader = reader.schema(schema)
     else:
