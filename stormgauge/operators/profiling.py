@@ -153,16 +153,20 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    moments = counts.groupBy("column_name").agg(
+    lows = counts.groupBy("column_name").agg(F.min("value").alias("lo"))
+    # Values are shifted by the column minimum before summing, so large
+    # offsets (such as 16-digit ids) do not swamp the spread.
+    shifted = counts.join(F.broadcast(lows), "column_name").withColumn("s", F.col("value") - F.col("lo"))
+    moments = shifted.groupBy("column_name").agg(
         F.sum("count").cast("bigint").alias("count"),
-        F.try_divide(F.sum(F.col("value") * F.col("count")), F.sum("count")).alias("mean"),
+        F.first("lo").alias("lo"),
+        (F.sum(F.col("s") * F.col("count")) / F.sum("count")).alias("s_mean"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
         F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("count")).alias("q"),
-    )
-    # Sample variance from centred squares, which stays accurate for large means.
-    centred = counts.join(moments.select("column_name", F.col("mean").alias("mu")), "column_name").groupBy("column_name").agg(
-        F.sum(F.col("count") * (F.col("value") - F.col("mu")) * (F.col("value") - F.col("mu"))).alias("ss")
+    ).withColumn("mean", F.col("lo") + F.col("s_mean"))
+    centred = shifted.join(moments.select("column_name", "s_mean"), "column_name").groupBy("column_name").agg(
+        F.sum(F.col("count") * (F.col("s") - F.col("s_mean")) * (F.col("s") - F.col("s_mean"))).alias("ss")
     )
     out = (
         _positions(df, cols)

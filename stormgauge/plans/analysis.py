@@ -110,3 +110,80 @@ def factor_table(spark: SparkSession, data_dir: str, names: list[str] | None = N
     labels = names or [f"factor_{i}" for i in range(1, k + 1)]
     wide = load.groupBy("variable").pivot("factor", list(range(1, k + 1))).agg(F.first("loading"))
     return wide.select("variable", *[F.col(str(i)).alias(labels[i - 1]) for i in range(1, k + 1)])
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the chart and statistics jobs.
+CATEGORY_COUNTS_SQL = (
+    "SELECT congestion_level AS value, count(*)::BIGINT AS count, count(*) / sum(count(*)) OVER () AS share "
+    "FROM traffic_readings GROUP BY congestion_level"
+)
+
+NESTED_COUNTS_SQL = """
+SELECT 'area' AS level, city, area, count(*)::BIGINT AS count FROM merged_observations
+WHERE city IS NOT NULL AND area IS NOT NULL GROUP BY city, area
+UNION ALL
+SELECT 'city', city, NULL, count(*)::BIGINT FROM merged_observations
+WHERE city IS NOT NULL AND area IS NOT NULL GROUP BY city
+"""
+
+AGGREGATE_BY_TIME_SQL = (
+    "SELECT hour, avg(vehicle_count) AS mean, quantile_cont(vehicle_count, 0.5) AS median, "
+    "coalesce(sum(vehicle_count), 0)::DOUBLE AS total, count(vehicle_count)::BIGINT AS count "
+    "FROM merged_observations WHERE hour IS NOT NULL GROUP BY hour ORDER BY hour"
+)
+
+WEEKDAY_HOUR_PIVOT_SQL = (
+    "SELECT day_of_week, "
+    + ", ".join(f"avg(vehicle_count) FILTER (WHERE hour = {h}) AS hour_{h}" for h in range(24))
+    + " FROM merged_observations GROUP BY day_of_week"
+)
+
+HISTOGRAM_SQL = """
+WITH v AS (SELECT avg_speed_kmh AS v FROM merged_observations WHERE avg_speed_kmh IS NOT NULL),
+r AS (SELECT CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+             CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi FROM v),
+b AS (SELECT least(greatest(floor((v - lo) / ((hi - lo) / 20))::INTEGER + 1, 1), 20) AS bin FROM v, r),
+c AS (SELECT bin, count(*) AS count FROM b GROUP BY bin)
+SELECT g.bin::INTEGER AS bin, lo + (g.bin - 1) * (hi - lo) / 20 AS lower, lo + g.bin * (hi - lo) / 20 AS upper,
+       coalesce(c.count, 0)::BIGINT AS count
+FROM r, generate_series(1, 20) AS g(bin) LEFT JOIN c ON c.bin = g.bin ORDER BY bin
+"""
+
+KDE_SQL = """
+WITH v AS (SELECT avg_speed_kmh AS v FROM merged_observations WHERE avg_speed_kmh IS NOT NULL),
+p AS (SELECT count(*) AS n, min(v) AS lo, max(v) AS hi, stddev_samp(v) * pow(count(*), -0.2) AS h FROM v),
+g AS (SELECT i AS point, lo + (i - 1) * (hi - lo) / 199 AS x FROM p, generate_series(1, 200) AS s(i) WHERE n >= 2 AND h > 0)
+SELECT g.point::INTEGER AS point, g.x,
+       sum(exp(-((g.x - v.v) / p.h) * ((g.x - v.v) / p.h) / 2)) / (p.n * p.h * sqrt(2 * pi())) AS density,
+       sum(exp(-((g.x - v.v) / p.h) * ((g.x - v.v) / p.h) / 2)) / (p.n * p.h * sqrt(2 * pi())) * p.n * (p.hi - p.lo) / 20 AS scaled
+FROM g, v, p GROUP BY g.point, g.x, p.n, p.h, p.hi, p.lo ORDER BY point
+"""
+
+BOX_STATS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, q1, median, q3,
+       (SELECT min({c}) FROM merged_observations WHERE {c} >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+       (SELECT max({c}) FROM merged_observations WHERE {c} <= q3 + 1.5 * (q3 - q1)) AS whisker_high,
+       CASE WHEN q1 IS NOT NULL THEN (SELECT count(*) FROM merged_observations WHERE {c} < q1 - 1.5 * (q3 - q1)) END::BIGINT AS outliers_low,
+       CASE WHEN q1 IS NOT NULL THEN (SELECT count(*) FROM merged_observations WHERE {c} > q3 + 1.5 * (q3 - q1)) END::BIGINT AS outliers_high
+FROM (SELECT quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.5) AS median, quantile_cont({c}, 0.75) AS q3 FROM merged_observations)"""
+    for c in factors.ANALYSIS_MEASURES
+)
+
+STANDARDIZE_SQL = (
+    "SELECT traffic_id, weather_id, "
+    + ", ".join(
+        f"CASE WHEN {c} IS NULL THEN NULL WHEN stddev_pop({c}) OVER () = 0 THEN 0.0 "
+        f"ELSE ({c} - avg({c}) OVER ()) / stddev_pop({c}) OVER () END AS {c}"
+        for c in factors.ANALYSIS_MEASURES
+    )
+    + " FROM merged_observations"
+)
+
+CORRELATION_MATRIX_SQL = " UNION ALL ".join(
+    f"SELECT '{a}' AS variable, '{b}' AS other, "
+    f"CASE WHEN count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) < 2 "
+    f"OR stddev_pop({a}) FILTER (WHERE {b} IS NOT NULL) = 0 OR stddev_pop({b}) FILTER (WHERE {a} IS NOT NULL) = 0 THEN NULL "
+    f"ELSE corr({a}, {b}) END AS r FROM merged_observations"
+    for a in factors.ANALYSIS_MEASURES
+    for b in factors.ANALYSIS_MEASURES
+)

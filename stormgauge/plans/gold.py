@@ -202,3 +202,14 @@ def main(argv: list[str]) -> int:
 
 if __name__ == "__main__":
     raise SystemExit(main(sys.argv[1:]))
+
+
+# Reference SQL (DuckDB, tables as views under their names): nearest hour with ties to the even hour.
+ROUND_TO_HOUR_SQL = """
+WITH t AS (SELECT DISTINCT date_time, epoch_us(date_time) AS us FROM merged_observations),
+h AS (SELECT date_time, us, floor(us / 3600000000)::BIGINT AS hours FROM t)
+SELECT date_time,
+       make_timestamp((hours + CASE WHEN us - hours * 3600000000 > 1800000000
+                                      OR (us - hours * 3600000000 = 1800000000 AND hours % 2 = 1) THEN 1 ELSE 0 END) * 3600000000) AS merge_key
+FROM h
+"""

@@ -161,3 +161,83 @@ def dashboard_overview(spark: SparkSession, data_dir: str) -> DataFrame:
         F.to_json(F.struct(*df.columns)).alias("value"),
     )
     return shape.unionByName(cols).unionByName(nulls).unionByName(prev)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the profiling jobs.
+_RAW_TEXT = TRAFFIC_COLUMNS
+_NUMERAL_SQL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_TRIM_SQL = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+
+OVERVIEW_SQL = (
+    "SELECT count(*)::BIGINT AS rows, 10::INTEGER AS columns, "
+    "(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM traffic_readings)))::BIGINT AS duplicate_rows, "
+    "(" + " + ".join(f"count(*) - count({c})" for c in _RAW_TEXT) + ")::BIGINT AS missing_cells "
+    "FROM traffic_readings"
+)
+
+DISTINCT_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(DISTINCT {c})::BIGINT AS \"distinct\" FROM traffic_readings" for c in _RAW_TEXT
+)
+
+TOP_VALUES_SQL = """
+WITH cells AS (UNPIVOT traffic_readings ON COLUMNS(*) INTO NAME column_name VALUE value),
+counts AS (SELECT column_name, value, count(*) AS count FROM cells GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY count DESC, value) AS rank FROM counts)
+SELECT column_name, rank::INTEGER AS rank, value, count::BIGINT AS count FROM ranked WHERE rank <= 10
+"""
+
+DESCRIBE_CATEGORICAL_SQL = """
+WITH cells AS (UNPIVOT traffic_readings ON COLUMNS(*) INTO NAME column_name VALUE value),
+counts AS (SELECT column_name, value, count(*) AS count FROM cells GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY count DESC, value) AS rk FROM counts)
+SELECT column_name, sum(count)::BIGINT AS count, count(*)::BIGINT AS "unique",
+       max(CASE WHEN rk = 1 THEN value END) AS top, max(CASE WHEN rk = 1 THEN count END)::BIGINT AS freq
+FROM ranked GROUP BY column_name
+"""
+
+UNIQUE_VALUES_SQL = (
+    "SELECT DISTINCT 'congestion_level' AS column_name, congestion_level AS value FROM traffic_readings "
+    "UNION ALL SELECT DISTINCT 'road_condition', road_condition FROM traffic_readings"
+)
+
+DIGIT_CHECK_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE regexp_full_match({c}, '\\p{{Nd}}+'))::BIGINT AS digit_cells, "
+    f"(count(*) - count(*) FILTER (WHERE regexp_full_match({c}, '\\p{{Nd}}+')))::BIGINT AS other_cells FROM traffic_readings"
+    for c in _RAW_TEXT
+)
+
+NUMERIC_RANGES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, "
+    f"min(CASE WHEN regexp_matches({_TRIM_SQL.format(c=c)}, '{_NUMERAL_SQL}') THEN TRY_CAST({_TRIM_SQL.format(c=c)} AS DOUBLE) END) AS min_value, "
+    f"max(CASE WHEN regexp_matches({_TRIM_SQL.format(c=c)}, '{_NUMERAL_SQL}') THEN TRY_CAST({_TRIM_SQL.format(c=c)} AS DOUBLE) END) AS max_value, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND NOT regexp_matches({_TRIM_SQL.format(c=c)}, '{_NUMERAL_SQL}'))::BIGINT AS text_cells, "
+    f"(count(*) - count({c}))::BIGINT AS null_cells FROM traffic_readings"
+    for c in DIRTY_MEASURES
+)
+
+DUPLICATE_ROWS_SQL = (
+    "SELECT " + ", ".join(_RAW_TEXT) + " FROM (SELECT *, row_number() OVER (PARTITION BY "
+    + ", ".join(_RAW_TEXT) + ") AS copy FROM traffic_readings) WHERE copy > 1"
+)
+
+DUPLICATE_KEYS_SQL = f"""
+WITH ids AS (
+  SELECT CASE WHEN regexp_matches({_TRIM_SQL.format(c='traffic_id')}, '^[+-]?[0-9]+(\\.0*)?$')
+              THEN TRY_CAST(regexp_extract({_TRIM_SQL.format(c='traffic_id')}, '^([+-]?[0-9]+)', 1) AS BIGINT) END AS id
+  FROM traffic_readings),
+groups AS (SELECT id, count(*) AS n FROM ids GROUP BY id)
+SELECT sum(n - 1)::BIGINT AS repeated, count(id)::BIGINT AS ids_seen, coalesce(sum(n) FILTER (WHERE id IS NULL), 0)::BIGINT AS null_ids FROM groups
+"""
+
+_MERGED_NUMERIC = [
+    "traffic_id", "vehicle_count", "avg_speed_kmh", "accident_count", "visibility_m_traffic", "weather_id",
+    "temperature_c", "humidity", "rain_mm", "wind_speed_kmh", "visibility_m_weather", "air_pressure_hpa", "hour", "is_rush_hour",
+]
+
+DESCRIBE_NUMERIC_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(v)::BIGINT AS count, avg(v) AS mean, "
+    f"stddev_samp(s) AS std, min(v) AS min, "
+    f"quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max "
+    f"FROM (SELECT v, v - min(v) OVER () AS s FROM (SELECT CASE WHEN isnan({c}::DOUBLE) THEN NULL ELSE {c}::DOUBLE END AS v FROM merged_observations))"
+    for c in _MERGED_NUMERIC
+)

@@ -102,3 +102,67 @@ def risk_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold from the raw tables, then each scenario's conditional accident and congestion rates."""
     gold = build_gold(spark, data_dir)
     return risk.scenario_rates(gold, risk.scenario_thresholds(gold), include_all=False)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the scenario jobs.
+SCENARIO_THRESHOLDS_SQL = """
+SELECT 'Heavy rain' AS threshold_name, 'rain_mm' AS column_name, 0.9::DOUBLE AS q, quantile_cont(rain_mm, 0.9) AS value FROM merged_observations
+UNION ALL SELECT 'Temperature low extreme', 'temperature_c', 0.1, quantile_cont(temperature_c, 0.1) FROM merged_observations
+UNION ALL SELECT 'Temperature high extreme', 'temperature_c', 0.9, quantile_cont(temperature_c, 0.9) FROM merged_observations
+UNION ALL SELECT 'Low visibility', 'visibility_m_weather', 0.1, quantile_cont(visibility_m_weather, 0.1) FROM merged_observations
+UNION ALL SELECT 'High humidity', 'humidity', 0.9, quantile_cont(humidity, 0.9) FROM merged_observations
+UNION ALL SELECT 'Strong winds', 'wind_speed_kmh', 0.9, quantile_cont(wind_speed_kmh, 0.9) FROM merged_observations
+UNION ALL SELECT 'Congestion', 'avg_speed_kmh', 0.1, quantile_cont(avg_speed_kmh, 0.1) FROM merged_observations
+"""
+
+_FLAGS_CTE = """
+WITH t AS (
+  SELECT quantile_cont(rain_mm, 0.9) AS rain, quantile_cont(temperature_c, 0.1) AS cold, quantile_cont(temperature_c, 0.9) AS hot,
+         quantile_cont(visibility_m_weather, 0.1) AS vis, quantile_cont(humidity, 0.9) AS hum,
+         quantile_cont(wind_speed_kmh, 0.9) AS wind, quantile_cont(avg_speed_kmh, 0.1) AS slow
+  FROM merged_observations),
+f AS (
+  SELECT m.*,
+         coalesce(rain_mm > t.rain, false) AS heavy_rain,
+         coalesce(visibility_m_weather < t.vis, false) AS low_visibility,
+         coalesce(humidity > t.hum, false) AS high_humidity,
+         coalesce(wind_speed_kmh > t.wind, false) AS strong_winds,
+         coalesce(temperature_c < t.cold, false) AS cold_temperature,
+         coalesce(temperature_c > t.hot, false) AS hot_temperature,
+         coalesce(avg_speed_kmh < t.slow, false) AS low_speed,
+         coalesce(accident_count > 0, false) AS accident,
+         coalesce(avg_speed_kmh < t.slow, false)
+           OR coalesce(upper(left(trim(congestion_level), 1)) || lower(substr(trim(congestion_level), 2)) IN ('High', 'Severe'), false) AS congested
+  FROM merged_observations m, t)
+"""
+
+SCENARIO_FLAGS_SQL = _FLAGS_CTE + """
+SELECT traffic_id, weather_id, heavy_rain, low_visibility, high_humidity, strong_winds, cold_temperature,
+       hot_temperature, low_speed, accident, congested FROM f
+"""
+
+_LABELS = [
+    ("heavy_rain", "Heavy rain"),
+    ("low_visibility", "Low visibility"),
+    ("high_humidity", "High humidity"),
+    ("strong_winds", "Strong winds"),
+    ("cold_temperature", "Cold temperature"),
+    ("hot_temperature", "Hot temperature"),
+    ("low_speed", "Congestion (low speed)"),
+]
+
+_GOLD_SELECT = (
+    "traffic_id, date_time, city, area, vehicle_count, avg_speed_kmh, accident_count, congestion_level, road_condition, "
+    "visibility_m_traffic, weather_id, season, temperature_c, humidity, rain_mm, wind_speed_kmh, visibility_m_weather, "
+    "weather_condition, air_pressure_hpa, day_of_week, is_weekend, hour, is_rush_hour"
+)
+
+SCENARIO_ROWS_SQL = _FLAGS_CTE + " UNION ALL ".join(
+    f"SELECT {_GOLD_SELECT}, '{label}' AS Scenario FROM f WHERE {flag}" for flag, label in _LABELS
+)
+
+SCENARIO_RATES_SQL = _FLAGS_CTE + " SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{label}' AS scenario, count(*)::BIGINT AS rows, avg(accident::INTEGER) AS accident_prob, "
+    f"avg(congested::INTEGER) AS congestion_prob FROM f WHERE {cond}"
+    for cond, label in _LABELS + [("true", "All")]
+) + ") WHERE rows > 0"

@@ -148,3 +148,36 @@ def main(argv: list[str]) -> int:
 
 if __name__ == "__main__":
     raise SystemExit(main(sys.argv[1:]))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the traffic jobs.
+_TRIM_SQL = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+_NUMERAL_SQL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def _number_sql(c: str) -> str:
+    t = _TRIM_SQL.format(c=c)
+    return f"CASE WHEN regexp_matches({t}, '{_NUMERAL_SQL}') THEN TRY_CAST({t} AS DOUBLE) END"
+
+
+MAP_CATEGORIES_SQL = f"""
+SELECT raw, CASE lower({_TRIM_SQL.format(c='raw')})
+  WHEN 'low' THEN 'Low' WHEN 'medium' THEN 'Medium' WHEN 'med' THEN 'Medium' WHEN 'mid' THEN 'Medium'
+  WHEN 'high' THEN 'High' WHEN 'hi' THEN 'High' ELSE 'Unknown' END AS level
+FROM (SELECT DISTINCT congestion_level AS raw FROM traffic_readings)
+"""
+
+IMPUTE_MEDIAN_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, quantile_cont(v, 0.5) AS median, (count(*) - count(v))::BIGINT AS filled "
+    f"FROM (SELECT {_number_sql(c) if c != 'avg_speed_kmh' else 'CASE WHEN ' + _number_sql(c) + ' >= 0 THEN ' + _number_sql(c) + ' END'} AS v FROM traffic_readings)"
+    for c in cleaning.TRAFFIC_MEASURES
+)
+
+COERCE_NUMERIC_SQL = " UNION ALL ".join(
+    f"SELECT DISTINCT '{c}' AS column_name, {c} AS raw, "
+    + (f"CASE WHEN {_number_sql(c)} >= 0 THEN {_number_sql(c)} END" if c == "avg_speed_kmh" else _number_sql(c))
+    + " AS value FROM traffic_readings"
+    for c in NUMERIC_TRAFFIC_COLUMNS
+)
+
+DEDUPE_ROWS_SQL = "SELECT DISTINCT * FROM traffic_readings"

@@ -114,3 +114,43 @@ def main(argv: list[str]) -> int:
 
 if __name__ == "__main__":
     raise SystemExit(main(sys.argv[1:]))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the weather jobs.
+_WEATHER_DOUBLES = ["temperature_c", "humidity", "rain_mm", "wind_speed_kmh", "air_pressure_hpa"]
+
+
+def _missing_sql(c: str) -> str:
+    return f"({c} IS NULL OR isnan({c}))" if c in _WEATHER_DOUBLES else f"({c} IS NULL)"
+
+
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {_missing_sql(c)})::BIGINT AS missing, "
+    f"100.0 * count(*) FILTER (WHERE {_missing_sql(c)}) / count(*) AS missing_pct FROM weather_reports"
+    for c in WEATHER_COLUMNS
+)
+
+DEDUPE_REPORTS_SQL = (
+    "SELECT min(weather_id) AS weather_id, " + ", ".join(c for c in WEATHER_COLUMNS if c != "weather_id")
+    + " FROM weather_reports GROUP BY ALL"
+)
+
+CLIP_WEATHER_RANGES_SQL = """
+WITH v AS (
+  SELECT CASE WHEN isnan(humidity) THEN NULL ELSE humidity END AS humidity,
+         CASE WHEN isnan(rain_mm) THEN NULL ELSE rain_mm END AS rain_mm,
+         CASE WHEN isnan(wind_speed_kmh) THEN NULL ELSE wind_speed_kmh END AS wind_speed_kmh,
+         CASE WHEN regexp_matches(regexp_replace(visibility_m, '^\\s+|\\s+$', '', 'g'), '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$')
+              THEN TRY_CAST(regexp_replace(visibility_m, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END AS visibility_m
+  FROM weather_reports)
+SELECT 'humidity' AS column_name, 0.0 AS lower, 100.0 AS upper, count(*) FILTER (WHERE humidity < 0)::BIGINT AS below,
+       count(*) FILTER (WHERE humidity > 100)::BIGINT AS above, (count(*) - count(humidity))::BIGINT AS nulls FROM v
+UNION ALL SELECT 'rain_mm', NULL, 120.0, 0, count(*) FILTER (WHERE rain_mm > 120), count(*) - count(rain_mm) FROM v
+UNION ALL SELECT 'wind_speed_kmh', NULL, 200.0, 0, count(*) FILTER (WHERE wind_speed_kmh > 200), count(*) - count(wind_speed_kmh) FROM v
+UNION ALL SELECT 'visibility_m', NULL, 20000.0, 0, count(*) FILTER (WHERE visibility_m > 20000), count(*) - count(visibility_m) FROM v
+"""
+
+PREVIEW_ROWS_SQL = (
+    "SELECT * FROM (SELECT 'head' AS \"end\", (row_number() OVER (ORDER BY weather_id))::INTEGER AS position, * FROM weather_reports) WHERE position <= 5 "
+    "UNION ALL SELECT * FROM (SELECT 'tail' AS \"end\", (row_number() OVER (ORDER BY weather_id DESC))::INTEGER AS position, * FROM weather_reports) WHERE position <= 5"
+)
