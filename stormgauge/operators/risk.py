@@ -159,7 +159,9 @@ def flag_cells(df: DataFrame, thresholds: Mapping[str, float | None]) -> pd.Data
         F.count(F.lit(1)).alias("rows")
     )
     rows = cells.collect()
-    return pd.DataFrame([r.asDict() for r in rows], columns=SCENARIO_FLAGS + OUTCOMES + ["rows"])
+    frame = pd.DataFrame([r.asDict() for r in rows], columns=SCENARIO_FLAGS + OUTCOMES + ["rows"])
+    # A fixed cell order makes seeded draws independent of how the table was partitioned.
+    return frame.sort_values(SCENARIO_FLAGS + OUTCOMES, kind="stable").reset_index(drop=True)
 
 
 BOOTSTRAP_SCHEMA = "scenario string, iteration int, accident_prob double, congestion_prob double"
