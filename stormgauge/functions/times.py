@@ -3,7 +3,7 @@
 All times are wall-clock ``timestamp_ntz`` values, so results never depend on
 the session time zone.  Parsing is a chain of built-in string expressions, not
 a per-row parser: repair the text, recognise one of the accepted layouts, pull
-out the numbers and build the timestamp with ``try_make_timestamp_ntz``.
+rewrite it into one dash layout and let Spark's string-to-timestamp cast validate it.
 """
 
 from __future__ import annotations
@@ -20,20 +20,23 @@ def epoch() -> Column:
     """1970-01-01 00:00 as a wall-clock timestamp."""
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
-# Accepted layouts after repair.  Leading zeros are optional everywhere.
-_YMD = r"^[0-9]{1,4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2})?$"
-_DMY_24H = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{1,4} [0-9]{1,2}:[0-9]{1,2}$"
-_DMY_12H = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{1,4} [0-9]{1,2} ?[AaPp][Mm]$"
-_SPLIT = r"[-/: ]+|(?=[AaPp][Mm]$)"
-
-
-def _bind(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` (a one-element ``transform``).
-
-    Keeps expression trees small when a large sub-expression is used many
-    times, so the surrounding stage still compiles to one generated method.
-    """
-    return F.get(F.transform(F.array(value), body), 0)
+# Already-canonical text (no padding, no placeholder times, no 00 month or day)
+# is handed straight to Spark's own string-to-timestamp cast.
+_CANONICAL = r"^[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01]) [0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
+# ISO minute times with a Z, and zero-padded day/month/year with a 12-hour clock hour and AM/PM.
+_ISO_MINUTE = r"^[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])T[0-9]{2}:[0-9]{2}Z$"
+_CLOCK_12H = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} (0[1-9]|1[0-2])[AaPp][Mm]$"
+# Dash dates: the first token has exactly three dash-separated parts.
+_DASH_ONLY = r"^([^ -]*-[^ -]*-[^ -]*)$"
+_DASH_EXTRA = r"^([^ -]*-[^ -]*-[^ -]*) ([^ ]*)( .*)?$"
+# Day-first slash dates with a 24-hour time, and with a 12-hour clock hour (1-12) and AM/PM.
+_DMY_24H = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})$"
+_DMY_12H = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) (0?[1-9]|1[0-2]) ?[AaPp][Mm]$"
+# The only layout handed to the cast: year-month-day hour:minute[:second], year not 0000.
+_YMD = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2})?$"
+# Raw 12-hour texts whose clock hour needs shifting: 1-11 PM (+12 hours) and 12 AM (-12 hours).
+_RAW_PM = r"(?U)^\s*[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} +(0?[1-9]|1[01]) ?[Pp][Mm]\s*$"
+_RAW_12AM = r"(?U)^\s*[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} +12 ?[Aa][Mm]\s*$"
 
 
 def repair_time_text(c: Column) -> Column:
@@ -41,10 +44,12 @@ def repair_time_text(c: Column) -> Column:
 
     Strip; replace ``99:99`` by ``00:00`` and ``99:61`` by ``00:01``; turn every
     ``T`` into a space and drop every ``Z``; strip again and collapse runs of
-    spaces.  When the first token is a dash date of exactly three parts, a
-    month or day ``00`` becomes ``01``, the time is the second token
-    (``00:00`` when absent) and any further token (such as a detached AM/PM)
-    is dropped.
+    spaces.  When the first token is a dash date of exactly three parts, the
+    time is the second token (``00:00`` when absent), any further token (such
+    as a detached AM/PM) is dropped, and a month or day ``00`` becomes ``01``.
+
+    Every step rewrites the previous result once, so the expression grows
+    linearly and compiles into compact generated code.
     """
     s = strip(c)
     s = F.replace(s, F.lit("99:99"), F.lit("00:00"))
@@ -52,72 +57,51 @@ def repair_time_text(c: Column) -> Column:
     s = F.replace(s, F.lit("T"), F.lit(" "))
     s = F.replace(s, F.lit("Z"), F.lit(""))
     s = F.regexp_replace(strip(s), " {2,}", " ")
-
-    def with_tokens(s: Column) -> Column:
-        tokens = F.split(s, " ", -1)
-
-        def with_parts(parts: Column) -> Column:
-            month = F.when(F.get(parts, 1) == "00", F.lit("01")).otherwise(F.get(parts, 1))
-            day = F.when(F.get(parts, 2) == "00", F.lit("01")).otherwise(F.get(parts, 2))
-            time = F.coalesce(F.get(tokens, 1), F.lit("00:00"))
-            dashed = F.concat(F.get(parts, 0), F.lit("-"), month, F.lit("-"), day, F.lit(" "), time)
-            return F.when(F.size(parts) == 3, dashed).otherwise(s)
-
-        return _bind(F.split(F.get(tokens, 0), "-", -1), with_parts)
-
-    return _bind(s, with_tokens)
-
-
-def _build(year: Column, month: Column, day: Column, hour: Column, minute: Column, second: Column) -> Column:
-    ok = (
-        (year >= 1)
-        & month.between(1, 12)
-        & day.between(1, 31)
-        & hour.between(0, 23)
-        & minute.between(0, 59)
-        & second.between(0, 59)
-    )
-    return F.when(ok, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
-
-
-# Already-canonical text (no padding, no placeholder times, no 00 month or day)
-# is handed to Spark's own string-to-timestamp cast, which reads exactly this layout.
-_CANONICAL = r"^[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01]) [0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
-
-
-def _parse_repaired(s: Column, day_first: bool) -> Column:
-    def with_numbers(n: Column) -> Column:
-        def num(i: int) -> Column:
-            return F.get(n, i).try_cast("int")
-
-        ymd = _build(num(0), num(1), num(2), num(3), num(4), F.coalesce(num(5), F.lit(0)))
-        d_idx, m_idx = (0, 1) if day_first else (1, 0)
-        dmy = _build(num(2), num(m_idx), num(d_idx), num(3), num(4), F.lit(0))
-        h12 = num(3)
-        pm = F.lower(F.get(n, 4)) == "pm"
-        hour24 = F.when(h12.between(1, 12), (h12 % 12) + F.when(pm, 12).otherwise(0))
-        dmy12 = _build(num(2), num(m_idx), num(d_idx), hour24, F.lit(0), F.lit(0))
-        return (
-            F.when(s.rlike(_YMD), ymd)
-            .when(s.rlike(_DMY_24H), dmy)
-            .when(s.rlike(_DMY_12H), dmy12)
-            .otherwise(F.lit(None).cast("timestamp_ntz"))
-        )
-
-    return _bind(F.split(s, _SPLIT, -1), with_numbers)
+    s = F.regexp_replace(s, _DASH_ONLY, "$1 00:00")
+    s = F.regexp_replace(s, _DASH_EXTRA, "$1 $2")
+    s = F.regexp_replace(s, r"^([^ -]*)-00-", "$1-01-")
+    return F.regexp_replace(s, r"^([^ -]*-[^ -]*)-00 ", "$1-01 ")
 
 
 def parse_timestamp(c: Column, day_first: bool = True) -> Column:
     """Parse mixed-layout time text into ``timestamp_ntz``; anything unreadable gives null.
 
     Accepted after :func:`repair_time_text`: ``y-m-d H:M[:S]``; ``d/m/y H:M``;
-    ``d/m/y h AM|PM`` with an hour 1-12 in any letter case (12 AM is midnight).
-    ``day_first=False`` reads slash dates month first instead.  Impossible
-    dates and times, and year 0, give null.
+    ``d/m/y h AM|PM`` with a clock hour 1-12 in any letter case (12 AM is
+    midnight).  ``day_first=False`` reads slash dates month first instead.
+    Impossible dates and times, and year 0, give null.
+
+    Slash layouts are rewritten into the dash layout (12-hour times keep
+    their clock hour, shifted afterwards), the result must match the dash
+    layout exactly, and Spark's own string-to-timestamp cast then validates
+    the calendar.  The common clean layouts (dash, ISO with Z, padded
+    12-hour) are recognised first by one pattern each and skip the repair.
     """
-    canonical = c.rlike(_CANONICAL) & ~c.contains("99:") & (F.substring(c, 1, 4) != "0000")
-    slow = _bind(repair_time_text(c), lambda s: _parse_repaired(s, day_first))
-    return F.when(canonical, c.try_cast("timestamp_ntz")).otherwise(slow)
+    order = "$3-$2-$1" if day_first else "$3-$1-$2"
+    s = repair_time_text(c)
+    s = F.regexp_replace(s, _DMY_24H, order + " $4:$5")
+    s = F.regexp_replace(s, _DMY_12H, order + " $4:00")
+    repaired = F.regexp_extract(s, _YMD, 0).try_cast("timestamp_ntz")
+    shift = F.when(c.rlike(_RAW_PM), F.lit(12)).when(c.rlike(_RAW_12AM), F.lit(-12)).otherwise(F.lit(0))
+    slow = F.timestamp_add("HOUR", shift, repaired)
+    ok_year = F.substring(c, 1, 4) != "0000"
+    canonical = c.rlike(_CANONICAL) & ~c.contains("99:") & ok_year
+    iso = c.rlike(_ISO_MINUTE) & ~c.contains("99:") & ok_year
+    if day_first:
+        day, month = F.substring(c, 1, 2), F.substring(c, 4, 2)
+    else:
+        day, month = F.substring(c, 4, 2), F.substring(c, 1, 2)
+    clock = F.concat(F.substring(c, 7, 4), F.lit("-"), month, F.lit("-"), day, F.lit(" "), F.substring(c, 12, 2), F.lit(":00"))
+    clock_ts = clock.try_cast("timestamp_ntz")
+    h12 = F.substring(c, 12, 2)
+    pm = F.upper(F.substring(c, 14, 2)) == "PM"
+    clock_shift = F.when(pm & (h12 != "12"), 12).when(~pm & (h12 == "12"), -12).otherwise(0)
+    return (
+        F.when(canonical, c.try_cast("timestamp_ntz"))
+        .when(iso, F.substring(c, 1, 16).try_cast("timestamp_ntz"))
+        .when(c.rlike(_CLOCK_12H), F.timestamp_add("HOUR", clock_shift, clock_ts))
+        .otherwise(slow)
+    )
 
 
 def epoch_micros(ts: Column) -> Column:
@@ -133,16 +117,15 @@ def from_epoch_micros(micros: Column) -> Column:
 def round_to_hour(ts: Column) -> Column:
     """The nearest whole hour; an exact half hour goes to the even hour since the epoch.
 
-    Integer arithmetic on microseconds, so no floating-point error moves a
-    time across the half-hour line.
+    ``rint`` rounds half to even.  Microseconds divided by 3.6e9 give exact
+    halves for half hours, and any other time of years 1 to 2200 stays on its
+    side of the half-hour line (the quotient's rounding error is far below
+    one microsecond's share of an hour).  ``ts`` appears once, which keeps the
+    expression small when ``ts`` is itself a parse expression that filters
+    inline.
     """
-    micros = epoch_micros(ts)
-    hours = F.floor(micros / F.lit(MICROS_PER_HOUR)).cast("bigint")
-    rest = micros - hours * F.lit(MICROS_PER_HOUR)
-    half = MICROS_PER_HOUR // 2
-    up = (rest > half) | ((rest == half) & (F.pmod(hours, F.lit(2)) == 1))
-    key_hours = hours + F.when(up, 1).otherwise(0)
-    return F.when(ts.isNotNull(), F.timestamp_add("HOUR", key_hours, epoch()))
+    hours = F.rint(epoch_micros(ts) / F.lit(float(MICROS_PER_HOUR)))
+    return F.timestamp_add("HOUR", hours.cast("bigint"), epoch())
 
 
 def day_name(ts: Column) -> Column:

@@ -108,8 +108,9 @@ def raw_hourly_join(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("weather_id"), parse_timestamp(F.col("date_time")).alias("weather_time"), strip(F.col("city")).alias("city")
     )
     usable = F.col("city").isNotNull() & (F.col("city") != "")
-    traffic = with_merge_key(traffic.where(usable & F.col("traffic_time").isNotNull()), "traffic_time")
-    weather = with_merge_key(weather.where(usable & F.col("weather_time").isNotNull()), "weather_time")
+    # Rows without a time get a null key, which the join never matches.
+    traffic = with_merge_key(traffic.where(usable), "traffic_time")
+    weather = with_merge_key(weather.where(usable), "weather_time")
     joined = join_on_hour(traffic, weather)
     return joined.select("t.traffic_id", "t.traffic_time", "t.city", "w.weather_id", "w.weather_time", "t.merge_key")
 
