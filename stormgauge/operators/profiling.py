@@ -123,19 +123,20 @@ def distinct_counts(df: DataFrame) -> DataFrame:
 def approx_distinct_counts(df: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
     """Estimated distinct non-null values per column (HyperLogLog++, relative error ``rsd``).
 
-    Columns whose estimate is below ``exact_below`` are then counted exactly,
-    which is cheap because they have few values.
+    Cells are unpivoted so one sketch per column is built by a grouped
+    aggregate, instead of one wide row of sketches.  Columns whose estimate is
+    below ``exact_below`` are then counted exactly, which is cheap because
+    they have few values.
     """
     cols = df.columns
-    est = df.agg(*[F.approx_count_distinct(present_text(df, c), rsd).alias(c) for c in cols]).collect()[0]
-    small = [c for c in cols if est[c] < exact_below]
+    cells = text_cells(df).where(F.col("value").isNotNull())
+    est = {r["column_name"]: int(r["e"]) for r in cells.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("e")).collect()}
+    small = [c for c in cols if est.get(c, 0) < exact_below]
     exact: dict[str, int] = {}
     if small:
-        for r in (
-            text_cells(df, small).where(F.col("value").isNotNull()).distinct().groupBy("column_name").count().collect()
-        ):
+        for r in text_cells(df, small).where(F.col("value").isNotNull()).distinct().groupBy("column_name").count().collect():
             exact[r["column_name"]] = int(r["count"])
-    rows = [(c, int(exact.get(c, 0) if c in small else est[c])) for c in cols]
+    rows = [(c, int(exact.get(c, 0)) if c in small else est[c]) for c in cols]
     return df.sparkSession.createDataFrame(rows, "column_name string, distinct_estimate bigint")
 
 
