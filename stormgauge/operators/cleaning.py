@@ -26,7 +26,7 @@ from stormgauge.functions.text import (
     title_case,
 )
 from stormgauge.functions.times import epoch_micros, from_epoch_micros, parse_timestamp
-from stormgauge.operators.stats import modes_from_counts, quantiles_from_counts
+from stormgauge.operators.stats import exact_quantile_rows, modes_from_counts
 
 TRAFFIC_MEASURES = ["vehicle_count", "avg_speed_kmh", "accident_count", "visibility_m"]
 TRAFFIC_CLAMPED = ["vehicle_count", "avg_speed_kmh", "visibility_m"]
@@ -141,7 +141,7 @@ def measure_statistics(
         num = counts.where(F.col("column_name").isin(*numeric.keys())).select(
             "column_name", F.col("num").alias("value"), "count"
         )
-        med_rows = quantiles_from_counts(num, [0.5]).collect()
+        med_rows = exact_quantile_rows(num, [0.5])
         null_rows = (
             num.groupBy("column_name")
             .agg(
@@ -153,7 +153,7 @@ def measure_statistics(
         stats = CleaningStats()
         nulls = {r["column_name"]: int(r["nulls"]) for r in null_rows}
         stats.rows = int(null_rows[0]["rows"]) if null_rows else 0
-        medians = {r["column_name"]: (r["quantiles"][0] if r["quantiles"] is not None else None) for r in med_rows}
+        medians = {name: q[0] for name, q in med_rows.items()}
         for m in measures:
             stats.medians[m] = medians.get(m)
             stats.filled[m] = nulls.get(m, 0)
@@ -180,10 +180,10 @@ def measure_statistics(
                 .cache()
             )
             try:
-                quart = {r["column_name"]: r["quantiles"] for r in quantiles_from_counts(imputed, [0.25, 0.75]).collect()}
+                quart = exact_quantile_rows(imputed, [0.25, 0.75])
                 for c in clamped:
                     q = quart.get(c)
-                    if q is None:
+                    if q is None or q[0] is None:
                         stats.bounds[c] = {"q1": None, "q3": None, "lower": None, "upper": None, "clamped_low": 0, "clamped_high": 0}
                         continue
                     q1, q3 = float(q[0]), float(q[1])

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormgauge.operators.stats import quantiles_from_counts
+from stormgauge.operators.stats import exact_quantile_rows
 
 
 def category_counts(df: DataFrame, column: str) -> DataFrame:
@@ -147,12 +147,17 @@ def box_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     counts = (
         df.select(cells.alias("cell")).select("cell.*").where(F.col("value").isNotNull() & ~F.isnan("value"))
         .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
-    )
-    q = quantiles_from_counts(counts, [0.25, 0.5, 0.75]).select(
-        "column_name",
-        F.col("quantiles")[0].alias("q1"),
-        F.col("quantiles")[1].alias("median"),
-        F.col("quantiles")[2].alias("q3"),
+    ).cache()
+    try:
+        return _box_from_counts(df, cols, counts)
+    finally:
+        counts.unpersist()
+
+
+def _box_from_counts(df: DataFrame, cols: list[str], counts: DataFrame) -> DataFrame:
+    quart = exact_quantile_rows(counts, [0.25, 0.5, 0.75])
+    q = df.sparkSession.createDataFrame(
+        [(c, *quart.get(c, [None] * 3)) for c in cols], "column_name string, q1 double, median double, q3 double"
     )
     fences = q.select(
         "*",
@@ -167,7 +172,7 @@ def box_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.sum(F.when(F.col("value") > F.col("hi_fence"), F.col("count")).otherwise(0)).alias("outliers_high"),
     )
     names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, __pos int")
-    return (
+    result = (
         names.join(fences, "column_name", "left")
         .join(tails, "column_name", "left")
         .select(
@@ -179,3 +184,5 @@ def box_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .orderBy("__pos")
         .drop("__pos")
     )
+    # One row per column, built now so the counts can be released.
+    return df.sparkSession.createDataFrame(result.collect(), result.schema)

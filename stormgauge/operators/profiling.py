@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from stormgauge.functions.numbers import NUMERAL
 from stormgauge.functions.text import strip
-from stormgauge.operators.stats import quantiles_from_counts
+from stormgauge.operators.stats import exact_quantile_rows
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -153,7 +153,14 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
         .where(F.col("value").isNotNull())
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("count"))
-    )
+    ).cache()
+    try:
+        return _describe_from_counts(df, cols, counts)
+    finally:
+        counts.unpersist()
+
+
+def _describe_from_counts(df: DataFrame, cols: list[str], counts: DataFrame) -> DataFrame:
     lows = counts.groupBy("column_name").agg(F.min("value").alias("lo"))
     # Values are shifted by the column minimum before summing, so large
     # offsets (such as 16-digit ids) do not swamp the spread.
@@ -164,15 +171,19 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
         (F.sum(F.col("s") * F.col("count")) / F.sum("count")).alias("s_mean"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
-        F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("count")).alias("q"),
     ).withColumn("mean", F.col("lo") + F.col("s_mean"))
     centred = shifted.join(moments.select("column_name", "s_mean"), "column_name").groupBy("column_name").agg(
         F.sum(F.col("count") * (F.col("s") - F.col("s_mean")) * (F.col("s") - F.col("s_mean"))).alias("ss")
     )
+    quartiles = exact_quantile_rows(counts, [0.25, 0.5, 0.75])
+    qrows = df.sparkSession.createDataFrame(
+        [(c, quartiles.get(c, [None] * 3)) for c in cols], "column_name string, q array<double>"
+    )
     out = (
         _positions(df, cols)
         .join(moments, "column_name", "left")
         .join(centred, "column_name", "left")
+        .join(qrows, "column_name", "left")
         .select(
             "column_name",
             F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
@@ -188,7 +199,8 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
         .orderBy("position")
         .drop("position")
     )
-    return out
+    # The summary has one row per column; it is built now so the counts can be released.
+    return df.sparkSession.createDataFrame(out.collect(), out.schema)
 
 
 def describe_categorical(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

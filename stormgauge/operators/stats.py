@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -61,12 +61,12 @@ def exact_quantiles(
     The result is small (one list per column) and is returned to the caller.
     """
     cols = _as_columns(columns)
-    rows = quantiles_from_counts(value_counts(df, cols), qs).collect()
-    out: dict[str, list[float | None]] = {name: [None] * len(qs) for name in cols}
-    for r in rows:
-        if r["quantiles"] is not None:
-            out[r["column_name"]] = list(r["quantiles"])
-    return out
+    counts = value_counts(df, cols).cache()
+    try:
+        found = exact_quantile_rows(counts, qs)
+    finally:
+        counts.unpersist()
+    return {name: found.get(name, [None] * len(qs)) for name in cols}
 
 
 def approx_quantiles(
@@ -107,3 +107,81 @@ def exact_modes(df: DataFrame, columns: Sequence[str] | Mapping[str, Column]) ->
 def stats_row(df: DataFrame, exprs: Sequence[Column]) -> dict:
     """Evaluate one global aggregate and return its single row as a dict."""
     return df.agg(*exprs).collect()[0].asDict()
+
+
+# Above this many distinct values a column's quantiles are found by range
+# selection instead of one percentile buffer.
+MAX_BUFFERED_DISTINCT = 1_000_000
+
+
+def _values_at_ranks(counts: DataFrame, ranks: Sequence[int], rows_per_range: int = 500_000) -> dict[int, float]:
+    """Values at 0-based positions ``ranks`` of the sorted multiset given by ``(value, count)`` rows.
+
+    The distinct values are range-partitioned into ordered slices of about
+    ``rows_per_range`` values; one small job returns each slice's bounds and
+    row count, and each wanted position is then located inside its slice by a
+    running sum over that slice alone.  No task holds more than one slice.
+    """
+    valued = counts.where(F.col("value").isNotNull()).select("value", "count")
+    distinct = valued.count()
+    slices = max(1, -(-distinct // rows_per_range))
+    bounds = (
+        valued.repartitionByRange(slices, "value")
+        .groupBy(F.spark_partition_id().alias("slice"))
+        .agg(F.min("value").alias("lo"), F.max("value").alias("hi"), F.sum("count").alias("n"))
+        .collect()
+    )
+    bounds = sorted(((r["lo"], r["hi"], int(r["n"])) for r in bounds), key=lambda b: b[0])
+    out: dict[int, float] = {}
+    before = 0
+    for lo, hi, n in bounds:
+        wanted = [r for r in ranks if before <= r < before + n and r not in out]
+        if wanted:
+            part = valued.where((F.col("value") >= lo) & (F.col("value") <= hi))
+            # The window sees one slice only: at most rows_per_range distinct values.
+            running = part.withColumn("upto", F.sum("count").over(Window.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            picks = running.agg(
+                *[F.min(F.when(F.col("upto") > F.lit(r - before), F.col("value"))).alias(f"r{i}") for i, r in enumerate(wanted)]
+            ).collect()[0]
+            for i, r in enumerate(wanted):
+                out[r] = picks[f"r{i}"]
+        before += n
+    return out
+
+
+def quantiles_by_selection(counts: DataFrame, qs: Sequence[float]) -> tuple[int, list[float | None]]:
+    """Exact linear-interpolation quantiles of one column's ``(value, count)`` table by range selection."""
+    n = counts.where(F.col("value").isNotNull()).agg(F.sum("count")).collect()[0][0]
+    if not n:
+        return 0, [None] * len(qs)
+    n = int(n)
+    positions = [(n - 1) * float(q) for q in qs]
+    ranks = sorted({int(p // 1) for p in positions} | {int(-(-p // 1)) for p in positions})
+    values = _values_at_ranks(counts, ranks)
+    out = []
+    for p in positions:
+        lo_r, hi_r = int(p // 1), int(-(-p // 1))
+        lo_v, hi_v = values[lo_r], values[hi_r]
+        out.append(lo_v + (p - lo_r) * (hi_v - lo_v))
+    return n, out
+
+
+def exact_quantile_rows(counts: DataFrame, qs: Sequence[float], max_distinct: int = MAX_BUFFERED_DISTINCT) -> dict[str, list[float | None]]:
+    """Exact quantiles per column of a ``(column_name, value, count)`` table.
+
+    Columns with at most ``max_distinct`` distinct values use one percentile
+    buffer per column; larger ones use :func:`quantiles_by_selection`.
+    """
+    sized = counts.groupBy("column_name").agg(F.count("value").alias("d")).collect()
+    sizes = {r["column_name"]: int(r["d"]) for r in sized}
+    names = list(sizes)
+    small = [c for c in names if sizes.get(c, 0) <= max_distinct]
+    out: dict[str, list[float | None]] = {c: [None] * len(qs) for c in names}
+    if small:
+        for r in quantiles_from_counts(counts.where(F.col("column_name").isin(*small)), qs).collect():
+            if r["quantiles"] is not None:
+                out[r["column_name"]] = list(r["quantiles"])
+    for c in names:
+        if c not in small:
+            out[c] = quantiles_by_selection(counts.where(F.col("column_name") == c), qs)[1]
+    return out

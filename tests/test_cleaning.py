@@ -105,3 +105,16 @@ def test_normalize_null_tokens_keeps_other_text(spark):
     raw = _traffic(spark, [_row(area="N/A", city=" ", vehicle_count="lots", congestion_level="")])
     r = cleaning.normalize_null_tokens(raw).first()
     assert r["area"] is None and r["congestion_level"] is None and r["city"] == " " and r["vehicle_count"] == "lots"
+
+
+def test_range_selection_quantiles_match_buffered(spark, mid_dir):
+    from stormgauge.operators import stats
+
+    m = spark.read.parquet(f"{mid_dir}/merged_observations.parquet")
+    counts = stats.value_counts(m, ["traffic_id", "rain_mm", "hour"]).cache()
+    qs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
+    buffered = stats.exact_quantile_rows(counts, qs, max_distinct=10**9)
+    selected = stats.exact_quantile_rows(counts, qs, max_distinct=0)
+    for c in buffered:
+        assert buffered[c] == selected[c]
+    counts.unpersist()
