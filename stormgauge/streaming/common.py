@@ -24,15 +24,24 @@ def traffic_stream(spark: SparkSession, source: str, files_per_trigger: int = 1)
     """
     reader = spark.readStream.schema(TRAFFIC_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
     path = source.rstrip("/")
-    if path.endswith(".parquet") and os.path.isfile(path.removeprefix("file:")):
+    if path.endswith(".parquet") and _is_local(path) and os.path.isfile(path.removeprefix("file:")):
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
+def _is_local(path: str) -> bool:
+    return "://" not in path or path.startswith("file:")
+
+
 def control_stream(spark: SparkSession, control_dir: str) -> DataFrame:
     """End-of-input markers written by :func:`finish`, with the traffic schema."""
-    os.makedirs(control_dir.removeprefix("file:"), exist_ok=True)
+    if _is_local(control_dir):
+        os.makedirs(control_dir.removeprefix("file:"), exist_ok=True)
+    else:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(control_dir)
+        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
     return spark.readStream.schema(TRAFFIC_SCHEMA).parquet(control_dir)
 
 
@@ -65,7 +74,7 @@ def marker_time(year: int, lateness_days: int) -> str:
     return t.strftime("%Y-%m-%d %H:%M")
 
 
-def finish(spark: SparkSession, control_dir: str, when: str, batch: int) -> None:
+def finish(spark: SparkSession, control_dir: str, when: str) -> None:
     """Append one end-of-input marker row (time ``when``) to the control folder."""
     row = {c: None for c in TRAFFIC_COLUMNS}
     row["date_time"] = when

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormgauge.functions.numbers import to_number
+from stormgauge.functions.text import strip
+from stormgauge.functions.times import epoch_micros, parse_timestamp
+from stormgauge.sources.tables import TRAFFIC_COLUMNS
 from stormgauge.session import run_dir
 from stormgauge.streaming.common import counted_readings, finish, lateness_days, marker_time, run_available, wall_time
 
@@ -59,9 +62,10 @@ def replay_hourly_traffic(spark: SparkSession, source: str, work: str, year: int
     output, checkpoint, control = f"{work}/hourly", f"{work}/checkpoint", f"{work}/control"
     run_available(start_hourly_traffic(spark, source, output, checkpoint, control, year, lateness))
     end = marker_time(year, lateness_days(lateness))
-    for batch in range(2):
-        finish(spark, control, end, batch)
-        run_available(start_hourly_traffic(spark, source, output, checkpoint, control, year, lateness))
+    # One end marker moves the watermark past every window; the query's
+    # follow-up batch without data then emits them.
+    finish(spark, control, end)
+    run_available(start_hourly_traffic(spark, source, output, checkpoint, control, year, lateness))
     return spark.read.parquet(output).select(*OUTPUT_COLUMNS)
 
 
@@ -73,10 +77,6 @@ def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_traffic_batch(readings: DataFrame, year: int = 2025) -> DataFrame:
     """The same totals computed in one batch, for checking the stream."""
-    from stormgauge.functions.text import strip
-    from stormgauge.functions.times import epoch_micros, parse_timestamp
-    from stormgauge.sources.tables import TRAFFIC_COLUMNS
-
     parsed = readings.select(*TRAFFIC_COLUMNS).dropDuplicates().select(
         "*", parse_timestamp(F.col("date_time")).alias("ts"), strip(F.col("city")).alias("city_key")
     )
