@@ -246,16 +246,25 @@ def dedupe_ignoring(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(*others).agg(F.min(key).alias(key)).select(*df.columns)
 
 
-def clean_traffic_frame(raw: DataFrame, day_first: bool = True, case_insensitive_levels: bool = True, k: float = 3.0) -> tuple[DataFrame, CleaningStats]:
+def clean_traffic_frame(
+    raw: DataFrame | None,
+    day_first: bool = True,
+    case_insensitive_levels: bool = True,
+    k: float = 3.0,
+    typed: DataFrame | None = None,
+) -> tuple[DataFrame, CleaningStats]:
     """The silver traffic table and the statistics that produced it.
 
     Types the raw text, fills null times with the median time, null measures
     with their exact medians and null districts and road conditions with their
     modes, clamps vehicle count, speed and visibility to ``k`` IQRs of their
     imputed values, and finally drops exact repeats.  Every statistic counts
-    repeated rows.
+    repeated rows.  A caller that persists :func:`type_traffic` output can pass
+    it as ``typed`` so the text is parsed once for the statistics and the
+    result.
     """
-    typed = type_traffic(raw, day_first=day_first, case_insensitive_levels=case_insensitive_levels)
+    if typed is None:
+        typed = type_traffic(raw, day_first=day_first, case_insensitive_levels=case_insensitive_levels)
     stats = measure_statistics(
         typed, TRAFFIC_MEASURES, clamped=TRAFFIC_CLAMPED, modes=["area", "road_condition"], time_column="date_time", k=k
     )
@@ -286,16 +295,17 @@ def type_weather(df: DataFrame, day_first: bool = True) -> DataFrame:
     return df.select(*out)
 
 
-def clean_weather_frame(raw: DataFrame, day_first: bool = True) -> tuple[DataFrame, CleaningStats]:
+def clean_weather_frame(raw: DataFrame | None, day_first: bool = True, typed: DataFrame | None = None) -> tuple[DataFrame, CleaningStats]:
     """The silver weather table and its statistics.
 
     Drops reports without a usable time or city, normalises season and
     condition text and fills their nulls with the mode, applies the physical
     caps, fills null measures with exact medians of the capped columns, and
     collapses reports that repeat another under a new number (keeping the
-    smallest number).
+    smallest number).  ``typed`` may carry persisted :func:`type_weather` output.
     """
-    typed = type_weather(raw, day_first=day_first)
+    if typed is None:
+        typed = type_weather(raw, day_first=day_first)
     kept = typed.where(F.col("date_time").isNotNull() & F.col("city").isNotNull() & (F.col("city") != ""))
     kept = kept.select(
         *[

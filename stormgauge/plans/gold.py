@@ -14,6 +14,7 @@ import logging
 import sys
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -154,12 +155,22 @@ def run_build_gold(
         weather_raw = spark.read.parquet(weather_path)
     traffic_raw = require_columns(strip_headers(traffic_raw), ["date_time", "city"], "traffic")
     weather_raw = require_columns(strip_headers(weather_raw), ["date_time", "city"], "weather")
-    silver_traffic, _ = cleaning.clean_traffic_frame(traffic_raw.select(*TRAFFIC_COLUMNS))
-    silver_weather, _ = cleaning.clean_weather_frame(weather_raw.select(*WEATHER_COLUMNS))
-    # Silver tables are written once so the validation pass and the join reuse them.
+    # Typed columns are parsed once per table and kept for the statistics and
+    # final passes; silver tables are written once so validation and the join
+    # reuse them.
     silver_dir = f"{output_dir.rstrip('/')}/silver"
-    write_parquet(silver_traffic, f"{silver_dir}/traffic.parquet")
-    write_parquet(silver_weather, f"{silver_dir}/weather.parquet")
+    typed_traffic = cleaning.type_traffic(traffic_raw.select(*TRAFFIC_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        silver_traffic, _ = cleaning.clean_traffic_frame(None, typed=typed_traffic)
+        write_parquet(silver_traffic, f"{silver_dir}/traffic.parquet")
+    finally:
+        typed_traffic.unpersist()
+    typed_weather = cleaning.type_weather(weather_raw.select(*WEATHER_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        silver_weather, _ = cleaning.clean_weather_frame(None, typed=typed_weather)
+        write_parquet(silver_weather, f"{silver_dir}/weather.parquet")
+    finally:
+        typed_weather.unpersist()
     traffic = spark.read.parquet(f"{silver_dir}/traffic.parquet")
     weather = spark.read.parquet(f"{silver_dir}/weather.parquet")
     shapes = {"traffic": (traffic.count(), len(traffic.columns)), "weather": (weather.count(), len(weather.columns))}

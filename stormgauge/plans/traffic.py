@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import sys
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -109,8 +110,14 @@ def dedupe_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_clean_traffic(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Clean the raw traffic Parquet at ``input_path`` and write silver Parquet to ``output_path``."""
     raw = spark.read.parquet(input_path).select(*TRAFFIC_COLUMNS)
-    silver, _ = cleaning.clean_traffic_frame(raw)
-    write_parquet(silver, output_path)
+    # Typed columns are parsed once and kept (spilling to disk if needed) for
+    # the statistics pass and the final pass; lost blocks are recomputed.
+    typed = cleaning.type_traffic(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        silver, _ = cleaning.clean_traffic_frame(None, typed=typed)
+        write_parquet(silver, output_path)
+    finally:
+        typed.unpersist()
     return spark.read.parquet(output_path)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,8 +61,12 @@ def dedupe_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_clean_weather(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Clean the raw weather Parquet at ``input_path`` and write silver Parquet to ``output_path``."""
     raw = spark.read.parquet(input_path).select(*WEATHER_COLUMNS)
-    silver, _ = cleaning.clean_weather_frame(raw)
-    write_parquet(silver, output_path)
+    typed = cleaning.type_weather(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        silver, _ = cleaning.clean_weather_frame(None, typed=typed)
+        write_parquet(silver, output_path)
+    finally:
+        typed.unpersist()
     return spark.read.parquet(output_path)
 
 
