@@ -231,11 +231,31 @@ def describe_categorical(df: DataFrame, columns: Sequence[str] | None = None) ->
     )
 
 
+def replicate(df: DataFrame, times: str, chunk: int = 100_000) -> DataFrame:
+    """Each row repeated ``times`` times (the column is dropped).
+
+    Repeats are produced in chunks of at most ``chunk`` rows, and the chunks
+    are spread over tasks before they are expanded, so a row repeated a huge
+    number of times neither builds one huge array nor lands in one task.
+    """
+    cols = [c for c in df.columns if c != times]
+    pieces = F.sequence(F.lit(0).cast("bigint"), F.floor((F.col(times) - 1) / F.lit(chunk)).cast("bigint"))
+    chunks = df.where(F.col(times) > 0).select(*cols, times, F.explode(pieces).alias("__chunk"))
+    size = F.least(F.lit(chunk).cast("bigint"), F.col(times) - F.col("__chunk") * F.lit(chunk))
+    spread = chunks.repartition(F.xxhash64(*[F.col(c) for c in cols], F.col("__chunk")))
+    return spread.select(*cols, F.explode(F.array_repeat(F.lit(1), size.cast("int"))).alias("__copy")).drop("__copy")
+
+
 def duplicate_rows(df: DataFrame) -> DataFrame:
-    """Every surplus copy of a repeated row: a row seen k times appears k - 1 times."""
+    """Every surplus copy of a repeated row: a row seen k times appears k - 1 times.
+
+    Rows are counted per distinct row with map-side partial aggregation, so a
+    row repeated very many times costs one counter per task; its surplus
+    copies are then expanded in chunks spread over tasks.
+    """
     cols = df.columns
     groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1)
-    return groups.select(*cols, F.explode(F.array_repeat(F.lit(1), (F.col("__n") - 1).cast("int"))).alias("__copy")).drop("__copy")
+    return replicate(groups.select(*cols, (F.col("__n") - 1).alias("__surplus")), "__surplus")
 
 
 def duplicate_keys(df: DataFrame, key: Column) -> DataFrame:

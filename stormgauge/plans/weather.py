@@ -14,7 +14,7 @@ from stormgauge.functions.times import parse_timestamp, season_of_month
 from stormgauge.operators import cleaning, profiling
 from stormgauge.session import run_dir
 from stormgauge.sources.files import write_parquet
-from stormgauge.sources.tables import WEATHER_COLUMNS, read_table
+from stormgauge.sources.tables import WEATHER_COLUMNS, WEATHER_SCHEMA, read_table
 
 
 def _weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,3 +159,13 @@ PREVIEW_ROWS_SQL = (
     "SELECT * FROM (SELECT 'head' AS \"end\", (row_number() OVER (ORDER BY weather_id))::INTEGER AS position, * FROM weather_reports) WHERE position <= 5 "
     "UNION ALL SELECT * FROM (SELECT 'tail' AS \"end\", (row_number() OVER (ORDER BY weather_id DESC))::INTEGER AS position, * FROM weather_reports) WHERE position <= 5"
 )
+
+# Spark SQL type names of the weather columns, in table order.
+_WEATHER_TYPES = [(f.name, f.dataType.simpleString()) for f in WEATHER_SCHEMA.fields]
+
+COLUMN_SUMMARY_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {i + 1}::INTEGER AS position, '{t}' AS data_type, "
+    f"count(*) FILTER (WHERE NOT {_missing_sql(c)})::BIGINT AS non_null, "
+    f"count(DISTINCT {c}) FILTER (WHERE NOT {_missing_sql(c)})::BIGINT AS \"distinct\" FROM weather_reports"
+    for i, (c, t) in enumerate(_WEATHER_TYPES)
+)

@@ -118,3 +118,11 @@ def test_range_selection_quantiles_match_buffered(spark, mid_dir):
     for c in buffered:
         assert buffered[c] == selected[c]
     counts.unpersist()
+
+
+def test_replicate_in_chunks(spark):
+    from stormgauge.operators.profiling import replicate
+
+    df = spark.createDataFrame([("a", 250001), ("b", 1), ("c", 0)], "k string, n bigint")
+    counts = {r["k"]: r["count"] for r in replicate(df, "n", chunk=1000).groupBy("k").count().collect()}
+    assert counts == {"a": 250001, "b": 1}

@@ -21,6 +21,7 @@ CASES = {
     "duplicate_keys": (profiles.duplicate_keys, profiles.DUPLICATE_KEYS_SQL),
     "describe_numeric": (profiles.describe_numeric, profiles.DESCRIBE_NUMERIC_SQL),
     "null_profile": (weather.null_profile, weather.NULL_PROFILE_SQL),
+    "column_summary": (weather.column_summary, weather.COLUMN_SUMMARY_SQL),
     "dedupe_reports": (weather.dedupe_reports, weather.DEDUPE_REPORTS_SQL),
     "clip_weather_ranges": (weather.clip_weather_ranges, weather.CLIP_WEATHER_RANGES_SQL),
     "preview_rows": (weather.preview_rows, weather.PREVIEW_ROWS_SQL),
