@@ -40,9 +40,9 @@ WEATHER_CAPS = {
     "visibility_m": (None, 20000.0),
 }
 
-# The congestion spellings the original cleaner recognised, matched case-sensitively
-# after stripping; everything else became Unknown.
-REFERENCE_CONGESTION_SPELLINGS = {
+# The legacy congestion preset: nine spellings matched case-sensitively after
+# stripping; everything else becomes Unknown.
+LEGACY_CONGESTION_SPELLINGS = {
     "low": "Low",
     "Low": "Low",
     "LOW": "Low",
@@ -72,7 +72,7 @@ def type_traffic(df: DataFrame, day_first: bool = True, case_insensitive_levels:
     levels = (
         map_category(F.col("congestion_level"), CONGESTION_LEVELS)
         if case_insensitive_levels
-        else map_category(F.col("congestion_level"), REFERENCE_CONGESTION_SPELLINGS, case_sensitive=True)
+        else map_category(F.col("congestion_level"), LEGACY_CONGESTION_SPELLINGS, case_sensitive=True)
     )
     return df.select(
         to_integer_id(F.col("traffic_id")).alias("traffic_id"),

@@ -1,4 +1,4 @@
-"""Cleaning operators on small hand-made tables and on the driver-independent laws."""
+"""Cleaning operators on small hand-made tables, and their laws on the sample tables."""
 
 from __future__ import annotations
 
@@ -126,3 +126,9 @@ def test_replicate_in_chunks(spark):
     df = spark.createDataFrame([("a", 250001), ("b", 1), ("c", 0)], "k string, n bigint")
     counts = {r["k"]: r["count"] for r in replicate(df, "n", chunk=1000).groupBy("k").count().collect()}
     assert counts == {"a": 250001, "b": 1}
+
+
+def test_legacy_congestion_spellings(spark):
+    raw = _traffic(spark, [_row(congestion_level=v) for v in ["LOW", " low ", "High", "Medium", "MID", "hi", None]])
+    levels = [r["congestion_level"] for r in cleaning.type_traffic(raw, case_insensitive_levels=False).collect()]
+    assert levels == ["Low", "Low", "Unknown", "Unknown", "Medium", "High", "Unknown"]
