@@ -105,8 +105,12 @@ def parse_timestamp(c: Column, day_first: bool = True) -> Column:
 
 
 def epoch_micros(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp."""
-    return F.timestamp_diff("MICROSECOND", epoch(), ts)
+    """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp, whatever the session zone.
+
+    The wall time is read as a UTC instant (its text with a ``Z``), so no
+    daylight-saving gap or offset of the session's zone can shift it.
+    """
+    return F.unix_micros(F.concat(ts.cast("string"), F.lit("Z")).cast("timestamp"))
 
 
 def from_epoch_micros(micros: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormgauge.functions.hashing import uniform, uniform_index
-from stormgauge.functions.times import season_of_month
+from stormgauge.functions.times import epoch_micros, season_of_month
 from stormgauge.operators.faults import consecutive_index
 
 # Districts of the default city, and the categorical values a sensor reports.
@@ -87,7 +87,7 @@ def _outliers(c: Column, seed: int, purpose: str, p: float, values: Sequence[flo
 
 def _times(seed: int, start: str, end: str) -> Column:
     lo = F.lit(start).cast("timestamp_ntz")
-    minutes = F.timestamp_diff("MINUTE", lo, F.lit(end).cast("timestamp_ntz"))
+    minutes = F.floor((epoch_micros(F.lit(end).cast("timestamp_ntz")) - epoch_micros(lo)) / F.lit(60_000_000))
     offset = F.floor(_u(seed, "time") * (minutes + 1)).cast("bigint")
     return F.timestamp_add("MINUTE", offset, lo)
 

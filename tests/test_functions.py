@@ -125,3 +125,16 @@ def test_null_tokens_exact_text(spark):
     got = {r["raw"]: r["v"] for r in df.select("raw", null_tokens_to_null(F.col("raw")).alias("v")).collect()}
     assert got["N/A"] is None and got[""] is None and got["NaN"] is None and got["nan"] is None and got["null"] is None
     assert got[" N/A"] == " N/A" and got[" "] == " " and got["lots"] == "lots" and got["Null"] == "Null"
+
+
+def test_times_ignore_session_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on 2025-03-09 does not exist in New York; wall-clock times must not care.
+        df = spark.createDataFrame([("2025-03-09 02:30",), ("09/03/2025 02PM",), ("2025-07-01 10:31",)], "raw string")
+        rows = df.select(parse_timestamp(F.col("raw")).alias("t")).select("t", round_to_hour(F.col("t")).alias("k")).collect()
+        assert [r["t"] for r in rows] == [T(2025, 3, 9, 2, 30), T(2025, 3, 9, 14, 0), T(2025, 7, 1, 10, 31)]
+        assert [r["k"] for r in rows] == [T(2025, 3, 9, 2, 0), T(2025, 3, 9, 14, 0), T(2025, 7, 1, 11, 0)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
