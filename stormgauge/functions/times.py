@@ -107,10 +107,17 @@ def parse_timestamp(c: Column, day_first: bool = True) -> Column:
 def epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp, whatever the session zone.
 
-    The wall time is read as a UTC instant (its text with a ``Z``), so no
-    daylight-saving gap or offset of the session's zone can shift it.
+    Built from the calendar day and the time of day, which carry no zone, so
+    no daylight-saving gap or offset of the session's zone can shift it.
     """
-    return F.unix_micros(F.concat(ts.cast("string"), F.lit("Z")).cast("timestamp"))
+    days = F.unix_date(ts.cast("date")).cast("bigint")
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return (
+        days * F.lit(86_400_000_000)
+        + F.hour(ts).cast("bigint") * F.lit(3_600_000_000)
+        + F.minute(ts).cast("bigint") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("bigint")
+    )
 
 
 def from_epoch_micros(micros: Column) -> Column:
