@@ -89,7 +89,9 @@ def mix_date_formats(
     return df.select(*[value.alias(c) if c == column else F.col(c) for c in df.columns])
 
 
-def consecutive_index(df: DataFrame, seed: int = 42, name: str = "row_index", rows_per_bucket: int = 1_000_000) -> DataFrame:
+def consecutive_index(
+    df: DataFrame, seed: int = 42, name: str = "row_index", rows_per_bucket: int = 1_000_000, rows: int | None = None
+) -> DataFrame:
     """Add ``name`` = 0 .. n-1 in a seeded random order of the rows.
 
     Rows are hashed (with their scan position as a tie-breaker for identical
@@ -97,12 +99,12 @@ def consecutive_index(df: DataFrame, seed: int = 42, name: str = "row_index", ro
     ranked by the hash inside its own task, and per-bucket offsets (one small
     row per bucket, broadcast) make the numbers consecutive.  The input should
     be a deterministic scan so that positions repeat on recomputation.
+    ``rows`` may pass an already known row count.
     """
-    spark = df.sparkSession
     cols = df.columns
     keyed = df.select(*cols, F.monotonically_increasing_id().alias("__pos"))
     keyed = keyed.select(*cols, "__pos", row_hash(seed, "order", [F.col(c) for c in cols] + [F.col("__pos")]).alias("__key"))
-    n = keyed.count()
+    n = rows if rows is not None else keyed.count()
     buckets = max(1, math.ceil(n / rows_per_bucket))
     keyed = keyed.withColumn("__bucket", F.pmod(F.col("__key"), F.lit(buckets)))
     sizes = keyed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__size"))
@@ -126,11 +128,11 @@ def shuffle_renumber(df: DataFrame, id_column: str, start: int = 5001, seed: int
 def inject_duplicates(df: DataFrame, p: float = 0.01, seed: int = 42) -> DataFrame:
     """Append ``round(p * n)`` exact copies of rows drawn uniformly with replacement."""
     spark = df.sparkSession
-    indexed = consecutive_index(df, seed, "__idx")
     n = df.count()
     k = int(round(p * n))
     if k == 0 or n == 0:
         return df
+    indexed = consecutive_index(df, seed, "__idx", rows=n)
     draws = spark.range(k).select(uniform_index(seed, "copy", [F.col("id")], n).alias("__idx"))
     picks = draws.groupBy("__idx").agg(F.count(F.lit(1)).cast("int").alias("__times"))
     copies = indexed.join(picks, "__idx").select(

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from stormgauge.operators import cleaning
 from stormgauge.sources.tables import TRAFFIC_SCHEMA, WEATHER_SCHEMA
