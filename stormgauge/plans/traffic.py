@@ -188,3 +188,51 @@ COERCE_NUMERIC_SQL = " UNION ALL ".join(
 )
 
 DEDUPE_ROWS_SQL = "SELECT DISTINCT * FROM traffic_readings"
+
+
+def _repaired_time_sql(col: str) -> str:
+    """DuckDB text repair of a raw time, step for step as in the time parser."""
+    s = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+    s = f"replace(replace(replace(replace({s}, '99:99', '00:00'), '99:61', '00:01'), 'T', ' '), 'Z', '')"
+    s = f"regexp_replace(regexp_replace({s}, '^\\s+|\\s+$', '', 'g'), ' {{2,}}', ' ', 'g')"
+    s = f"regexp_replace({s}, '^([^ -]*-[^ -]*-[^ -]*)$', '\\1 00:00')"
+    s = f"regexp_replace({s}, '^([^ -]*-[^ -]*-[^ -]*) ([^ ]*)( .*)?$', '\\1 \\2')"
+    s = f"regexp_replace({s}, '^([^ -]*)-00-', '\\1-01-')"
+    return f"regexp_replace({s}, '^([^ -]*-[^ -]*)-00 ', '\\1-01 ')"
+
+
+# Accepted layouts after repair: dash date with a 24-hour time, day-first slash
+# date with a 24-hour time, day-first slash date with a 12-hour clock hour.
+_DASH_SQL = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2}))?$"
+_SLASH_SQL = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})$"
+_CLOCK_SQL = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) (0?[1-9]|1[0-2]) ?([AaPp][Mm])$"
+
+
+def _field_sql(pattern: str, group: int) -> str:
+    return f"TRY_CAST(NULLIF(regexp_extract(s, '{pattern}', {group}), '') AS INTEGER)"
+
+
+def _pick_sql(dash: str, slash: str, clock: str) -> str:
+    return (
+        f"CASE WHEN regexp_matches(s, '{_DASH_SQL}') THEN {dash} WHEN regexp_matches(s, '{_SLASH_SQL}') THEN {slash} "
+        f"WHEN regexp_matches(s, '{_CLOCK_SQL}') THEN {clock} END"
+    )
+
+
+PARSE_TIMESTAMPS_SQL = f"""
+WITH r AS (SELECT DISTINCT date_time AS raw FROM traffic_readings WHERE date_time IS NOT NULL),
+s AS (SELECT raw, {_repaired_time_sql('raw')} AS s FROM r),
+f AS (SELECT raw,
+  {_pick_sql(_field_sql(_DASH_SQL, 1), _field_sql(_SLASH_SQL, 3), _field_sql(_CLOCK_SQL, 3))} AS y,
+  {_pick_sql(_field_sql(_DASH_SQL, 2), _field_sql(_SLASH_SQL, 2), _field_sql(_CLOCK_SQL, 2))} AS mo,
+  {_pick_sql(_field_sql(_DASH_SQL, 3), _field_sql(_SLASH_SQL, 1), _field_sql(_CLOCK_SQL, 1))} AS d,
+  {_pick_sql(_field_sql(_DASH_SQL, 4), _field_sql(_SLASH_SQL, 4),
+             _field_sql(_CLOCK_SQL, 4) + " % 12 + CASE WHEN lower(regexp_extract(s, '" + _CLOCK_SQL + "', 5)) = 'pm' THEN 12 ELSE 0 END")} AS h,
+  {_pick_sql(_field_sql(_DASH_SQL, 5), _field_sql(_SLASH_SQL, 5), "0")} AS mi,
+  CASE WHEN regexp_matches(s, '{_DASH_SQL}') THEN coalesce({_field_sql(_DASH_SQL, 6)}, 0) ELSE 0 END AS se
+  FROM s)
+SELECT raw, CASE WHEN y BETWEEN 1 AND 9999 AND mo BETWEEN 1 AND 12 AND d >= 1 AND d <= day(last_day(make_date(y, mo, 1)))
+                  AND h BETWEEN 0 AND 23 AND mi BETWEEN 0 AND 59 AND se BETWEEN 0 AND 59
+             THEN make_timestamp(y, mo, d, h, mi, se) END AS parsed
+FROM f
+"""

@@ -42,6 +42,7 @@ CASES = {
     "impute_median": (traffic.impute_median, traffic.IMPUTE_MEDIAN_SQL),
     "coerce_numeric": (traffic.coerce_numeric, traffic.COERCE_NUMERIC_SQL),
     "dedupe_rows": (traffic.dedupe_rows, traffic.DEDUPE_ROWS_SQL),
+    "parse_timestamps": (traffic.parse_timestamps, traffic.PARSE_TIMESTAMPS_SQL),
     "round_to_hour": (gold.round_to_hour_keys, gold.ROUND_TO_HOUR_SQL),
 }
 
@@ -54,7 +55,7 @@ def test_matches_reference_sql(spark, mid_dir, name):
     assert not only_got and not only_exp, (only_got[:3], only_exp[:3])
 
 
-@pytest.mark.parametrize("name", ["overview", "duplicate_rows", "describe_numeric", "scenario_rates", "dedupe_reports", "top_values"])
+@pytest.mark.parametrize("name", ["parse_timestamps", "overview", "duplicate_rows", "describe_numeric", "scenario_rates", "dedupe_reports", "top_values"])
 def test_matches_reference_sql_on_dirty_copy(spark, data_root, name):
     odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):
