@@ -236,3 +236,19 @@ SELECT raw, CASE WHEN y BETWEEN 1 AND 9999 AND mo BETWEEN 1 AND 12 AND d >= 1 AN
              THEN make_timestamp(y, mo, d, h, mi, se) END AS parsed
 FROM f
 """
+
+CALENDAR_FEATURES_SQL = f"""
+SELECT DISTINCT parsed AS date_time, dayname(parsed) AS day_of_week, isodow(parsed) >= 6 AS is_weekend,
+       hour(parsed)::INTEGER AS hour, CASE WHEN hour(parsed) IN (7, 8, 9, 16, 17, 18, 19) THEN 1 ELSE 0 END::INTEGER AS is_rush_hour
+FROM ({PARSE_TIMESTAMPS_SQL}) WHERE parsed IS NOT NULL
+"""
+
+INVALID_DATES_SQL = f"""
+WITH p AS ({PARSE_TIMESTAMPS_SQL}),
+j AS (SELECT t.date_time, p.parsed FROM traffic_readings t LEFT JOIN p ON t.date_time = p.raw)
+SELECT count(*) FILTER (WHERE date_time IS NOT NULL AND parsed IS NULL)::BIGINT AS invalid,
+       100.0 * count(*) FILTER (WHERE date_time IS NOT NULL AND parsed IS NULL) / count(*) AS invalid_pct,
+       count(*) FILTER (WHERE date_time IS NULL)::BIGINT AS null_times,
+       (SELECT list(raw ORDER BY raw) FROM (SELECT raw FROM p WHERE parsed IS NULL ORDER BY raw LIMIT 10)) AS examples
+FROM j
+"""

@@ -43,6 +43,8 @@ CASES = {
     "coerce_numeric": (traffic.coerce_numeric, traffic.COERCE_NUMERIC_SQL),
     "dedupe_rows": (traffic.dedupe_rows, traffic.DEDUPE_ROWS_SQL),
     "parse_timestamps": (traffic.parse_timestamps, traffic.PARSE_TIMESTAMPS_SQL),
+    "calendar_features": (gold.calendar_features, traffic.CALENDAR_FEATURES_SQL),
+    "invalid_dates": (profiles.invalid_dates, traffic.INVALID_DATES_SQL),
     "round_to_hour": (gold.round_to_hour_keys, gold.ROUND_TO_HOUR_SQL),
 }
 
