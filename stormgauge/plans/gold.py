@@ -23,6 +23,7 @@ from stormgauge.functions.times import calendar_columns, parse_timestamp, round_
 from stormgauge.operators import cleaning
 from stormgauge.operators.joins import hourly_join as join_on_hour
 from stormgauge.operators.joins import with_merge_key
+from stormgauge.plans.traffic import parse_times_sql
 from stormgauge.session import run_dir
 from stormgauge.sources.files import read_csv, require_columns, strip_headers, write_csv, write_parquet
 from stormgauge.sources.tables import GOLD_COLUMNS, TRAFFIC_COLUMNS, TRAFFIC_SCHEMA, WEATHER_COLUMNS, read_table
@@ -225,3 +226,12 @@ SELECT date_time,
                                       OR (us - hours * 3600000000 = 1800000000 AND hours % 2 = 1) THEN 1 ELSE 0 END) * 3600000000) AS merge_key
 FROM h
 """
+
+VALIDATE_TIMESTAMPS_SQL = f"""
+SELECT 'traffic_readings' AS table_name, count(*)::BIGINT AS rows, count(*) FILTER (WHERE p.parsed IS NULL)::BIGINT AS invalid,
+       count(*) FILTER (WHERE p.parsed IS NULL) = 0 AS passed
+FROM traffic_readings t LEFT JOIN ({parse_times_sql("traffic_readings")}) p ON t.date_time = p.raw
+UNION ALL
+SELECT 'weather_reports', count(*)::BIGINT, count(*) FILTER (WHERE p.parsed IS NULL)::BIGINT, count(*) FILTER (WHERE p.parsed IS NULL) = 0
+FROM weather_reports w LEFT JOIN ({parse_times_sql("weather_reports")}) p ON w.date_time = p.raw
+"""

@@ -219,8 +219,13 @@ def _pick_sql(dash: str, slash: str, clock: str) -> str:
     )
 
 
-PARSE_TIMESTAMPS_SQL = f"""
-WITH r AS (SELECT DISTINCT date_time AS raw FROM traffic_readings WHERE date_time IS NOT NULL),
+def parse_times_sql(table: str) -> str:
+    """DuckDB: each distinct non-null raw ``date_time`` of ``table`` and the time it parses to."""
+    return _PARSE_TEMPLATE.replace("__TABLE__", table)
+
+
+_PARSE_TEMPLATE = f"""
+WITH r AS (SELECT DISTINCT date_time AS raw FROM __TABLE__ WHERE date_time IS NOT NULL),
 s AS (SELECT raw, {_repaired_time_sql('raw')} AS s FROM r),
 f AS (SELECT raw,
   {_pick_sql(_field_sql(_DASH_SQL, 1), _field_sql(_SLASH_SQL, 3), _field_sql(_CLOCK_SQL, 3))} AS y,
@@ -237,6 +242,8 @@ SELECT raw, CASE WHEN y BETWEEN 1 AND 9999 AND mo BETWEEN 1 AND 12 AND d >= 1 AN
 FROM f
 """
 
+PARSE_TIMESTAMPS_SQL = parse_times_sql("traffic_readings")
+
 CALENDAR_FEATURES_SQL = f"""
 SELECT DISTINCT parsed AS date_time, dayname(parsed) AS day_of_week, isodow(parsed) >= 6 AS is_weekend,
        hour(parsed)::INTEGER AS hour, CASE WHEN hour(parsed) IN (7, 8, 9, 16, 17, 18, 19) THEN 1 ELSE 0 END::INTEGER AS is_rush_hour

@@ -12,6 +12,7 @@ from stormgauge.functions.numbers import nan_to_null, to_number
 from stormgauge.functions.text import strip
 from stormgauge.functions.times import parse_timestamp, season_of_month
 from stormgauge.operators import cleaning, profiling
+from stormgauge.plans.traffic import parse_times_sql
 from stormgauge.session import run_dir
 from stormgauge.sources.files import write_parquet
 from stormgauge.sources.tables import WEATHER_COLUMNS, WEATHER_SCHEMA, read_table
@@ -169,3 +170,12 @@ COLUMN_SUMMARY_SQL = " UNION ALL ".join(
     f"count(DISTINCT {c}) FILTER (WHERE NOT {_missing_sql(c)})::BIGINT AS \"distinct\" FROM weather_reports"
     for i, (c, t) in enumerate(_WEATHER_TYPES)
 )
+
+SEASON_CHECK_SQL = f"""
+WITH p AS ({parse_times_sql("weather_reports")}),
+d AS (SELECT w.weather_id, month(p.parsed)::INTEGER AS month, regexp_replace(w.season, '^\\s+|\\s+$', '', 'g') AS given
+      FROM weather_reports w JOIN p ON w.date_time = p.raw WHERE p.parsed IS NOT NULL),
+s AS (SELECT *, CASE WHEN month IN (12, 1, 2) THEN 'Winter' WHEN month IN (3, 4, 5) THEN 'Spring'
+                     WHEN month IN (6, 7, 8) THEN 'Summer' ELSE 'Autumn' END AS derived FROM d)
+SELECT weather_id, month, derived, given, CASE WHEN given IS NULL THEN NULL ELSE lower(given) = lower(derived) END AS agrees FROM s
+"""

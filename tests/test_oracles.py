@@ -45,6 +45,8 @@ CASES = {
     "parse_timestamps": (traffic.parse_timestamps, traffic.PARSE_TIMESTAMPS_SQL),
     "calendar_features": (gold.calendar_features, traffic.CALENDAR_FEATURES_SQL),
     "invalid_dates": (profiles.invalid_dates, traffic.INVALID_DATES_SQL),
+    "season_check": (weather.season_check, weather.SEASON_CHECK_SQL),
+    "validate_timestamps": (gold.validate_timestamps, gold.VALIDATE_TIMESTAMPS_SQL),
     "round_to_hour": (gold.round_to_hour_keys, gold.ROUND_TO_HOUR_SQL),
 }
 
