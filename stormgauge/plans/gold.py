@@ -235,3 +235,28 @@ UNION ALL
 SELECT 'weather_reports', count(*)::BIGINT, count(*) FILTER (WHERE p.parsed IS NULL)::BIGINT, count(*) FILTER (WHERE p.parsed IS NULL) = 0
 FROM weather_reports w LEFT JOIN ({parse_times_sql("weather_reports")}) p ON w.date_time = p.raw
 """
+
+
+def _hour_key_sql(ts: str) -> str:
+    """DuckDB nearest whole hour of ``ts``, exact halves to the even hour."""
+    us = f"epoch_us({ts})"
+    hours = f"floor({us} / 3600000000)::BIGINT"
+    rest = f"({us} - {hours} * 3600000000)"
+    return (
+        f"make_timestamp(({hours} + CASE WHEN {rest} > 1800000000 OR ({rest} = 1800000000 AND {hours} % 2 = 1) "
+        f"THEN 1 ELSE 0 END) * 3600000000)"
+    )
+
+
+HOURLY_JOIN_SQL = f"""
+WITH tp AS ({parse_times_sql("traffic_readings")}),
+wp AS ({parse_times_sql("weather_reports")}),
+t AS (SELECT r.traffic_id, tp.parsed AS traffic_time, regexp_replace(r.city, '^\\s+|\\s+$', '', 'g') AS city
+      FROM traffic_readings r JOIN tp ON r.date_time = tp.raw WHERE tp.parsed IS NOT NULL),
+w AS (SELECT r.weather_id, wp.parsed AS weather_time, regexp_replace(r.city, '^\\s+|\\s+$', '', 'g') AS city
+      FROM weather_reports r JOIN wp ON r.date_time = wp.raw WHERE wp.parsed IS NOT NULL),
+tk AS (SELECT *, {_hour_key_sql('traffic_time')} AS merge_key FROM t WHERE city IS NOT NULL AND city <> ''),
+wk AS (SELECT *, {_hour_key_sql('weather_time')} AS merge_key FROM w WHERE city IS NOT NULL AND city <> '')
+SELECT tk.traffic_id, tk.traffic_time, tk.city, wk.weather_id, wk.weather_time, tk.merge_key
+FROM tk JOIN wk ON tk.city = wk.city AND tk.merge_key = wk.merge_key
+"""

@@ -47,6 +47,7 @@ CASES = {
     "invalid_dates": (profiles.invalid_dates, traffic.INVALID_DATES_SQL),
     "season_check": (weather.season_check, weather.SEASON_CHECK_SQL),
     "validate_timestamps": (gold.validate_timestamps, gold.VALIDATE_TIMESTAMPS_SQL),
+    "hourly_join": (gold.raw_hourly_join, gold.HOURLY_JOIN_SQL),
     "round_to_hour": (gold.round_to_hour_keys, gold.ROUND_TO_HOUR_SQL),
 }
 
