@@ -7,6 +7,8 @@ copied into a Python string and memory stays bounded by the Arrow batch.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 
@@ -52,6 +54,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+@lru_cache(maxsize=4)
 def _powers(base: int, count: int) -> np.ndarray:
     table = np.full(count, base, dtype=np.uint64)
     table[:1] = 1
