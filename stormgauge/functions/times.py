@@ -35,8 +35,8 @@ _DMY_12H = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) (0?[1-9]|1[0-2]) ?[AaPp][Mm]$
 # The only layout handed to the cast: year-month-day hour:minute[:second], year not 0000.
 _YMD = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2})?$"
 # Raw 12-hour texts whose clock hour needs shifting: 1-11 PM (+12 hours) and 12 AM (-12 hours).
-_RAW_PM = r"(?U)^\s*[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} +(0?[1-9]|1[01]) ?[Pp][Mm]\s*$"
-_RAW_12AM = r"(?U)^\s*[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} +12 ?[Aa][Mm]\s*$"
+_RAW_PM = r"(?U)^\s*[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} +(0?[1-9]|1[01]) *[Pp][Mm]\s*$"
+_RAW_12AM = r"(?U)^\s*[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} +12 *[Aa][Mm]\s*$"
 
 
 def repair_time_text(c: Column) -> Column:
@@ -82,7 +82,9 @@ def parse_timestamp(c: Column, day_first: bool = True) -> Column:
     s = F.regexp_replace(s, _DMY_24H, order + " $4:$5")
     s = F.regexp_replace(s, _DMY_12H, order + " $4:00")
     repaired = F.regexp_extract(s, _YMD, 0).try_cast("timestamp_ntz")
-    shift = F.when(c.rlike(_RAW_PM), F.lit(12)).when(c.rlike(_RAW_12AM), F.lit(-12)).otherwise(F.lit(0))
+    # As in the repair, every T is a space and every Z goes.
+    marked = F.translate(c, "TZ", " ")
+    shift = F.when(marked.rlike(_RAW_PM), F.lit(12)).when(marked.rlike(_RAW_12AM), F.lit(-12)).otherwise(F.lit(0))
     slow = F.timestamp_add("HOUR", shift, repaired)
     ok_year = F.substring(c, 1, 4) != "0000"
     canonical = c.rlike(_CANONICAL) & ~c.contains("99:") & ok_year
@@ -99,7 +101,7 @@ def parse_timestamp(c: Column, day_first: bool = True) -> Column:
     return (
         F.when(canonical, c.try_cast("timestamp_ntz"))
         .when(iso, F.substring(c, 1, 16).try_cast("timestamp_ntz"))
-        .when(c.rlike(_CLOCK_12H), F.timestamp_add("HOUR", clock_shift, clock_ts))
+        .when(c.rlike(_CLOCK_12H) & (F.substring(c, 7, 4) != "0000"), F.timestamp_add("HOUR", clock_shift, clock_ts))
         .otherwise(slow)
     )
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -214,7 +215,12 @@ def measure_statistics(
 
 
 def fill_nulls(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
-    """Replace nulls in the named columns with the given constants (None leaves a column as is)."""
+    """Replace nulls in the named columns with the given constants (None leaves a column as is).
+
+    Times are passed on as text, because a time literal would be moved by the
+    time zone of the machine that builds the query.
+    """
+    values = {c: str(v) if isinstance(v, datetime) else v for c, v in values.items()}
     return df.select(
         *[
             F.coalesce(F.col(c), F.lit(values[c]).cast(df.schema[c].dataType)).alias(c)

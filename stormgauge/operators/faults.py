@@ -94,16 +94,16 @@ def consecutive_index(
 ) -> DataFrame:
     """Add ``name`` = 0 .. n-1 in a seeded random order of the rows.
 
-    Rows are hashed (with their scan position as a tie-breaker for identical
-    rows) into buckets of about ``rows_per_bucket`` rows; each bucket is
+    Identical rows are numbered among themselves, and rows are hashed with that
+    number, so the order does not depend on how the table is split, into buckets of about ``rows_per_bucket`` rows; each bucket is
     ranked by the hash inside its own task, and per-bucket offsets (one small
-    row per bucket, broadcast) make the numbers consecutive.  The input should
-    be a deterministic scan so that positions repeat on recomputation.
+    row per bucket, broadcast) make the numbers consecutive.
     ``rows`` may pass an already known row count.
     """
     cols = df.columns
-    keyed = df.select(*cols, F.monotonically_increasing_id().alias("__pos"))
-    keyed = keyed.select(*cols, "__pos", row_hash(seed, "order", [F.col(c) for c in cols] + [F.col("__pos")]).alias("__key"))
+    keyed = df.select(*cols, row_hash(seed, "same", [F.col(c) for c in cols]).alias("__same"))
+    keyed = keyed.withColumn("__copy", F.row_number().over(Window.partitionBy("__same").orderBy("__same")))
+    keyed = keyed.withColumn("__key", row_hash(seed, "order", [F.col("__same"), F.col("__copy")]))
     n = rows if rows is not None else keyed.count()
     buckets = max(1, math.ceil(n / rows_per_bucket))
     keyed = keyed.withColumn("__bucket", F.pmod(F.col("__key"), F.lit(buckets)))
@@ -112,7 +112,7 @@ def consecutive_index(
     # The offsets table has one row per bucket, a number chosen above from the row count.
     offsets = sizes.select("__bucket", (F.sum("__size").over(w_off) - F.col("__size")).alias("__offset"))
     ranked = keyed.join(F.broadcast(offsets), "__bucket").withColumn(
-        "__rank", F.row_number().over(Window.partitionBy("__bucket").orderBy("__key", "__pos"))
+        "__rank", F.row_number().over(Window.partitionBy("__bucket").orderBy("__key", "__same", "__copy"))
     )
     return ranked.select(*cols, (F.col("__offset") + F.col("__rank") - 1).cast("bigint").alias(name))
 

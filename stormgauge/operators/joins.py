@@ -31,20 +31,22 @@ def hourly_join(
     Both inputs must already carry ``key``.  A null city or key matches
     nothing.  Both sides keep all their columns; the caller picks names.
 
-    A null hour key is replaced by a side-specific hour long before any
-    readable time (so it can never match), instead of being filtered out:
-    the join then needs no not-null filter on the key, which Spark would
+    A null hour key is replaced by an hour long before any readable time that
+    the other side never takes, so it cannot match; rows take one of a million
+    such hours each, so they do not meet in one task.  They are kept instead of
+    being filtered out: the join then needs no not-null filter on the key, which Spark would
     otherwise push below the projection and so evaluate the time parse
     behind the key a second time for every row.
     """
     t = traffic.alias("t")
     w = weather.alias("w")
     cond = (F.col(f"t.{city}") == F.col(f"w.{city}")) & (
-        F.coalesce(F.col(f"t.{key}"), _never(0)) == F.coalesce(F.col(f"w.{key}"), _never(1))
+        F.coalesce(F.col(f"t.{key}"), _never(0, f"t.{traffic.columns[0]}")) == F.coalesce(F.col(f"w.{key}"), _never(1, f"w.{weather.columns[0]}"))
     )
     return t.join(w, cond, "inner")
 
 
-def _never(side: int):
-    """An hour a hundred million hours before 1970, distinct per side; parsed years start at 1."""
-    return F.timestamp_add("HOUR", F.lit(-100_000_000 - side), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+def _never(side: int, column: str):
+    """One of a million hours some hundred million hours before 1970, even or odd by side; parsed years start at 1."""
+    spread = F.pmod(F.xxhash64(column), F.lit(1_000_000))
+    return F.timestamp_add("HOUR", (F.lit(-100_000_000 - side) - 2 * spread), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))

@@ -286,7 +286,7 @@ def digit_check(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     cols = list(columns) if columns is not None else df.columns
     row = df.agg(
         F.count(F.lit(1)).alias("__rows"),
-        *[F.count_if(F.coalesce(F.col(c).cast("string").rlike(r"^\p{Nd}+$"), F.lit(False))).alias(c) for c in cols],
+        *[F.count_if(F.coalesce(F.col(c).cast("string").rlike(r"^\p{Nd}+\z"), F.lit(False))).alias(c) for c in cols],
     )
     stacked = row.select(
         "__rows", F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("d")) for c in cols])).alias("s")

@@ -116,6 +116,18 @@ def scenario_rows(df: DataFrame, thresholds: Mapping[str, float | None], label:
     return df.select(*df.columns, F.explode(met).alias(label))
 
 
+def scenario_rates_by(df: DataFrame, column: str, thresholds: Mapping[str, float | None]) -> DataFrame:
+    """Rows, accident share and congestion share per value of ``column`` and scenario met there, over all rows as ``All``."""
+    level = "congestion_level" if "congestion_level" in df.columns else None
+    flagged = df.select(column, *flag_columns(thresholds, level))
+    labels = F.array(F.lit("All"), *(F.when(F.col(s.flag), F.lit(s.label)) for s in SCENARIOS))
+    met = flagged.select(column, "accident", "congested", F.explode(F.array_compact(labels)).alias("scenario"))
+    share = lambda outcome: F.count_if(F.col(outcome)) / F.count("*")
+    return met.groupBy(column, "scenario").agg(
+        F.count("*").alias("rows"), share("accident").alias("accident_prob"), share("congested").alias("congestion_prob")
+    )
+
+
 def scenario_rates(df: DataFrame, thresholds: Mapping[str, float | None], include_all: bool = True) -> DataFrame:
     """Rows, accident share and congestion share per scenario met (and over all rows).
 

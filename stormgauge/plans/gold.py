@@ -26,7 +26,7 @@ from stormgauge.operators.joins import with_merge_key
 from stormgauge.plans.traffic import parse_times_sql
 from stormgauge.session import run_dir
 from stormgauge.sources.files import read_csv, require_columns, strip_headers, write_csv, write_parquet
-from stormgauge.sources.tables import GOLD_COLUMNS, TRAFFIC_COLUMNS, TRAFFIC_SCHEMA, WEATHER_COLUMNS, read_table
+from stormgauge.sources.tables import GOLD_COLUMNS, TRAFFIC_COLUMNS, TRAFFIC_SCHEMA, WEATHER_COLUMNS, WEATHER_SCHEMA, read_table
 
 log = logging.getLogger(__name__)
 
@@ -97,12 +97,8 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return times.select("date_time", *calendar_columns(F.col("date_time")))
 
 
-def raw_hourly_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw traffic row paired with every raw weather report of its city and merge hour.
-
-    Times are parsed and cities stripped; rows without a time or city take no
-    part, and nothing is de-duplicated.
-    """
+def _keyed_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Both raw feeds with parsed times, stripped cities and merge hours; rows without a city are left out."""
     traffic = read_table(spark, data_dir, "traffic_readings").select(
         F.col("traffic_id"), parse_timestamp(F.col("date_time")).alias("traffic_time"), strip(F.col("city")).alias("city")
     )
@@ -110,10 +106,27 @@ def raw_hourly_join(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("weather_id"), parse_timestamp(F.col("date_time")).alias("weather_time"), strip(F.col("city")).alias("city")
     )
     usable = F.col("city").isNotNull() & (F.col("city") != "")
+    return with_merge_key(traffic.where(usable), "traffic_time"), with_merge_key(weather.where(usable), "weather_time")
+
+
+def hourly_join_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each feed and of their join per city and merge hour, to size the handling of skew."""
+    traffic, weather = _keyed_feeds(spark, data_dir)
+    sides = traffic.select("city", "merge_key", F.lit(1).alias("t"), F.lit(0).alias("w")).unionByName(
+        weather.select("city", "merge_key", F.lit(0).alias("t"), F.lit(1).alias("w"))
+    )
+    counts = sides.groupBy("city", "merge_key").agg(F.sum("t").alias("traffic_rows"), F.sum("w").alias("weather_rows"))
+    return counts.where(F.col("merge_key").isNotNull()).withColumn("joined_rows", F.col("traffic_rows") * F.col("weather_rows"))
+
+
+def raw_hourly_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw traffic row paired with every raw weather report of its city and merge hour.
+
+    Times are parsed and cities stripped; rows without a time or city take no
+    part, and nothing is de-duplicated.
+    """
     # Rows without a time get a null key, which the join never matches.
-    traffic = with_merge_key(traffic.where(usable), "traffic_time")
-    weather = with_merge_key(weather.where(usable), "weather_time")
-    joined = join_on_hour(traffic, weather)
+    joined = join_on_hour(*_keyed_feeds(spark, data_dir))
     return joined.select("t.traffic_id", "t.traffic_time", "t.city", "w.weather_id", "w.weather_time", "t.merge_key")
 
 
@@ -150,7 +163,7 @@ def run_build_gold(
     """
     if input_format == "csv":
         traffic_raw = read_csv(spark, traffic_path, TRAFFIC_SCHEMA)
-        weather_raw = read_csv(spark, weather_path)
+        weather_raw = read_csv(spark, weather_path, WEATHER_SCHEMA)
     else:
         traffic_raw = spark.read.parquet(traffic_path)
         weather_raw = spark.read.parquet(weather_path)
@@ -198,6 +211,18 @@ def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.select(*GOLD_COLUMNS)
 
 
+def gold_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row about the gold table: its rows, null cells and columns, and the shapes of the cleaned tables it pairs."""
+    base = data_dir.rstrip("/")
+    _, audit = run_build_gold(spark, f"{base}/traffic_readings.parquet", f"{base}/weather_reports.parquet", run_dir(spark, "gold"))
+    row = (audit.rows, audit.null_cells, audit.columns, *audit.input_shapes["traffic"], *audit.input_shapes["weather"])
+    return spark.createDataFrame(
+        [row],
+        "gold_rows bigint, null_cells bigint, gold_columns array<string>, traffic_rows bigint, traffic_columns int, "
+        "weather_rows bigint, weather_columns int",
+    )
+
+
 def main(argv: list[str]) -> int:
     if len(argv) not in (3, 4):
         print("usage: python -m stormgauge.plans.gold TRAFFIC WEATHER OUTPUT_FOLDER [parquet|csv]", file=sys.stderr)

@@ -46,6 +46,12 @@ def scenario_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.scenario_rates(df, risk.scenario_thresholds(df))
 
 
+def scenario_rates_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scenario rates of every city, under thresholds of the whole table."""
+    df = _merged(spark, data_dir)
+    return risk.scenario_rates_by(df, "city", risk.scenario_thresholds(df))
+
+
 def bootstrap_risk(spark: SparkSession, data_dir: str, iterations: int = 5000, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Bootstrap accident and congestion rates per scenario and iteration."""
     df = _merged(spark, data_dir)

@@ -108,6 +108,12 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     return profiling.preview(_weather(spark, data_dir), "weather_id", n)
 
 
+def sample_rows(spark: SparkSession, data_dir: str, n: int = 5, seed: int = 42) -> DataFrame:
+    """``n`` different reports drawn at random; a seed draws the same ones however the table is split."""
+    draw = F.xxhash64(F.lit(seed), F.col("weather_id"))
+    return _weather(spark, data_dir).orderBy(draw, "weather_id").limit(n)
+
+
 def main(argv: list[str]) -> int:
     if len(argv) != 2:
         print("usage: python -m stormgauge.plans.weather INPUT_PARQUET OUTPUT_PARQUET", file=sys.stderr)

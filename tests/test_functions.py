@@ -17,6 +17,11 @@ PARSE_CASES = [
     ("2024-01-15T08:00Z", T(2024, 1, 15, 8, 0)),
     ("15/01/2024 08AM", T(2024, 1, 15, 8, 0)),
     ("05/03/2025 08PM", T(2025, 3, 5, 20, 0)),
+    ("05/03/2025T08PM", T(2025, 3, 5, 20, 0)),
+    ("05/03/2025 08PMZ", T(2025, 3, 5, 20, 0)),
+    ("05/03/2025 12AMZ", T(2025, 3, 5, 0, 0)),
+    ("05/03/2025 08  PM", T(2025, 3, 5, 20, 0)),
+    ("05/03/0000 08PM", None),
     ("2031-00-00 99:99", T(2031, 1, 1, 0, 0)),
     ("2024-01-15 99:61", T(2024, 1, 15, 0, 1)),
     ("2024-01-15", T(2024, 1, 15, 0, 0)),
