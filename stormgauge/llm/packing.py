@@ -125,7 +125,7 @@ def pack_groups(pieces: DataFrame, round_number: int) -> DataFrame:
 
     named = pieces.drop("sequence_id", "offset", "free", "gap")
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in named.schema)
-    dealt = named.withColumn("group", F.pmod("dealt", F.lit(groups)).cast("long"))
+    dealt = named.withColumn("group", F.pmod(F.xxhash64("dealt", F.lit(round_number)), F.lit(groups)).cast("long"))
     packed = dealt.groupBy("group").applyInArrow(pack, f"{schema}, sequence_id long, offset long, free long, gap long")
     return stored(packed, "packed")
 
