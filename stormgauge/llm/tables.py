@@ -15,7 +15,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     again, also after an executor is lost.
     """
     path = f"{run_dir(df.sparkSession, purpose)}/table"
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
