@@ -63,8 +63,8 @@ def normalize_null_tokens(df: DataFrame, columns: Sequence[str] | None = None) -
     return df.select(*[null_tokens_to_null(F.col(c)).alias(c) if c in targets else F.col(c) for c in df.columns])
 
 
-def type_traffic(df: DataFrame, day_first: bool = True, case_insensitive_levels: bool = True) -> DataFrame:
-    """Typed traffic columns before imputation.
+def traffic_columns(day_first: bool = True, case_insensitive_levels: bool = True) -> dict[str, Column]:
+    """Typed traffic columns before imputation, by name.
 
     Ids and measures are read from their numerals (negative speeds become
     null), times are repaired and parsed, cities stripped, congestion mapped
@@ -75,18 +75,39 @@ def type_traffic(df: DataFrame, day_first: bool = True, case_insensitive_levels:
         if case_insensitive_levels
         else map_category(F.col("congestion_level"), LEGACY_CONGESTION_SPELLINGS, case_sensitive=True)
     )
-    return df.select(
-        to_integer_id(F.col("traffic_id")).alias("traffic_id"),
-        parse_timestamp(F.col("date_time"), day_first=day_first).alias("date_time"),
-        strip(F.col("city")).alias("city"),
-        F.col("area"),
-        to_number(F.col("vehicle_count")).alias("vehicle_count"),
-        to_number(F.col("avg_speed_kmh"), non_negative=True).alias("avg_speed_kmh"),
-        to_number(F.col("accident_count")).alias("accident_count"),
-        levels.alias("congestion_level"),
-        title_case(F.col("road_condition")).alias("road_condition"),
-        to_number(F.col("visibility_m")).alias("visibility_m"),
-    )
+    return {
+        "traffic_id": to_integer_id(F.col("traffic_id")),
+        "date_time": parse_timestamp(F.col("date_time"), day_first=day_first),
+        "city": strip(F.col("city")),
+        "area": F.col("area"),
+        "vehicle_count": to_number(F.col("vehicle_count")),
+        "avg_speed_kmh": to_number(F.col("avg_speed_kmh"), non_negative=True),
+        "accident_count": to_number(F.col("accident_count")),
+        "congestion_level": levels,
+        "road_condition": title_case(F.col("road_condition")),
+        "visibility_m": to_number(F.col("visibility_m")),
+    }
+
+
+def legacy_traffic_columns() -> dict[str, Column]:
+    """Typed columns as the legacy cleaner read them.
+
+    Slash dates are month first where that is a date, every city is London, few
+    congestion spellings are known, ids are numbers and a missing road condition
+    is the text ``Nan``.
+    """
+    columns = traffic_columns(day_first=False, case_insensitive_levels=False)
+    return columns | {
+        "date_time": F.coalesce(columns["date_time"], parse_timestamp(F.col("date_time"))),
+        "traffic_id": to_number(F.col("traffic_id")),
+        "city": F.lit("London"),
+        "road_condition": F.coalesce(columns["road_condition"], F.lit("Nan")),
+    }
+
+
+def type_traffic(df: DataFrame, day_first: bool = True, case_insensitive_levels: bool = True) -> DataFrame:
+    """The columns of :func:`traffic_columns` of a raw feed."""
+    return df.select(*[c.alias(name) for name, c in traffic_columns(day_first, case_insensitive_levels).items()])
 
 
 @dataclass
@@ -271,16 +292,62 @@ def clean_traffic_frame(
     """
     if typed is None:
         typed = type_traffic(raw, day_first=day_first, case_insensitive_levels=case_insensitive_levels)
-    stats = measure_statistics(
-        typed, TRAFFIC_MEASURES, clamped=TRAFFIC_CLAMPED, modes=["area", "road_condition"], time_column="date_time", k=k
-    )
+    cleaned, stats = impute_traffic(typed, TRAFFIC_MEASURES, k)
+    return dedupe(cleaned), stats
+
+
+def impute_traffic(typed: DataFrame, measures: Sequence[str], k: float = 3.0) -> tuple[DataFrame, CleaningStats]:
+    """Typed traffic rows with nulls filled and measures clamped, repeats kept, and the statistics used."""
+    stats = measure_statistics(typed, measures, clamped=TRAFFIC_CLAMPED, modes=["area", "road_condition"], time_column="date_time", k=k)
     fills: dict[str, object] = dict(stats.medians)
     fills["date_time"] = stats.median_time
     fills["area"] = stats.modes.get("area", (None, 0, 0))[0]
     fills["road_condition"] = stats.modes.get("road_condition", (None, 0, 0))[0]
-    filled = fill_nulls(typed, fills)
-    clamped = clamp_columns(filled, {c: (stats.bounds[c]["lower"], stats.bounds[c]["upper"]) for c in TRAFFIC_CLAMPED})
-    return dedupe(clamped), stats
+    bounds = {c: (stats.bounds[c]["lower"], stats.bounds[c]["upper"]) for c in TRAFFIC_CLAMPED}
+    return clamp_columns(fill_nulls(typed, fills), bounds), stats
+
+
+def clean_traffic_legacy_frame(raw: DataFrame) -> DataFrame:
+    """The silver traffic table as the legacy cleaner made it, faults included (see :func:`legacy_traffic_columns`)."""
+    typed = raw.select(*[c.alias(name) for name, c in legacy_traffic_columns().items()])
+    return dedupe(impute_traffic(typed, ["traffic_id", *TRAFFIC_MEASURES])[0])
+
+
+def compare_cleaners(raw: DataFrame) -> DataFrame:
+    """Per silver column, the raw rows that the legacy cleaner turns into another value than the present one.
+
+    Both cleaners' columns stand side by side in one row, so repeats need no matching.
+    """
+    now, legacy = traffic_columns(), legacy_traffic_columns()
+    both = raw.select(*[c.alias(n) for n, c in now.items()], *[c.alias(f"legacy_{n}") for n, c in legacy.items()])
+    old_names = {f"legacy_{n}": n for n in legacy}
+    fills, bounds = {}, {}
+    for prefix, measures in (("", TRAFFIC_MEASURES), ("legacy_", ["traffic_id", *TRAFFIC_MEASURES])):
+        typed = both.select(*now) if not prefix else both.select(*old_names).withColumnsRenamed(old_names)
+        stats = measure_statistics(typed, measures, clamped=TRAFFIC_CLAMPED, modes=["area", "road_condition"], time_column="date_time")
+        values = stats.medians | {"date_time": stats.median_time} | {c: mode[0] for c, mode in stats.modes.items()}
+        fills |= {prefix + c: v for c, v in values.items()}
+        bounds |= {prefix + c: (b["lower"], b["upper"]) for c, b in stats.bounds.items()}
+    cleaned = clamp_columns(fill_nulls(both, fills), bounds)
+    counted = cleaned.agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(~F.col(n).eqNullSafe(F.col(f"legacy_{n}"))).alias(n) for n in now])
+    cells = F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(n).alias("differing")) for n in now])
+    listed = counted.select("rows", F.inline(cells))
+    return listed.select("column_name", "rows", "differing", F.try_divide("differing", "rows").alias("share"))
+
+
+def quarantined(raw: DataFrame) -> DataFrame:
+    """Raw rows with a value that cleaning would fill, replace or clamp, and the names of those columns as ``faults``."""
+    columns = traffic_columns()
+    bounds = measure_statistics(type_traffic(raw), TRAFFIC_CLAMPED, clamped=TRAFFIC_CLAMPED).bounds
+    faulty = {name: c.isNull() for name, c in columns.items()}
+    faulty["traffic_id"] = to_number(F.col("traffic_id")).isNull()
+    faulty["city"] = faulty["city"] | (columns["city"] == "")
+    faulty["congestion_level"] = columns["congestion_level"] == "Unknown"
+    for name, b in bounds.items():
+        outside = (columns[name] < F.lit(b["lower"])) | (columns[name] > F.lit(b["upper"]))
+        faulty[name] = faulty[name] | F.coalesce(outside, F.lit(False))
+    faults = F.array_compact(F.array(*[F.when(is_faulty, F.lit(name)) for name, is_faulty in faulty.items()]))
+    return raw.select("*", faults.alias("faults")).where(F.size("faults") > 0)
 
 
 def type_weather(df: DataFrame, day_first: bool = True) -> DataFrame:

@@ -9,12 +9,14 @@ number of distinct values rather than rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormgauge.operators.stats import exact_quantile_rows
+from stormgauge.operators.stats import exact_quantile_rows, quantiles_from_counts
 
 
 def category_counts(df: DataFrame, column: str) -> DataFrame:
@@ -44,9 +46,7 @@ def aggregate_by_time(df: DataFrame, time_key: str, target: str) -> DataFrame:
     """Mean, exact median, sum (0 when all null) and non-null count of ``target`` per ``time_key``."""
     kept = df.where(F.col(time_key).isNotNull())
     counts = kept.groupBy(time_key, F.col(target).alias("value")).agg(F.count(F.lit(1)).alias("count"))
-    med = counts.where(F.col("value").isNotNull()).groupBy(time_key).agg(
-        F.percentile(F.col("value"), F.lit(0.5), F.col("count")).alias("median")
-    )
+    med = quantiles_from_counts(counts, [0.5], time_key).select(time_key, F.col("quantiles")[0].alias("median"))
     sums = counts.groupBy(time_key).agg(
         F.try_divide(F.sum(F.col("value") * F.col("count")), F.sum(F.when(F.col("value").isNotNull(), F.col("count")))).alias("mean"),
         F.coalesce(F.sum(F.col("value") * F.col("count")), F.lit(0.0)).alias("total"),
@@ -122,16 +122,23 @@ def kde(df: DataFrame, value: Column, bins: int = 20, points: int = 200) -> Data
         "n", "lo", "hi",
         (F.sqrt(F.col("ss") / (F.col("n") - 1)) * F.pow(F.col("n").cast("double"), -0.2)).alias("h"),
     ).where(F.col("h") > 0)
-    grid = params.select(
-        "n", "lo", "hi", "h", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point")
-    ).select(
-        "n", "lo", "hi", "h", "point",
-        (F.col("lo") + (F.col("point") - 1) * (F.col("hi") - F.col("lo")) / F.lit(points - 1)).alias("x"),
-    )
-    # The grid has a fixed number of rows, so it is the broadcast side of the kernel sum.
-    pairs = counts.crossJoin(F.broadcast(grid))
-    z = (F.col("x") - F.col("v")) / F.col("h")
-    dens = pairs.groupBy("point", "x", "n", "h", "lo", "hi").agg(F.sum(F.col("c") * F.exp(-0.5 * z * z)).alias("k"))
+
+    def kernel_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The kernel sum of the partition's values at every point, as one row per point."""
+        sums, at = np.zeros(points), None
+        for batch in batches:
+            if batch.num_rows:
+                v, c, *at = (batch.column(name).to_numpy() for name in ("v", "c", "n", "lo", "hi", "h"))
+                at = [x[0] for x in at]
+                x = np.linspace(at[1], at[2], points)
+                sums += c @ np.exp(-0.5 * ((x - v[:, None]) / at[3]) ** 2)
+        if at:
+            columns = [np.arange(1, points + 1), x, sums, *(np.full(points, p) for p in at)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["point", "x", "k", "n", "lo", "hi", "h"])
+
+    # Values are summed within their partition, which leaves one row per point and partition.
+    partial = counts.crossJoin(F.broadcast(params)).mapInArrow(kernel_sums, "point long, x double, k double, n long, lo double, hi double, h double")
+    dens = partial.groupBy("point", "x", "n", "lo", "hi", "h").agg(F.sum("k").alias("k"))
     return dens.select(
         F.col("point").cast("int"),
         "x",

@@ -3,16 +3,14 @@
 Exact quantiles and modes are computed from a value-count table: the input is
 unpivoted into ``(column_name, value)`` pairs and grouped, so partial
 aggregation collapses repeated values on the map side and the shuffle carries
-one row per distinct value per partition.  Quantiles are then taken with
-``percentile(value, q, count)``, whose buffer holds one entry per distinct
-value, not per row.  For measured quantities (fixed decimal precision over a
-physical range) the distinct count stays bounded however many rows there are.
-For columns with unbounded distinct values use :func:`approx_quantiles`.
+one row per distinct value per partition.  Quantiles are located by counts per
+slice of the value range, so no buffer grows with the number of distinct values.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,21 +36,6 @@ def value_counts(df: DataFrame, columns: Sequence[str] | Mapping[str, Column], v
     return long_values(df, columns, value_type).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
 
 
-def quantiles_from_counts(counts: DataFrame, qs: Sequence[float]) -> DataFrame:
-    """Exact linear-interpolation quantiles per column from a value-count table.
-
-    Returns ``(column_name, n, quantiles)`` where ``quantiles`` follows ``qs``;
-    null values are ignored and a column without values gets null quantiles.
-    """
-    valued = counts.where(F.col("value").isNotNull())
-    stats = valued.groupBy("column_name").agg(
-        F.sum("count").alias("n"),
-        F.percentile(F.col("value"), F.array(*[F.lit(float(q)) for q in qs]), F.col("count")).alias("quantiles"),
-    )
-    names = counts.select("column_name").distinct()
-    return names.join(stats, "column_name", "left")
-
-
 def exact_quantiles(
     df: DataFrame, columns: Sequence[str] | Mapping[str, Column], qs: Sequence[float]
 ) -> dict[str, list[float | None]]:
@@ -109,79 +92,50 @@ def stats_row(df: DataFrame, exprs: Sequence[Column]) -> dict:
     return df.agg(*exprs).collect()[0].asDict()
 
 
-# Above this many distinct values a column's quantiles are found by range
-# selection instead of one percentile buffer.
-MAX_BUFFERED_DISTINCT = 1_000_000
+#: Slices per doubling of a value, in which quantiles are located before single values are ranked.
+SLICES_PER_OCTAVE = 1024
 
 
-def _values_at_ranks(counts: DataFrame, ranks: Sequence[int], rows_per_range: int = 500_000) -> dict[int, float]:
-    """Values at 0-based positions ``ranks`` of the sorted multiset given by ``(value, count)`` rows.
+def _slice_of(value: Column) -> Column:
+    """A whole number that never falls as ``value`` rises; infinities and NaN come last."""
+    size = F.floor((F.least(F.log2(F.abs(value)), F.lit(1100.0)) + 1100) * SLICES_PER_OCTAVE)
+    return F.when(value == 0, F.lit(0)).when(value < 0, -size).otherwise(size).cast("bigint")
 
-    The distinct values are range-partitioned into ordered slices of about
-    ``rows_per_range`` values; one small job returns each slice's bounds and
-    row count, and each wanted position is then located inside its slice by a
-    running sum over that slice alone.  No task holds more than one slice.
+
+def quantiles_from_counts(counts: DataFrame, qs: Sequence[float], key: str = "column_name") -> DataFrame:
+    """Exact quantiles of ``(key, value, count)`` rows per ``key``, interpolated linearly at rank (n-1)q.
+
+    Returns ``(key, quantiles)`` for keys with values; nulls are ignored.
+    Counts per slice of the value range tell which slices hold the wanted
+    ranks, and only the values of those slices are sorted and ranked.
     """
-    valued = counts.where(F.col("value").isNotNull()).select("value", "count")
-    distinct = valued.count()
-    slices = max(1, -(-distinct // rows_per_range))
-    bounds = (
-        valued.repartitionByRange(slices, "value")
-        .groupBy(F.spark_partition_id().alias("slice"))
-        .agg(F.min("value").alias("lo"), F.max("value").alias("hi"), F.sum("count").alias("n"))
-        .collect()
+    valued = counts.where(F.col("value").isNotNull()).select(key, F.col("value").cast("double").alias("value"), "count")
+    valued = valued.withColumn("slice", _slice_of(F.col("value")))
+    whole = Window.partitionBy(key)
+    slices = (
+        valued.groupBy(key, "slice")
+        .agg(F.sum("count").alias("rows"))
+        .select(key, "slice", F.sum("rows").over(whole).alias("n"), (F.sum("rows").over(whole.orderBy("slice")) - F.col("rows")).alias("before"), "rows")
     )
-    bounds = sorted(((r["lo"], r["hi"], int(r["n"])) for r in bounds), key=lambda b: b[0])
-    out: dict[int, float] = {}
-    before = 0
-    for lo, hi, n in bounds:
-        wanted = [r for r in ranks if before <= r < before + n and r not in out]
-        if wanted:
-            part = valued.where((F.col("value") >= lo) & (F.col("value") <= hi))
-            # The window sees one slice only: at most rows_per_range distinct values.
-            running = part.withColumn("upto", F.sum("count").over(Window.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-            picks = running.agg(
-                *[F.min(F.when(F.col("upto") > F.lit(r - before), F.col("value"))).alias(f"r{i}") for i, r in enumerate(wanted)]
-            ).collect()[0]
-            for i, r in enumerate(wanted):
-                out[r] = picks[f"r{i}"]
-        before += n
-    return out
-
-
-def quantiles_by_selection(counts: DataFrame, qs: Sequence[float]) -> tuple[int, list[float | None]]:
-    """Exact linear-interpolation quantiles of one column's ``(value, count)`` table by range selection."""
-    n = counts.where(F.col("value").isNotNull()).agg(F.sum("count")).collect()[0][0]
-    if not n:
-        return 0, [None] * len(qs)
-    n = int(n)
-    positions = [(n - 1) * float(q) for q in qs]
-    ranks = sorted({int(p // 1) for p in positions} | {int(-(-p // 1)) for p in positions})
-    values = _values_at_ranks(counts, ranks)
-    out = []
-    for p in positions:
-        lo_r, hi_r = int(p // 1), int(-(-p // 1))
-        lo_v, hi_v = values[lo_r], values[hi_r]
-        out.append(lo_v + (p - lo_r) * (hi_v - lo_v))
-    return n, out
-
-
-def exact_quantile_rows(counts: DataFrame, qs: Sequence[float], max_distinct: int = MAX_BUFFERED_DISTINCT) -> dict[str, list[float | None]]:
-    """Exact quantiles per column of a ``(column_name, value, count)`` table.
-
-    Columns with at most ``max_distinct`` distinct values use one percentile
-    buffer per column; larger ones use :func:`quantiles_by_selection`.
-    """
-    sized = counts.groupBy("column_name").agg(F.count("value").alias("d")).collect()
-    sizes = {r["column_name"]: int(r["d"]) for r in sized}
-    names = list(sizes)
-    small = [c for c in names if sizes.get(c, 0) <= max_distinct]
-    out: dict[str, list[float | None]] = {c: [None] * len(qs) for c in names}
-    if small:
-        for r in quantiles_from_counts(counts.where(F.col("column_name").isin(*small)), qs).collect():
-            if r["quantiles"] is not None:
-                out[r["column_name"]] = list(r["quantiles"])
-    for c in names:
-        if c not in small:
-            out[c] = quantiles_by_selection(counts.where(F.col("column_name") == c), qs)[1]
-    return out
+    positions = [(F.col("n") - 1) * F.lit(float(q)) for q in qs]
+    ranks = [(F.floor(p), F.ceil(p)) for p in positions]
+
+    def holds(rank: Column, rows: str) -> Column:
+        return (rank >= F.col("before")) & (rank < F.col("before") + F.col(rows))
+
+    wanted = reduce(Column.__or__, (holds(r, "rows") for pair in ranks for r in pair))
+    ranked = valued.join(slices.where(wanted).drop("rows"), [key, "slice"])
+    earlier = F.sum("count").over(Window.partitionBy(key, "slice").orderBy("value")) - F.col("count")
+    ranked = ranked.withColumn("before", F.col("before") + earlier)
+    ends = [F.max(F.when(holds(r, "count"), F.col("value"))).alias(f"{end}{i}") for i, pair in enumerate(ranks) for end, r in zip(("low", "high"), pair, strict=True)]
+    found = ranked.groupBy(key).agg(F.max("n").alias("n"), *ends)
+    between = [
+        F.when(F.col(f"low{i}") == F.col(f"high{i}"), F.col(f"low{i}")).otherwise(F.col(f"low{i}") * (1 - p + F.floor(p)) + F.col(f"high{i}") * (p - F.floor(p)))
+        for i, p in enumerate(positions)
+    ]
+    return found.select(key, F.array(*between).alias("quantiles"))
+
+
+def exact_quantile_rows(counts: DataFrame, qs: Sequence[float]) -> dict[str, list[float | None]]:
+    """Exact quantiles per column of a ``(column_name, value, count)`` table; columns without values are left out."""
+    return {r["column_name"]: list(r["quantiles"]) for r in quantiles_from_counts(counts, qs).collect()}

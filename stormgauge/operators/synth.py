@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,17 +43,12 @@ def _normal(seed: int, purpose: str, mean: float, sd: float) -> Column:
 
 
 def _poisson(seed: int, purpose: str, lam: float) -> Column:
-    if lam >= 30:
-        return F.greatest(F.round(_normal(seed, purpose, lam, math.sqrt(lam))), F.lit(0.0))
-    cdf, p, total = [], math.exp(-lam), 0.0
-    k = 0
-    while total < 1 - 1e-12 and k < 200:
-        total += p
-        cdf.append(total)
-        k += 1
-        p *= lam / k
-    u = _u(seed, purpose)
-    return F.size(F.filter(F.array(*[F.lit(c) for c in cdf]), lambda c: c < u)).cast("double")
+    """A Poisson draw by inverse distribution; values left out at either end have a chance below 1e-15."""
+    reach = 9 * math.sqrt(lam) + 20
+    first = max(0, int(lam - reach))
+    chances = (math.exp(k * math.log(lam) - lam - math.lgamma(k + 1)) for k in range(first, int(lam + reach)))
+    below = F.filter(F.array(*map(F.lit, accumulate(chances))), lambda c: c < _u(seed, purpose))
+    return (F.size(below) + first).cast("double")
 
 
 def _choice(seed: int, purpose: str, values: Sequence[str]) -> Column:

@@ -127,6 +127,25 @@ def clean_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_clean_traffic(spark, f"{data_dir.rstrip('/')}/traffic_readings.parquet", out)
 
 
+def clean_traffic_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver table of the legacy cleaner, written as Parquet, to compare with the present one."""
+    out = run_dir(spark, "legacy-traffic") + "/traffic.parquet"
+    write_parquet(cleaning.clean_traffic_legacy_frame(_traffic(spark, data_dir)), out)
+    return spark.read.parquet(out)
+
+
+def cleaner_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many readings each fault of the legacy cleaner changes, by silver column."""
+    return cleaning.compare_cleaners(_traffic(spark, data_dir))
+
+
+def quarantine_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw readings with faulty values and the names of their faulty columns, written as a quarantine table."""
+    out = run_dir(spark, "quarantine") + "/traffic.parquet"
+    write_parquet(cleaning.quarantined(_traffic(spark, data_dir)), out)
+    return spark.read.parquet(out)
+
+
 SILVER_TRAFFIC_SCHEMA = T.StructType(
     [
         T.StructField("traffic_id", T.LongType()),

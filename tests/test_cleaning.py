@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 
 from stormgauge.operators import cleaning
 from stormgauge.sources.tables import TRAFFIC_SCHEMA, WEATHER_SCHEMA
@@ -106,17 +107,51 @@ def test_normalize_null_tokens_keeps_other_text(spark):
     assert r["area"] is None and r["congestion_level"] is None and r["city"] == " " and r["vehicle_count"] == "lots"
 
 
-def test_range_selection_quantiles_match_buffered(spark, mid_dir):
+def test_exact_quantiles_of_odd_values(spark):
     from stormgauge.operators import stats
 
-    m = spark.read.parquet(f"{mid_dir}/merged_observations.parquet")
-    counts = stats.value_counts(m, ["traffic_id", "rain_mm", "hour"]).cache()
-    qs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
-    buffered = stats.exact_quantile_rows(counts, qs, max_distinct=10**9)
-    selected = stats.exact_quantile_rows(counts, qs, max_distinct=0)
-    for c in buffered:
-        assert buffered[c] == selected[c]
-    counts.unpersist()
+    rng = np.random.default_rng(1)
+    values = np.concatenate([rng.normal(0, 100, 3000).round(1), [0.0, -0.0, 1e-300, -1e300], rng.integers(1e15, 9e15, 2000).astype(float)])
+    df = spark.createDataFrame([(float(v), None if i % 3 else float(-v), None) for i, v in enumerate(values)], "a double, b double, none double")
+    qs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.999, 1.0]
+    found = stats.exact_quantiles(df, ["a", "b", "none"], qs)
+    assert np.allclose(found["a"], np.quantile(values, qs), rtol=1e-12)
+    assert np.allclose(found["b"], np.quantile(-values[::3], qs), rtol=1e-12)
+    assert found["none"] == [None] * len(qs)
+
+
+def test_legacy_cleaner_keeps_its_faults(spark):
+    raw = _traffic(
+        spark,
+        [
+            _row(traffic_id="1", date_time="05/03/2025 08PM", city="Ash", congestion_level="Medium", road_condition=None),
+            _row(traffic_id="2", date_time="25/03/2025 08PM", city=None, congestion_level="med", road_condition="DRY"),
+            _row(traffic_id=None, date_time="25/03/2025 08PM", city="Elm", congestion_level=None, road_condition="DRY"),
+        ],
+    )
+    rows = {r["traffic_id"]: r for r in cleaning.clean_traffic_legacy_frame(raw).collect()}
+    assert set(rows) == {1.0, 2.0, 1.5}
+    assert {r["city"] for r in rows.values()} == {"London"}
+    assert str(rows[1.0]["date_time"]) == "2025-05-03 20:00:00" and str(rows[2.0]["date_time"]) == "2025-03-25 20:00:00"
+    assert [rows[k]["congestion_level"] for k in (1.0, 2.0, 1.5)] == ["Unknown", "Medium", "Unknown"]
+    assert rows[1.0]["road_condition"] == "Nan" and rows[2.0]["road_condition"] == "Dry"
+
+
+def test_cleaner_comparison_counts_every_row(spark):
+    row = _row(city="Ash", congestion_level="Medium", date_time="2025-03-05 08:00", road_condition="Dry")
+    raw = _traffic(spark, [row, row, _row(city=" London ", congestion_level="Low", date_time="05/03/2025 08PM", road_condition="Dry")])
+    found = {r["column_name"]: (r["rows"], r["differing"]) for r in cleaning.compare_cleaners(raw).collect()}
+    assert found["city"] == (3, 2) and found["congestion_level"] == (3, 2) and found["date_time"] == (3, 1)
+    assert all(found[c] == (3, 0) for c in ("area", "vehicle_count", "avg_speed_kmh", "accident_count", "visibility_m"))
+
+
+def test_quarantine_names_faulty_columns(spark):
+    sound = {"area": "Old Town", "vehicle_count": "5", "avg_speed_kmh": "40.5", "accident_count": "0.0", "road_condition": "DRY", "visibility_m": "900"}
+    good = _row(**sound, traffic_id="1.0", date_time="2025-03-05 99:99", city=" Ash ", congestion_level="LOW")
+    bad = _row(**sound | {"area": None, "avg_speed_kmh": "-4"}, traffic_id="x", date_time="never", city=" ", congestion_level="none")
+    found = cleaning.quarantined(_traffic(spark, [good, good, bad])).collect()
+    assert [r["faults"] for r in found] == [["traffic_id", "date_time", "city", "area", "avg_speed_kmh", "congestion_level"]]
+    assert found[0]["traffic_id"] == "x" and found[0]["city"] == " "
 
 
 def test_replicate_in_chunks(spark):
