@@ -149,6 +149,24 @@ class GoldAudit:
     input_shapes: dict[str, tuple[int, int]]
 
 
+def write_silver(traffic_raw: DataFrame, weather_raw: DataFrame, silver_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Clean both raw tables, write them under ``silver_dir`` and read them back."""
+    typed_traffic = cleaning.type_traffic(traffic_raw.select(*TRAFFIC_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        silver_traffic, _ = cleaning.clean_traffic_frame(None, typed=typed_traffic)
+        write_parquet(silver_traffic, f"{silver_dir}/traffic.parquet")
+    finally:
+        typed_traffic.unpersist()
+    typed_weather = cleaning.type_weather(weather_raw.select(*WEATHER_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        silver_weather, _ = cleaning.clean_weather_frame(None, typed=typed_weather)
+        write_parquet(silver_weather, f"{silver_dir}/weather.parquet")
+    finally:
+        typed_weather.unpersist()
+    spark = traffic_raw.sparkSession
+    return spark.read.parquet(f"{silver_dir}/traffic.parquet"), spark.read.parquet(f"{silver_dir}/weather.parquet")
+
+
 def run_build_gold(
     spark: SparkSession,
     traffic_path: str,
@@ -173,20 +191,7 @@ def run_build_gold(
     # final passes; silver tables are written once so validation and the join
     # reuse them.
     silver_dir = f"{output_dir.rstrip('/')}/silver"
-    typed_traffic = cleaning.type_traffic(traffic_raw.select(*TRAFFIC_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        silver_traffic, _ = cleaning.clean_traffic_frame(None, typed=typed_traffic)
-        write_parquet(silver_traffic, f"{silver_dir}/traffic.parquet")
-    finally:
-        typed_traffic.unpersist()
-    typed_weather = cleaning.type_weather(weather_raw.select(*WEATHER_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        silver_weather, _ = cleaning.clean_weather_frame(None, typed=typed_weather)
-        write_parquet(silver_weather, f"{silver_dir}/weather.parquet")
-    finally:
-        typed_weather.unpersist()
-    traffic = spark.read.parquet(f"{silver_dir}/traffic.parquet")
-    weather = spark.read.parquet(f"{silver_dir}/weather.parquet")
+    traffic, weather = write_silver(traffic_raw, weather_raw, silver_dir)
     shapes = {"traffic": (traffic.count(), len(traffic.columns)), "weather": (weather.count(), len(weather.columns))}
     require_valid_timestamps(timestamp_report({"traffic": traffic, "weather": weather}))
     gold = assemble_gold(traffic, weather)
@@ -223,6 +228,30 @@ def gold_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def coverage(traffic: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per city of the cleaned readings: how many there are, how many have a weather report of their hour, and the gold rows they give.
+
+    Both tables are counted by city and hour first, so no pair of rows is formed.
+    A null city is a row of its own and matches nothing.
+    """
+    keys = ["city", "merge_key"]
+    readings = with_merge_key(traffic).groupBy(*keys).agg(F.count("*").alias("n"))
+    reports = with_merge_key(weather).groupBy(*keys).agg(F.count("*").alias("reports"))
+    paired = readings.join(reports, keys, "left").withColumn("reports", F.coalesce("reports", F.lit(0)))
+    counts = paired.groupBy("city").agg(
+        F.sum("n").alias("readings"),
+        F.sum(F.when(F.col("reports") > 0, F.col("n")).otherwise(0)).alias("matched"),
+        F.sum(F.col("n") * F.col("reports")).alias("gold_rows"),
+    )
+    return counts.withColumn("matched_share", F.col("matched") / F.col("readings"))
+
+
+def gold_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, the share of cleaned traffic readings that reach gold, and those that the join loses."""
+    raw = (read_table(spark, data_dir, name) for name in ("traffic_readings", "weather_reports"))
+    return coverage(*write_silver(*raw, f"{run_dir(spark, 'coverage')}/silver"))
+
+
 def main(argv: list[str]) -> int:
     if len(argv) not in (3, 4):
         print("usage: python -m stormgauge.plans.gold TRAFFIC WEATHER OUTPUT_FOLDER [parquet|csv]", file=sys.stderr)
