@@ -21,57 +21,101 @@ from stormgauge.llm.toxicity import _IS_LETTER
 from stormgauge.llm.words import hash_words, mix, text_bytes, word_spans
 from stormgauge.sources.tables import read_table
 
-#: Wordings of notices by licence family.
+#: Wordings of notices by licence family: sentences, headings and tags.
 NOTICES = {
     "MIT": (
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
         "This project is distributed under the terms of the MIT license",
+        "MIT License",
+        "The MIT License (MIT)",
+        "License: MIT",
+        "SPDX-License-Identifier: MIT",
     ),
     "Apache": (
         "Licensed under the Apache License, Version 2.0.",
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
         "This code is available under the Apache 2.0 license",
+        "Apache License",
+        "Apache License 2.0",
+        "License: Apache-2.0",
+        "SPDX-License-Identifier: Apache-2.0",
     ),
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
         "Use of this source code is governed by a BSD-style license",
         "Released under the BSD 3-Clause License",
+        "BSD License",
+        "BSD 2-Clause License",
+        "BSD 3-Clause License",
+        "License: BSD-3-Clause",
+        "SPDX-License-Identifier: BSD-3-Clause",
+        "SPDX-License-Identifier: BSD-2-Clause",
     ),
     "GPL": (
         "This work is licensed under the GNU General Public License, version 3.",
         "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License",
         "Distributed under the GPL version 3",
+        "GNU General Public License",
+        "GPL License",
+        "License: GPL-3.0",
+        "SPDX-License-Identifier: GPL-3.0-only",
+        "SPDX-License-Identifier: GPL-2.0-or-later",
     ),
     "LGPL": (
         "licensed under the GNU Lesser General Public License, version 2.1",
         "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+        "GNU Lesser General Public License",
+        "LGPL License",
+        "License: LGPL-2.1",
+        "SPDX-License-Identifier: LGPL-3.0-only",
+        "SPDX-License-Identifier: LGPL-2.1-or-later",
     ),
     "MPL": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License Version 2.0",
+        "Mozilla Public License",
+        "Mozilla Public License Version 2.0",
+        "License: MPL-2.0",
+        "SPDX-License-Identifier: MPL-2.0",
     ),
     "CC-BY": (
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License",
+        "Creative Commons Attribution 4.0 International",
+        "License: CC-BY-4.0",
+        "SPDX-License-Identifier: CC-BY-4.0",
     ),
     "CC-BY-SA": (
         "Licensed under CC BY-SA 4.0.",
         "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+        "Creative Commons Attribution-ShareAlike 4.0 International",
+        "License: CC-BY-SA-4.0",
+        "SPDX-License-Identifier: CC-BY-SA-4.0",
     ),
     "CC-BY-NC": (
         "Licensed under CC BY-NC 4.0.",
         "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+        "Creative Commons Attribution-NonCommercial 4.0 International",
+        "License: CC-BY-NC-4.0",
+        "SPDX-License-Identifier: CC-BY-NC-4.0",
     ),
     "CC0": (
         "Released under CC0 1.0 Universal.",
         "has waived all copyright and related rights and dedicated the work to the public domain under CC0",
+        "CC0 1.0 Universal",
+        "License: CC0-1.0",
+        "SPDX-License-Identifier: CC0-1.0",
     ),
     "unknown": (
         "Licensed under the terms of the enclosed agreement",
         "All rights reserved. No part of this work may be reproduced without permission",
         "This software is provided under a proprietary license",
         "Use is subject to license terms",
+        "License Agreement",
+        "Copyright by the authors",
+        "License: other",
+        "SPDX-License-Identifier: LicenseRef",
     ),
 }
 
@@ -82,6 +126,9 @@ OTHER_TEXT = (
     "You may use this form to obtain a copy of the terms",
     "The software may not run without the following files and conditions",
     "A free person of the foundation is the general of the public",
+    "Her fishing license was renewed in spring",
+    "The pilot showed a license to the officer",
+    "They lost their license to sell wine last summer",
 )
 
 #: A paragraph that matches no known wording is a notice only if it has one of these words.
@@ -89,7 +136,7 @@ LICENCE_TERMS = ("license", "licensed", "copyright")
 
 VARIANTS = 40
 ROUNDS = 400
-FEWEST_PAIRS = 2
+SHORT_WORDS = 4
 TEMPLATE_SHARE = 0.5
 
 
@@ -121,8 +168,7 @@ def look_up(ngrams: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.where(ngrams[at] == hashes, at, -1)
 
 
-def probabilities(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    logits = inputs @ weights
+def probabilities(logits: np.ndarray) -> np.ndarray:
     powers = np.exp(logits - logits.max(axis=1, keepdims=True))
     return powers / powers.sum(axis=1, keepdims=True)
 
@@ -130,6 +176,7 @@ def probabilities(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
 def train(seed: int = 3) -> LicenceModel:
     """Fit the regression on notices with lost words and cut ends; a third of them, held back, set the level.
 
+    Notices of up to ``SHORT_WORDS`` words stay whole, as one lost word can be the family's name.
     The level is the probability that 99 of 100 held-back notices reach.
     """
     rng, texts, family = np.random.default_rng(seed), [], []
@@ -137,7 +184,7 @@ def train(seed: int = 3) -> LicenceModel:
         for words in (n.split() for n in notices):
             for _ in range(VARIANTS):
                 cut = words[int(rng.integers(0, len(words) // 4 + 1)) :] if rng.random() < 0.3 else words
-                texts.append(" ".join(w for w in cut if rng.random() > 0.05))
+                texts.append(" ".join(w for w in cut if len(words) <= SHORT_WORDS or rng.random() > 0.05))
                 family.append(k)
     hashes, line, _, _ = ngram_hashes(pa.array([t.replace("\n", " ") or "-" for t in texts]))
     ngrams = np.unique(hashes)
@@ -146,9 +193,9 @@ def train(seed: int = 3) -> LicenceModel:
     truth, held = np.eye(len(NOTICES) + 1)[family], np.arange(len(texts)) % 3 == 2
     weights = np.zeros((len(ngrams), truth.shape[1]))
     for _ in range(ROUNDS):
-        error = probabilities(inputs[~held], weights) - truth[~held]
+        error = probabilities(inputs[~held] @ weights) - truth[~held]
         weights -= 2.0 * (inputs[~held].T @ error / (~held).sum() + 1e-4 * weights)
-    sure = (probabilities(inputs[held], weights) * truth[held]).max(axis=1)[np.array(family)[held] < len(NOTICES) - 1]
+    sure = (probabilities(inputs[held] @ weights) * truth[held]).max(axis=1)[np.array(family)[held] < len(NOTICES) - 1]
     templates = []
     for notices in NOTICES.values():
         found, at, is_pair, _ = ngram_hashes(pa.array(notices))
@@ -160,22 +207,30 @@ def find_notices(texts: pa.Array, model: LicenceModel) -> list[tuple[int, int, i
     """``(byte start, byte end, family)`` of every licence paragraph of the texts laid end to end."""
     hashes, line, is_pair, (begins, ends) = ngram_hashes(texts)
     at = look_up(model.ngrams, hashes)
-    likely = np.bincount(line[(at >= 0) & is_pair], minlength=len(begins)) >= FEWEST_PAIRS
+    # One known pair or licence term is enough: a heading or tag has no more.
+    likely = np.zeros(len(begins), bool)
+    likely[line[(at >= 0) & is_pair]] = True
+    likely[line[np.isin(hashes, model.terms)]] = True
     chosen = np.flatnonzero((at >= 0) & likely[line])
-    lines, row = np.unique(line[chosen], return_inverse=True)
-    inputs = np.zeros((len(lines), len(model.ngrams)), np.float32)
-    inputs[row, at[chosen]] = 1
-    chance, found = probabilities(inputs, model.weights) if len(lines) else np.zeros((0, 1)), []
-    for k, mine in enumerate(lines.tolist()):
-        family = int(chance[k].argmax())
-        if family == len(NOTICES):
-            continue
-        seen = hashes[chosen[row == k]]
-        confirmed = any(np.isin(t, seen).mean() >= TEMPLATE_SHARE for t in model.templates[family])
-        if confirmed or np.isin(model.terms, seen).any():
-            sure = confirmed and chance[k, family] >= model.level
-            found.append((int(begins[mine]), int(ends[mine]), family if sure else len(NOTICES) - 1))
-    return found
+    cells = np.unique(line[chosen] * len(model.ngrams) + at[chosen])
+    lines, row = np.unique(cells // len(model.ngrams), return_inverse=True)
+    seen = cells % len(model.ngrams)
+    chance = probabilities(np.column_stack([np.bincount(row, w[seen], len(lines)) for w in model.weights.T]))
+    family = chance.argmax(axis=1)
+
+    def holding(hashed: np.ndarray, kept: np.ndarray) -> np.ndarray:
+        """How many of the hashed n-grams stand in each line, from the kept cells."""
+        return np.bincount(row[kept][np.isin(model.ngrams[seen[kept]], hashed)], minlength=len(lines))
+
+    confirmed = np.zeros(len(lines), bool)
+    for k, templates in enumerate(model.templates):
+        mine = np.flatnonzero(family[row] == k)
+        for template in templates if len(mine) else ():
+            confirmed |= holding(template, mine) >= TEMPLATE_SHARE * len(template)
+    notice = (family < len(NOTICES)) & (confirmed | (holding(model.terms, np.arange(len(row))) > 0))
+    sure = confirmed & (chance.max(axis=1) >= model.level)
+    family = np.where(sure, family, len(NOTICES) - 1)
+    return list(zip(begins[lines[notice]].tolist(), ends[lines[notice]].tolist(), family[notice].tolist(), strict=True))
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:

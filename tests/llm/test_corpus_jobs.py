@@ -217,6 +217,26 @@ def test_licences(spark, empty):
     assert licences.scan_licences(empty).count() == 0
 
 
+def test_short_licence_notices():
+    want = {
+        "MIT License": "MIT",
+        "Apache License": "Apache",
+        "BSD 2-Clause License": "BSD",
+        "GNU GENERAL PUBLIC LICENSE": "GPL",
+        "SPDX-License-Identifier: MIT": "MIT",
+        "// SPDX-License-Identifier: LGPL-2.1-only": "LGPL",
+        "SPDX-License-Identifier: CC-BY-SA-4.0": "CC-BY-SA",
+        "SPDX-License-Identifier: Zlib": "unknown",
+        "Copyright 2020 A. Writer": "unknown",
+        "He drove to the office of the public store.": None,
+        "The doctor lost her license last year": None,
+    }
+    texts = pa.array([f"Some prose.\n{line}\nMore of it." for line in want])
+    _, offsets = words.text_bytes(texts)
+    found = {int(np.searchsorted(offsets, start, "right")) - 1: list(licences.NOTICES)[family] for start, _, family in licences.find_notices(texts, licences.train())}
+    assert [found.get(k) for k in range(len(want))] == list(want.values())
+
+
 def test_toxicity_on_held_out_texts(spark, mid_dir, docs, empty):
     labels, texts = (spark.read.parquet(f"{mid_dir}/{t}.parquet") for t in ("labels", "documents"))
     net = toxicity.fit(texts, labels)
