@@ -30,7 +30,7 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-SECRET = re.compile(r"[=:][\x20]{0,3}[\"']?([A-Za-z0-9_+/.-]{8,256})")
+SECRET = re.compile(r"[=:][\x20]{0,3}[\"']?([A-Za-z0-9_+/.-]{8,}+)")
 LOCAL_PHONE = re.compile(r"\([0-9]{3}\)\x20?[0-9]{3}-[0-9]{4}(?![0-9])")
 
 CREDENTIAL_NAMES = ("password", "passwd", "pwd", "token", "secret", "key", "credential", "auth")

@@ -198,6 +198,12 @@ def test_personal_data_formats():
         assert personal_data.fixed_spans(text) == want
 
 
+def test_long_credentials_are_matched_whole():
+    # An invented credential of 1,000 characters.
+    text = f"token={'a1B2-' * 200} and more"
+    assert [c[:3] for c in personal_data.candidates(text, [])] == [(6, 4, 1006)]
+
+
 def test_personal_data_rows(spark, docs, empty):
     # Invented credentials among ordinary assignments.
     texts = [f"so token = \"{'a1b2' * 8}\" and mail me at x{k}@example.com" for k in range(30)] + ["total: hundreds of them"] * 30
