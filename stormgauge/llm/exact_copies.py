@@ -14,7 +14,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormgauge.llm.tables import stored
+from stormgauge.llm.tables import stored, with_row_ids
 from stormgauge.sources.tables import read_table
 
 FAN_IN = 16
@@ -43,24 +43,33 @@ def merge_runs(rows: DataFrame) -> DataFrame:
     return merged.drop("run")
 
 
+def merge_copies(docs: DataFrame, row: Column) -> DataFrame:
+    """``merge_runs`` over the texts; ``doc_id`` and ``keep_id`` are pairs of ``doc_id`` and ``row``, which differs in every row."""
+    text = lower_ascii(F.coalesce("text", F.lit("")))
+    run = F.pmod(F.spark_partition_id(), F.lit(FAN_IN**ROUNDS)).cast("long")
+    # Null is the smallest identifier, so it stays only where a text has no other.
+    pair = F.struct("doc_id", row.alias("row")).alias("doc_id")
+    return merge_runs(stored(docs.select(pair, F.unhex(F.sha2(text.cast("binary"), 256)).alias("digest"), run.alias("run")), "digests"))
+
+
 def find_copies(docs: DataFrame) -> DataFrame:
     """One row per document ``(doc_id, text)``: the identifier that stays of its group, the group's size and digest.
 
     Texts are equal when identical after lower-casing A-Z; null is the empty
-    text.  The largest ``doc_id`` stays.  Rows that repeat an identifier are
-    counted one by one.  Other columns are ignored.
+    text.  One row with the largest ``doc_id`` stays, also where identifiers are
+    null or repeated.  Rows that repeat an identifier are counted one by one.
+    Other columns are ignored.
     """
-    text = lower_ascii(F.coalesce("text", F.lit("")))
-    run = F.pmod(F.spark_partition_id(), F.lit(FAN_IN**ROUNDS)).cast("long")
-    rows = docs.select("doc_id", F.unhex(F.sha2(text.cast("binary"), 256)).alias("digest"), run.alias("run"))
-    merged = merge_runs(stored(rows, "digests"))
-    return merged.select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
+    merged = merge_copies(docs, F.monotonically_increasing_id())
+    kept = (F.col("doc_id") == F.col("keep_id")).alias("kept")
+    return merged.select("doc_id.doc_id", F.col("keep_id.doc_id").alias("keep_id"), "group_size", kept, F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with their own columns."""
-    kept = find_copies(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """One document of each text, with its own columns; identifiers may be null or repeated."""
+    docs = with_row_ids(docs, "doc_id")
+    kept = merge_copies(docs, F.col("_row")).where("doc_id = keep_id").select(F.col("doc_id.row").alias("_row"))
+    return docs.join(kept, "_row", "left_semi").drop("_row")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

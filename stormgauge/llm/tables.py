@@ -41,6 +41,27 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def tells_rows_apart(df: DataFrame, column: str) -> bool:
+    """Whether ``column`` holds no null and no value twice."""
+    with shuffles_removed(df.sparkSession):
+        return df.groupBy(column).agg(F.count("*").alias("_rows")).where(F.col(column).isNull() | (F.col("_rows") > 1)).count() == 0
+
+
+def with_row_ids(df: DataFrame, column: str) -> DataFrame:
+    """Add ``_row``, which is never null and differs in every row, equal rows included.
+
+    It is ``column`` itself where that tells the rows apart.  Otherwise the rows
+    are numbered in the order of ``column``, nulls last, and stored, so that
+    every later job sees the same numbers.
+    """
+    if tells_rows_apart(df, column):
+        return df.withColumn("_row", F.col(column))
+    # The place in the input spreads rows of one value over partitions.
+    order = F.col(column).asc_nulls_last(), F.col("_at")
+    placed = df.withColumn("_at", F.monotonically_increasing_id()).repartitionByRange(*order).sortWithinPartitions(*order)
+    return stored(placed.drop("_at").withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def with_ranks(df: DataFrame, group: str, order: list[str], rank: str) -> DataFrame:
     """Number the rows of every ``group`` from 0 without gaps, in the given order.
 

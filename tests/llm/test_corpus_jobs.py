@@ -87,6 +87,26 @@ def test_similar_texts_against_all_pairs(docs, empty):
     assert similar_texts.group_similar(empty).count() == 0
 
 
+def test_copies_with_null_and_repeated_identifiers(spark):
+    # Invented texts: "lone" ones occur once, the others in several rows.
+    near = " ".join(f"w{k}" for k in range(60))
+    rows = [(None, "lone a"), (None, "lone b"), (5, "same row"), (5, "same row"), (5, "lone c"), (None, "all null"), (None, "all null"), (None, "Mixed"), (3, "mixed"), (8, near), (8, near), (None, near + " x"), (9, near + " y")]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string").repartition(3)
+    apart = [(None, "lone a"), (None, "lone b"), (5, "same row"), (5, "lone c"), (None, "all null"), (3, "mixed")]
+
+    def listed(df):
+        return sorted((tuple(r) for r in df.collect()), key=repr)
+
+    exact = exact_copies.drop_copies(docs)
+    assert exact.columns == docs.columns
+    assert listed(exact.select("doc_id", "text")) == sorted([*apart, (8, near), (None, near + " x"), (9, near + " y")], key=repr)
+    assert exact_copies.find_copies(docs).where("kept").count() == exact.count()
+    assert exact_copies.find_copies(docs).count() == len(rows)
+    assert listed(similar_texts.keep_one_of_similar(docs).select("doc_id", "text")) == sorted([*apart, (8, near)], key=repr)
+    groups = [(None, 1, None)] * 4 + [(5, 1, 5)] * 3 + [(None, 1, 3), (3, 1, 3), (8, 56, 8), (8, 56, 8), (None, 57, 8), (9, 57, 8)]
+    assert listed(similar_texts.group_similar(docs)) == sorted(groups, key=repr)
+
+
 def test_components(spark):
     links = [(1, 2), (2, 3), (3, 3), (9, 8), (8, 7), (2, 1), *((k, k + 1) for k in range(20, 60))]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
