@@ -3,9 +3,9 @@
 A vector is cut into parts, and each part is replaced by the number of the
 nearest entry in that part's codebook.  Parts and entries are compared through
 their Walsh-Hadamard transforms, which keep distances up to a known factor and
-need only additions.  Squared differences are added up coefficient by
-coefficient, slowly changing ones first, and an entry is given up as soon as
-its sum exceeds the distance of one already known.  All sums are whole
+need only additions.  Squared differences are added up a few coefficients at a
+time, slowly changing ones first, and an entry is given up as soon as its sum
+exceeds the distance of one already known.  All sums are whole
 numbers, so the codes are the same on every machine and however the table is split.
 """
 
@@ -29,8 +29,9 @@ ENTRIES = 256
 ROUNDS = 4
 SCALE = 1024
 
-_FIRST_COEFFICIENTS = 3
-_ROWS_AT_ONCE = 1024
+# Coefficients that are compared before entries are given up, and rows compared at once, for speed alone.
+_COEFFICIENTS_AT_ONCE = 12
+_ROWS_AT_ONCE = 256
 _LARGEST = (1 << 63) - 1
 
 
@@ -81,13 +82,14 @@ def nearest(rows: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarr
     for at in range(0, len(rows), _ROWS_AT_ONCE):
         some = rows[at : at + _ROWS_AT_ONCE]
         sums = np.zeros((len(some), len(entries)), distance.dtype)
-        for k in range(min(_FIRST_COEFFICIENTS, rows.shape[1])):
+        for k in range(min(_COEFFICIENTS_AT_ONCE, rows.shape[1])):
             sums += (some[:, k, None] - entries[:, k]) ** 2
         known = ((some - entries[sums.argmin(axis=1)]) ** 2).sum(axis=1)
         row, entry = np.nonzero(sums <= known[:, None])
         sums = sums[row, entry]
-        for k in range(_FIRST_COEFFICIENTS, rows.shape[1]):
-            sums = sums + (some[row, k] - entries[entry, k]) ** 2
+        for k in range(_COEFFICIENTS_AT_ONCE, rows.shape[1], _COEFFICIENTS_AT_ONCE):
+            more = slice(k, k + _COEFFICIENTS_AT_ONCE)
+            sums = sums + ((some[row, more] - entries[entry, more]) ** 2).sum(axis=1)
             left = np.flatnonzero(sums <= known[row])
             row, entry, sums = row[left], entry[left], sums[left]
         least = np.minimum.reduceat(sums, np.searchsorted(row, np.arange(len(some))))
