@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormgauge.operators.stats import exact_quantile_rows, quantiles_from_counts
+from stormgauge.operators.stats import exact_quantile_rows
 
 
 def category_counts(df: DataFrame, column: str) -> DataFrame:
@@ -45,14 +45,21 @@ def nested_counts(df: DataFrame, outer: str, inner: str) -> DataFrame:
 def aggregate_by_time(df: DataFrame, time_key: str, target: str) -> DataFrame:
     """Mean, exact median, sum (0 when all null) and non-null count of ``target`` per ``time_key``."""
     kept = df.where(F.col(time_key).isNotNull())
-    counts = kept.groupBy(time_key, F.col(target).alias("value")).agg(F.count(F.lit(1)).alias("count"))
-    med = quantiles_from_counts(counts, [0.5], time_key).select(time_key, F.col("quantiles")[0].alias("median"))
-    sums = counts.groupBy(time_key).agg(
-        F.try_divide(F.sum(F.col("value") * F.col("count")), F.sum(F.when(F.col("value").isNotNull(), F.col("count")))).alias("mean"),
-        F.coalesce(F.sum(F.col("value") * F.col("count")), F.lit(0.0)).alias("total"),
-        F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("count"))), F.lit(0)).cast("bigint").alias("count"),
-    )
-    return sums.join(med, time_key, "left").select(time_key, "mean", "median", F.col("total").cast("double"), "count").orderBy(time_key)
+    counts = kept.groupBy(time_key, F.col(target).alias("value")).agg(F.count(F.lit(1)).alias("count")).cache()
+    valued = F.when(F.col("value").isNotNull(), F.col("count"))
+    try:
+        medians = {k: q[0] for k, q in exact_quantile_rows(counts, [0.5], time_key).items()}
+        sums = counts.groupBy(time_key).agg(
+            F.try_divide(F.sum(F.col("value") * F.col("count")), F.sum(valued)).alias("mean"),
+            F.coalesce(F.sum(F.col("value") * F.col("count")), F.lit(0.0)).cast("double").alias("total"),
+            F.coalesce(F.sum(valued), F.lit(0)).cast("bigint").alias("count"),
+        )
+        # One row per hour, day or other time key.
+        rows = [(r[time_key], r["mean"], medians.get(r[time_key]), r["total"], r["count"]) for r in sums.orderBy(time_key).collect()]
+    finally:
+        counts.unpersist()
+    key_type = df.schema[time_key].dataType.simpleString()
+    return df.sparkSession.createDataFrame(rows, f"{time_key} {key_type}, mean double, median double, total double, count bigint").orderBy(time_key)
 
 
 def weekday_hour_pivot(df: DataFrame, value: str, day: str = "day_of_week", hour: str = "hour") -> DataFrame:

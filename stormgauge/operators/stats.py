@@ -92,8 +92,12 @@ def stats_row(df: DataFrame, exprs: Sequence[Column]) -> dict:
     return df.agg(*exprs).collect()[0].asDict()
 
 
-#: Slices per doubling of a value, in which quantiles are located before single values are ranked.
+#: Slices per doubling of a value, in which quantiles are located first.
 SLICES_PER_OCTAVE = 1024
+#: Slices that a part of the value range is cut into each time it is narrowed.
+SLICES = 4096
+#: Most distinct values that are ranked one by one; a slice that holds more is narrowed again.
+RANKED_VALUES = 1 << 16
 
 
 def _slice_of(value: Column) -> Column:
@@ -102,40 +106,59 @@ def _slice_of(value: Column) -> Column:
     return F.when(value == 0, F.lit(0)).when(value < 0, -size).otherwise(size).cast("bigint")
 
 
-def quantiles_from_counts(counts: DataFrame, qs: Sequence[float], key: str = "column_name") -> DataFrame:
+def _holds(rank: Column, rows: str) -> Column:
+    return (rank >= F.col("before")) & (rank < F.col("before") + F.col(rows))
+
+
+def _wanted_spans(sliced: DataFrame, key: str, ranks: Sequence[tuple[Column, Column]]) -> DataFrame:
+    """The slices that hold wanted ranks, as spans ``(key, start, n, before, values, low, high)`` of the value range.
+
+    ``sliced`` has the columns ``key``, ``start`` (rows before the span that is
+    cut), ``n`` (rows of the key, null in the first round), ``slice``, ``value`` and ``count``.
+    """
+    tallies = sliced.groupBy(key, "start", "n", "slice").agg(
+        F.sum("count").alias("rows"), F.count("*").alias("values"), F.min("value").alias("low"), F.max("value").alias("high")
+    )
+    span = Window.partitionBy(key, "start")
+    ranked = tallies.withColumn("n", F.coalesce("n", F.sum("rows").over(span))).withColumn(
+        "before", F.col("start") + F.sum("rows").over(span.orderBy("slice")) - F.col("rows")
+    )
+    return ranked.where(reduce(Column.__or__, (_holds(r, "rows") for pair in ranks for r in pair))).select(key, "n", "before", "values", "low", "high")
+
+
+def exact_quantile_rows(counts: DataFrame, qs: Sequence[float], key: str = "column_name") -> dict[object, list[float | None]]:
     """Exact quantiles of ``(key, value, count)`` rows per ``key``, interpolated linearly at rank (n-1)q.
 
-    Returns ``(key, quantiles)`` for keys with values; nulls are ignored.
-    Counts per slice of the value range tell which slices hold the wanted
-    ranks, and only the values of those slices are sorted and ranked.
+    Keys without values are left out; nulls are ignored.  ``counts`` is read a
+    few times, so it should be cached.
+
+    The ranks are found by radix selection: counts per slice of the value
+    range tell which slices hold them, and those slices are cut again until
+    none holds more than ``RANKED_VALUES`` distinct values.  Only these are
+    sorted, however close to each other the column's values lie.
     """
     valued = counts.where(F.col("value").isNotNull()).select(key, F.col("value").cast("double").alias("value"), "count")
-    valued = valued.withColumn("slice", _slice_of(F.col("value")))
-    whole = Window.partitionBy(key)
-    slices = (
-        valued.groupBy(key, "slice")
-        .agg(F.sum("count").alias("rows"))
-        .select(key, "slice", F.sum("rows").over(whole).alias("n"), (F.sum("rows").over(whole.orderBy("slice")) - F.col("rows")).alias("before"), "rows")
-    )
     positions = [(F.col("n") - 1) * F.lit(float(q)) for q in qs]
     ranks = [(F.floor(p), F.ceil(p)) for p in positions]
-
-    def holds(rank: Column, rows: str) -> Column:
-        return (rank >= F.col("before")) & (rank < F.col("before") + F.col(rows))
-
-    wanted = reduce(Column.__or__, (holds(r, "rows") for pair in ranks for r in pair))
-    ranked = valued.join(slices.where(wanted).drop("rows"), [key, "slice"])
-    earlier = F.sum("count").over(Window.partitionBy(key, "slice").orderBy("value")) - F.col("count")
-    ranked = ranked.withColumn("before", F.col("before") + earlier)
-    ends = [F.max(F.when(holds(r, "count"), F.col("value"))).alias(f"{end}{i}") for i, pair in enumerate(ranks) for end, r in zip(("low", "high"), pair, strict=True)]
+    first = valued.select("*", F.lit(0).cast("bigint").alias("start"), F.lit(None).cast("bigint").alias("n"), _slice_of(F.col("value")).alias("slice"))
+    wanted = _wanted_spans(first, key, ranks)
+    while True:
+        # At most two spans for each quantile of each key come back.
+        spans = wanted.toArrow()
+        known = counts.sparkSession.createDataFrame(spans, wanted.schema).withColumnRenamed(key, "span_key")
+        inside = F.col(key).eqNullSafe(F.col("span_key")) & F.col("value").between(F.col("low"), F.col("high"))
+        held = valued.join(F.broadcast(known), inside).drop("span_key")
+        if max(spans.column("values").to_pylist(), default=0) <= RANKED_VALUES:
+            break
+        place = F.coalesce(F.try_divide(F.col("value") - F.col("low"), F.col("high") - F.col("low")), F.lit(0.0))
+        cut = held.select(key, F.col("before").alias("start"), "n", F.floor(place * SLICES).alias("slice"), "value", "count")
+        wanted = _wanted_spans(cut, key, ranks)
+    earlier = F.sum("count").over(Window.partitionBy(key, "low").orderBy("value")) - F.col("count")
+    ranked = held.withColumn("before", F.col("before") + earlier)
+    ends = [F.max(F.when(_holds(r, "count"), F.col("value"))).alias(f"{end}{i}") for i, pair in enumerate(ranks) for end, r in zip(("low", "high"), pair, strict=True)]
     found = ranked.groupBy(key).agg(F.max("n").alias("n"), *ends)
     between = [
         F.when(F.col(f"low{i}") == F.col(f"high{i}"), F.col(f"low{i}")).otherwise(F.col(f"low{i}") * (1 - p + F.floor(p)) + F.col(f"high{i}") * (p - F.floor(p)))
         for i, p in enumerate(positions)
     ]
-    return found.select(key, F.array(*between).alias("quantiles"))
-
-
-def exact_quantile_rows(counts: DataFrame, qs: Sequence[float]) -> dict[str, list[float | None]]:
-    """Exact quantiles per column of a ``(column_name, value, count)`` table; columns without values are left out."""
-    return {r["column_name"]: list(r["quantiles"]) for r in quantiles_from_counts(counts, qs).collect()}
+    return {r[0]: list(r[1]) for r in found.select(key, F.array(*between)).collect()}

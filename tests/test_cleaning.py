@@ -120,6 +120,27 @@ def test_exact_quantiles_of_odd_values(spark):
     assert found["none"] == [None] * len(qs)
 
 
+def test_exact_quantiles_of_close_values_sort_few(spark, monkeypatch):
+    """Long numbers that differ only in their last digits are narrowed until few are left to rank."""
+    from stormgauge.operators import stats
+
+    ids = 9_007_199_254_000_000 + np.random.default_rng(2).permutation(60_000) * 3
+    df = spark.createDataFrame([(int(i), 1.5) for i in ids], "id bigint, same double").repartition(6)
+    monkeypatch.setattr(stats, "RANKED_VALUES", 100)
+    cuts, narrow = [], stats._wanted_spans
+
+    def watched(*args):
+        spans = narrow(*args)
+        cuts.append(spans.agg({"values": "max"}).first()[0])
+        return spans
+
+    monkeypatch.setattr(stats, "_wanted_spans", watched)
+    qs = [0.0, 0.25, 0.5, 0.777, 1.0]
+    found = stats.exact_quantiles(df, ["id", "same"], qs)
+    assert found == {"id": np.quantile(ids.astype(float), qs).tolist(), "same": [1.5] * 5}
+    assert cuts[0] == 60_000 and cuts[-1] <= 100 and len(cuts) <= 5
+
+
 def test_legacy_cleaner_keeps_its_faults(spark):
     raw = _traffic(
         spark,
