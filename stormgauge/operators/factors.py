@@ -9,10 +9,10 @@ minimum-residual factor fit with varimax rotation.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import combinations
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,28 +53,57 @@ def standardize(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ())
     return df.select(*keep, *out)
 
 
+def pair_moments(df: DataFrame, columns: Sequence[str]) -> dict[str, np.ndarray]:
+    """Sums over the rows in which both columns of a pair are present, as p x p arrays.
+
+    For row ``i`` and column ``j``: ``n`` rows, ``sum`` and ``squares`` of
+    column i, ``products`` of both, ``low`` and ``high`` of column i.  The sums
+    are of differences to one of the column's values, which keeps them exact
+    where values are large and close together.  Every partition adds up all
+    pairs at once by matrix products, and one row for each pair and partition
+    is exchanged.
+    """
+    cols = list(columns)
+    kept = df.select(*[_clean(c).alias(f"v{i}") for i, c in enumerate(cols)])
+    present = [F.first(c, ignorenulls=True) for c in kept.columns]
+    some = kept.limit(1000).agg(*present).first()
+    shift = np.array([v or 0.0 for v in (kept.agg(*present).first() if None in some else some)])
+    names = ["n", "sum", "squares", "products", "low", "high"]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        p = len(cols)
+        sums, low, high = np.zeros((4, p, p)), np.full((p, p), np.inf), np.full((p, p), -np.inf)
+        for batch in batches:
+            values = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns]) - shift
+            here = ~np.isnan(values)
+            x, m = np.where(here, values, 0.0), here.astype(float)
+            sums += np.stack((m.T @ m, x.T @ m, (x * x).T @ m, x.T @ x))
+            for j in range(p):
+                both = values[here[:, j]]
+                low[:, j] = np.fmin(low[:, j], np.fmin.reduce(both, axis=0, initial=np.inf))
+                high[:, j] = np.fmax(high[:, j], np.fmax.reduce(both, axis=0, initial=-np.inf))
+        i, j = np.indices((p, p)).reshape(2, -1)
+        arrays = [i, j, *(part.ravel() for part in (*sums, low, high))]
+        yield pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], ["i", "j", *names])
+
+    added = kept.mapInArrow(add_up, ", ".join(["i long, j long", *(f"{n} double" for n in names)]))
+    merged = added.groupBy("i", "j").agg(*(F.sum(n).alias(n) for n in names[:4]), F.min("low").alias("low"), F.max("high").alias("high"))
+    found = {n: np.zeros((len(cols), len(cols))) for n in names}
+    for r in merged.collect():
+        for n in names:
+            found[n][r["i"], r["j"]] = r[n]
+    return found
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> np.ndarray:
     """Pearson correlations on pairwise-complete rows as a p x p array (NaN where undefined)."""
-    cols = list(columns)
-    exprs = []
-    for a, b in combinations(cols, 2):
-        xa = F.when(_clean(b).isNotNull(), _clean(a))
-        xb = F.when(_clean(a).isNotNull(), _clean(b))
-        exprs.append(F.try_divide(F.covar_pop(xa, xb), F.stddev_pop(xa) * F.stddev_pop(xb)).alias(f"{a}|{b}"))
-    for a in cols:
-        exprs.append(F.stddev_pop(_clean(a)).alias(f"{a}|sd"))
-        exprs.append(F.count(_clean(a)).alias(f"{a}|n"))
-    row = df.agg(*exprs).collect()[0]
-    p = len(cols)
-    r = np.full((p, p), np.nan)
-    for i, a in enumerate(cols):
-        sd, n = row[f"{a}|sd"], row[f"{a}|n"]
-        r[i, i] = 1.0 if (n is not None and n >= 2 and sd is not None and sd > 0) else np.nan
-    for (i, a), (j, b) in combinations(list(enumerate(cols)), 2):
-        v = row[f"{a}|{b}"]
-        val = np.nan if v is None else float(np.clip(v, -1.0, 1.0))
-        r[i, j] = r[j, i] = val
-    return r
+    m = pair_moments(df, columns)
+    spread = np.where(m["high"] > m["low"], m["n"] * m["squares"] - m["sum"] ** 2, 0.0)
+    defined = (spread > 0) & (spread.T > 0)
+    scale = np.sqrt(np.where(defined, spread, 1.0)) * np.sqrt(np.where(defined, spread.T, 1.0))
+    r = np.clip((m["n"] * m["products"] - m["sum"] * m["sum"].T) / scale, -1.0, 1.0)
+    np.fill_diagonal(r, 1.0)
+    return np.where(defined, r, np.nan)
 
 
 def matrix_rows(spark, matrix: np.ndarray, names: Sequence[str], value: str = "r") -> DataFrame:

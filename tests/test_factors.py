@@ -51,3 +51,19 @@ def test_pairwise_complete_correlation_and_constant_column(spark):
     r = factors.correlation_matrix(df, ["a", "b", "c"])
     assert abs(r[0, 1] - np.corrcoef([1, 2, 4], [2, 4, 8])[0, 1]) < 1e-12
     assert np.isnan(r[0, 2]) and np.isnan(r[2, 2]) and r[0, 0] == 1.0
+
+
+def test_correlations_of_pairs_with_missing_values(spark):
+    """Every pair uses the rows that hold both values; a side that never varies there has no correlation."""
+    rng = np.random.default_rng(5)
+    x = rng.normal(1e6, 0.5, (3000, 4)) + rng.normal(0, 0.5, (3000, 1))
+    x[rng.random(x.shape) < 0.3] = np.nan
+    x[:, 3] = np.where(np.isnan(x[:, 0]), rng.normal(size=3000), 0.1)
+    rows = [tuple(None if np.isnan(v) and i % 2 else float(v) for v in row) + (None,) for i, row in enumerate(x)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double, none double")
+    want = pd.DataFrame(x).corr().to_numpy()
+    for parts in (1, 7):
+        r = factors.correlation_matrix(df.repartition(parts), df.columns)
+        np.testing.assert_allclose(r[:3, :3], want[:3, :3], rtol=1e-8)
+        assert np.isnan(r[0, 3]) and not np.isnan(r[1, 3]) and np.isnan(r[4]).all()
+    assert np.isnan(factors.correlation_matrix(df.limit(0), df.columns)).all()
