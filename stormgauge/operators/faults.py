@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormgauge.functions.hashing import row_hash, uniform, uniform_index
+from stormgauge.operators.profiling import replicate
 
 DEFAULT_TEXT_TOKENS = ["N/A", "unknown", "error", "-"]
 # Garbage time texts that no time parser reads as a valid time.
@@ -52,17 +53,26 @@ def inject_outliers(
     high: float = 200.0,
     values: Sequence[float] | None = None,
     seed: int = 42,
+    exact: bool = False,
 ) -> DataFrame:
-    """Overwrite a share ``p`` of ``column`` with a uniform draw from [low, high) or from ``values``."""
-    u = uniform(seed, f"outlier:{column}", _row(df))
+    """Overwrite a share ``p`` of ``column`` with a uniform draw from [low, high) or from ``values``.
+
+    Each row is drawn on its own, so their number varies; with ``exact``,
+    exactly ``round(p * n)`` of the ``n`` rows are overwritten.
+    """
+    if exact:
+        rows = pick_rows(df, round(p * df.count()), seed, f"outlier:{column}", "__hit")
+        hit = F.col("__hit")
+    else:
+        rows, hit = df, uniform(seed, f"outlier:{column}", _row(df)) < p
     if values:
         pick = uniform_index(seed, f"outlier-pick:{column}", _row(df), len(values)) + 1
         extreme = F.element_at(F.array(*[F.lit(float(v)) for v in values]), pick.cast("int"))
     else:
         extreme = F.lit(float(low)) + uniform(seed, f"outlier-value:{column}", _row(df)) * F.lit(float(high - low))
     dtype = df.schema[column].dataType
-    value = F.when(u < p, extreme.cast(dtype)).otherwise(F.col(column))
-    return df.select(*[value.alias(c) if c == column else F.col(c) for c in df.columns])
+    value = F.when(hit, extreme.cast(dtype)).otherwise(F.col(column))
+    return rows.select(*[value.alias(c) if c == column else F.col(c) for c in df.columns])
 
 
 def mix_date_formats(
@@ -89,22 +99,58 @@ def mix_date_formats(
     return df.select(*[value.alias(c) if c == column else F.col(c) for c in df.columns])
 
 
+def numbered_copies(df: DataFrame, name: str) -> DataFrame:
+    """The same rows with ``name`` numbering equal ones from 0; the repeats of a frequent row are spread over tasks."""
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__times"))
+    return replicate(counted, "__times", number=name)
+
+
+def pick_rows(df: DataFrame, k: int, seed: int = 42, purpose: str = "pick", name: str = "picked") -> DataFrame:
+    """Add ``name``, true in exactly ``k`` random rows (in all where there are fewer), the same ones for any split.
+
+    The rows with the smallest hashes are picked.  Counts per range of hashes
+    tell which range the last of them lies in, and that range is divided again,
+    so the table is counted a few times but neither sorted nor exchanged.
+    Equal rows are picked together, except that those equal to the last one
+    are numbered where not all of them are needed.
+    """
+    key = row_hash(seed, purpose, _row(df))
+    within, picked, last = F.lit(True), 0, None
+    for bits in (48, 32, 16, 0):
+        # At most 65,536 ranges come back.
+        ranges = df.where(within).groupBy(F.shiftright(key, bits).alias("range")).agg(F.count(F.lit(1)).alias("rows")).collect()
+        for last, rows in sorted(map(tuple, ranges)):
+            if picked + rows > k:
+                break
+            picked += rows
+        else:
+            return df.withColumn(name, F.lit(True))
+        within = F.shiftright(key, bits) == last
+        if picked == k:
+            break
+    chosen = df.withColumn(name, F.shiftright(key, bits) < last)
+    if picked == k:
+        return chosen
+    equal = numbered_copies(df.where(within), "__copy")
+    return chosen.where(~within).unionByName(equal.withColumn(name, F.col("__copy") < k - picked).drop("__copy"))
+
+
 def consecutive_index(
     df: DataFrame, seed: int = 42, name: str = "row_index", rows_per_bucket: int = 1_000_000, rows: int | None = None
 ) -> DataFrame:
     """Add ``name`` = 0 .. n-1 in a seeded random order of the rows.
 
-    Identical rows are numbered among themselves, and rows are hashed with that
-    number, so the order does not depend on how the table is split, into buckets of about ``rows_per_bucket`` rows; each bucket is
-    ranked by the hash inside its own task, and per-bucket offsets (one small
-    row per bucket, broadcast) make the numbers consecutive.
-    ``rows`` may pass an already known row count.
+    The order does not depend on how the table is split.  Equal rows are
+    counted, and each is hashed with the number of its repeat, so no task has to
+    hold all of them.  The hashes deal rows to buckets of about
+    ``rows_per_bucket``; each bucket is ranked inside its own task, and
+    per-bucket offsets (one small row per bucket, broadcast) make the numbers
+    consecutive.  ``rows`` may pass an already known row count.
     """
     cols = df.columns
-    keyed = df.select(*cols, row_hash(seed, "same", [F.col(c) for c in cols]).alias("__same"))
-    keyed = keyed.withColumn("__copy", F.row_number().over(Window.partitionBy("__same").orderBy("__same")))
-    keyed = keyed.withColumn("__key", row_hash(seed, "order", [F.col("__same"), F.col("__copy")]))
-    n = rows if rows is not None else keyed.count()
+    keyed = numbered_copies(df, "__copy")
+    keyed = keyed.withColumn("__key", row_hash(seed, "order", [F.col(c) for c in keyed.columns]))
+    n = rows if rows is not None else df.count()
     buckets = max(1, math.ceil(n / rows_per_bucket))
     keyed = keyed.withColumn("__bucket", F.pmod(F.col("__key"), F.lit(buckets)))
     sizes = keyed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__size"))
@@ -112,7 +158,7 @@ def consecutive_index(
     # The offsets table has one row per bucket, a number chosen above from the row count.
     offsets = sizes.select("__bucket", (F.sum("__size").over(w_off) - F.col("__size")).alias("__offset"))
     ranked = keyed.join(F.broadcast(offsets), "__bucket").withColumn(
-        "__rank", F.row_number().over(Window.partitionBy("__bucket").orderBy("__key", "__same", "__copy"))
+        "__rank", F.row_number().over(Window.partitionBy("__bucket").orderBy("__key", "__copy"))
     )
     return ranked.select(*cols, (F.col("__offset") + F.col("__rank") - 1).cast("bigint").alias(name))
 

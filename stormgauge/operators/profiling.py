@@ -231,8 +231,8 @@ def describe_categorical(df: DataFrame, columns: Sequence[str] | None = None) ->
     )
 
 
-def replicate(df: DataFrame, times: str, chunk: int = 100_000) -> DataFrame:
-    """Each row repeated ``times`` times (the column is dropped).
+def replicate(df: DataFrame, times: str, chunk: int = 100_000, number: str | None = None) -> DataFrame:
+    """Each row repeated ``times`` times (the column is dropped); ``number`` names a column that counts a row's repeats from 0.
 
     Repeats are produced in chunks of at most ``chunk`` rows, and the chunks
     are spread over tasks before they are expanded, so a row repeated a huge
@@ -243,7 +243,8 @@ def replicate(df: DataFrame, times: str, chunk: int = 100_000) -> DataFrame:
     chunks = df.where(F.col(times) > 0).select(*cols, times, F.explode(pieces).alias("__chunk"))
     size = F.least(F.lit(chunk).cast("bigint"), F.col(times) - F.col("__chunk") * F.lit(chunk))
     spread = chunks.repartition(F.xxhash64(*[F.col(c) for c in cols], F.col("__chunk")))
-    return spread.select(*cols, F.explode(F.array_repeat(F.lit(1), size.cast("int"))).alias("__copy")).drop("__copy")
+    repeats = spread.select(*cols, "__chunk", F.posexplode(F.array_repeat(F.lit(1), size.cast("int"))).alias("__place", "__one"))
+    return repeats.select(*cols, *([(F.col("__chunk") * chunk + F.col("__place")).alias(number)] if number else []))
 
 
 def duplicate_rows(df: DataFrame) -> DataFrame:

@@ -29,6 +29,11 @@ def inject_outliers(spark: SparkSession, data_dir: str, column: str = "rain_mm",
     return faults.inject_outliers(_merged(spark, data_dir), column, p, low, high, seed=seed)
 
 
+def inject_outliers_exact(spark: SparkSession, data_dir: str, column: str = "rain_mm", p: float = 0.02, seed: int = 42) -> DataFrame:
+    """The merged table with exactly ``round(p * n)`` values of one measure overwritten by extreme ones."""
+    return faults.inject_outliers(_merged(spark, data_dir), column, p, seed=seed, exact=True)
+
+
 def mix_date_formats(spark: SparkSession, data_dir: str, prob_invalid: float = 0.02, prob_null: float = 0.01, seed: int = 42) -> DataFrame:
     """The merged table with reading times written in mixed layouts, garbage and nulls."""
     return faults.mix_date_formats(_merged(spark, data_dir), "date_time", prob_invalid, prob_null, seed=seed)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stormgauge.functions.times import parse_timestamp
 from stormgauge.operators import faults, synth
+from stormgauge.operators.profiling import replicate
 
 
 def _merged(spark, mid_dir):
@@ -88,3 +89,37 @@ def test_generators_shape_and_dirt(spark):
     weather = synth.generate_weather(spark, 3000, ["Ash"], seed=1)
     ids = weather.agg(F.min("weather_id"), F.max("weather_id"), F.count("*")).first()
     assert ids[0] == 5001 and ids[1] == 5000 + ids[2]
+
+
+def test_exactly_k_rows_are_picked(spark):
+    """Also where one row makes up a third of the table, and whatever the split."""
+    rows = [(i, float(i % 7)) for i in range(2000)] + [(-1, 0.5)] * 1000
+    df = spark.createDataFrame(rows, "id bigint, v double")
+    for k in (0, 1, 700, 2999, 3000, 5000):
+        picked = faults.pick_rows(df.repartition(3), k, seed=k)
+        assert picked.count() == 3000 and picked.where("picked").count() == min(k, 3000)
+        assert picked.exceptAll(faults.pick_rows(df.coalesce(1), k, seed=k)).count() == 0
+
+
+def test_exact_outliers(spark, mid_dir):
+    df = _merged(spark, mid_dir)
+    out = faults.inject_outliers(df, "rain_mm", 0.03, 1000.0, 2000.0, seed=9, exact=True)
+    assert out.where("rain_mm >= 1000").count() == round(0.03 * df.count()) and out.count() == df.count()
+    assert out.drop("rain_mm").exceptAll(df.drop("rain_mm")).count() == 0
+
+
+def test_equal_rows_are_numbered_in_many_tasks(spark, monkeypatch):
+    """A table that is one third one row: its repeats leave the task that counted them in pieces."""
+    df = spark.range(0, 90_000).select(F.greatest("id", F.lit(30_000)).alias("v"))
+    numbered = faults.numbered_copies(df, "copy")
+    assert numbered.where("v = 30000").agg(F.count("*"), F.min("copy"), F.max("copy"), F.count_distinct("copy")).first() == (30_001, 0, 30_000, 30_001)
+    monkeypatch.setattr(faults, "replicate", lambda d, t, number: replicate(d, t, 1000, number))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        spread = faults.numbered_copies(df, "copy").where("v = 30000").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(spread) > 1 and max(r["count"] for r in spread) < 20_000
+    index = faults.consecutive_index(df, seed=1)
+    assert index.agg(F.min("row_index"), F.max("row_index"), F.count_distinct("row_index")).first() == (0, 89_999, 90_000)
+    assert index.exceptAll(faults.consecutive_index(df.repartition(5), seed=1)).count() == 0
