@@ -112,46 +112,45 @@ def kde(df: DataFrame, value: Column, bins: int = 20, points: int = 200) -> Data
     curve overlays a ``bins``-bin histogram of counts.  No rows when n < 2 or
     the bandwidth is 0.
     """
-    counts = df.select(value.cast("double").alias("v")).where(F.col("v").isNotNull()).groupBy("v").agg(
-        F.count(F.lit(1)).alias("c")
+    values = df.select(F.lit("value").alias("column_name"), value.cast("double").alias("value")).where(F.col("value").isNotNull())
+    counts = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
+    return density_curves(counts, bins, points).drop("column_name").orderBy("point")
+
+
+def density_curves(counts: DataFrame, bins: int = 20, points: int = 200) -> DataFrame:
+    """``kde`` of every column of ``(column_name, value, count)`` rows without nulls."""
+    lows = counts.groupBy("column_name").agg(F.min("value").alias("low"))
+    # Differences to the smallest value keep the spread of large, close values; one row per column is broadcast and fetched.
+    apart = F.col("value") - F.col("low")
+    moments = counts.join(F.broadcast(lows), "column_name").groupBy("column_name").agg(
+        F.sum("count").alias("n"), F.min("low").alias("low"), F.max("value").alias("high"),
+        F.sum(apart * F.col("count")).alias("sum"), F.sum(apart * apart * F.col("count")).alias("squares"),
     )
-    m = counts.agg(
-        F.sum("c").alias("n"),
-        F.min("v").alias("lo"),
-        F.max("v").alias("hi"),
-        F.try_divide(F.sum(F.col("v") * F.col("c")), F.sum("c")).alias("mu"),
-    )
-    ss = counts.crossJoin(F.broadcast(m)).agg(
-        F.first("n").alias("n"), F.first("lo").alias("lo"), F.first("hi").alias("hi"),
-        F.sum(F.col("c") * (F.col("v") - F.col("mu")) * (F.col("v") - F.col("mu"))).alias("ss"),
-    )
-    params = ss.where(F.col("n") >= 2).select(
-        "n", "lo", "hi",
-        (F.sqrt(F.col("ss") / (F.col("n") - 1)) * F.pow(F.col("n").cast("double"), -0.2)).alias("h"),
-    ).where(F.col("h") > 0)
+    shapes = {}
+    for r in moments.where("n >= 2 and high > low").collect():
+        spread = math.sqrt(max(0.0, r["squares"] - r["sum"] ** 2 / r["n"]) / (r["n"] - 1))
+        shapes[r["column_name"]] = r["n"], r["low"], r["high"], spread * r["n"] ** -0.2
 
     def kernel_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The kernel sum of the partition's values at every point, as one row per point."""
-        sums, at = np.zeros(points), None
+        """The kernel sums of the partition's values at every point, as one row per column and point."""
+        grids = {name: np.linspace(low, high, points) for name, (_, low, high, _) in shapes.items()}
+        sums = {name: np.zeros(points) for name in shapes}
         for batch in batches:
-            if batch.num_rows:
-                v, c, *at = (batch.column(name).to_numpy() for name in ("v", "c", "n", "lo", "hi", "h"))
-                at = [x[0] for x in at]
-                x = np.linspace(at[1], at[2], points)
-                sums += c @ np.exp(-0.5 * ((x - v[:, None]) / at[3]) ** 2)
-        if at:
-            columns = [np.arange(1, points + 1), x, sums, *(np.full(points, p) for p in at)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["point", "x", "k", "n", "lo", "hi", "h"])
-
-    # Values are summed within their partition, which leaves one row per point and partition.
-    partial = counts.crossJoin(F.broadcast(params)).mapInArrow(kernel_sums, "point long, x double, k double, n long, lo double, hi double, h double")
-    dens = partial.groupBy("point", "x", "n", "lo", "hi", "h").agg(F.sum("k").alias("k"))
-    return dens.select(
-        F.col("point").cast("int"),
-        "x",
-        (F.col("k") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"),
-        (F.col("k") / (F.col("h") * F.lit(math.sqrt(2 * math.pi))) * (F.col("hi") - F.col("lo")) / F.lit(bins)).alias("scaled"),
-    ).orderBy("point")
+            names, v, c = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            for name in set(names) & shapes.keys():
+                mine = names == name
+                sums[name] += c[mine] @ np.exp(-0.5 * ((grids[name] - v[mine][:, None]) / shapes[name][3]) ** 2)
+        for name in shapes:
+            columns = [[name] * points, np.arange(1, points + 1), grids[name], sums[name]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["column_name", "point", "x", "k"])
+
+    # Values are summed within their partition, which leaves one row per column, point and partition.
+    partial = counts.select("column_name", "value", "count").mapInArrow(kernel_sums, "column_name string, point long, x double, k double")
+    scales = [(name, 1 / (n * h * math.sqrt(2 * math.pi)), n * (high - low) / bins) for name, (n, low, high, h) in shapes.items()]
+    known = counts.sparkSession.createDataFrame(scales, "column_name string, scale double, area double")
+    curves = partial.groupBy("column_name", "point", "x").agg(F.sum("k").alias("k")).join(F.broadcast(known), "column_name")
+    density = F.col("k") * F.col("scale")
+    return curves.select("column_name", F.col("point").cast("int"), "x", density.alias("density"), (density * F.col("area")).alias("scaled"))
 
 
 def box_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -163,14 +162,16 @@ def box_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
     ).cache()
     try:
-        return _box_from_counts(df, cols, counts)
+        return box_from_counts(cols, counts)
     finally:
         counts.unpersist()
 
 
-def _box_from_counts(df: DataFrame, cols: list[str], counts: DataFrame) -> DataFrame:
+def box_from_counts(cols: Sequence[str], counts: DataFrame) -> DataFrame:
+    """``box_stats`` of ``(column_name, value, count)`` rows without nulls; the result is a small local table."""
+    spark = counts.sparkSession
     quart = exact_quantile_rows(counts, [0.25, 0.5, 0.75])
-    q = df.sparkSession.createDataFrame(
+    q = spark.createDataFrame(
         [(c, *quart.get(c, [None] * 3)) for c in cols], "column_name string, q1 double, median double, q3 double"
     )
     fences = q.select(
@@ -185,7 +186,7 @@ def _box_from_counts(df: DataFrame, cols: list[str], counts: DataFrame) -> DataF
         F.sum(F.when(F.col("value") < F.col("lo_fence"), F.col("count")).otherwise(0)).alias("outliers_low"),
         F.sum(F.when(F.col("value") > F.col("hi_fence"), F.col("count")).otherwise(0)).alias("outliers_high"),
     )
-    names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, __pos int")
+    names = spark.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, __pos int")
     result = (
         names.join(fences, "column_name", "left")
         .join(tails, "column_name", "left")
@@ -199,4 +200,4 @@ def _box_from_counts(df: DataFrame, cols: list[str], counts: DataFrame) -> DataF
         .drop("__pos")
     )
     # One row per column, built now so the counts can be released.
-    return df.sparkSession.createDataFrame(result.collect(), result.schema)
+    return spark.createDataFrame(result.collect(), result.schema)

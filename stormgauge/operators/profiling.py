@@ -357,15 +357,15 @@ def preview(df: DataFrame, order: str, n: int = 5) -> DataFrame:
     return head.unionByName(tail)
 
 
-def columns_by_kind(
-    df: DataFrame,
+def column_kinds(
+    schema: T.StructType,
     ids: Sequence[str] = ("traffic_id", "weather_id"),
     time_names: Sequence[str] = ("hour", "day", "month", "year"),
     excluded_text: Sequence[str] = ("date_time",),
-) -> DataFrame:
-    """Sort columns into numeric, categorical and time groups from the schema alone."""
+) -> list[tuple[str, str]]:
+    """Every column with its kind: numeric, categorical, time or excluded; an hour column has two kinds."""
     rows = []
-    for f in df.schema.fields:
+    for f in schema.fields:
         kinds = []
         if isinstance(f.dataType, NUMERIC_TYPES) and f.name not in ids:
             kinds.append("numeric")
@@ -373,7 +373,10 @@ def columns_by_kind(
             kinds.append("categorical")
         if f.name in time_names:
             kinds.append("time")
-        if not kinds:
-            kinds.append("excluded")
-        rows += [(f.name, k) for k in kinds]
-    return df.sparkSession.createDataFrame(rows, "column_name string, kind string")
+        rows += [(f.name, k) for k in kinds or ["excluded"]]
+    return rows
+
+
+def columns_by_kind(df: DataFrame) -> DataFrame:
+    """Sort columns into numeric, categorical and time groups from the schema alone."""
+    return df.sparkSession.createDataFrame(column_kinds(df.schema), "column_name string, kind string")

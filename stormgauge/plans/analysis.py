@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stormgauge.operators import distributions, factors
+from stormgauge.operators import charts, distributions, factors
 from stormgauge.sources.tables import read_table
 
 
@@ -50,6 +50,11 @@ def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.box_stats(_merged(spark, data_dir), factors.ANALYSIS_MEASURES)
 
 
+def dashboard_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures behind every chart of the dashboard, for all columns of the merged table."""
+    return charts.dashboard_charts(_merged(spark, data_dir))
+
+
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine measures as population z-scores, keyed by reading and report number."""
     return factors.standardize(_merged(spark, data_dir), factors.ANALYSIS_MEASURES, keep=["traffic_id", "weather_id"])
@@ -159,15 +164,17 @@ SELECT g.point::INTEGER AS point, g.x,
 FROM g, v, p GROUP BY g.point, g.x, p.n, p.h, p.hi, p.lo ORDER BY point
 """
 
-BOX_STATS_SQL = " UNION ALL ".join(
-    f"""SELECT '{c}' AS column_name, q1, median, q3,
+
+def _box_sql(c: str) -> str:
+    return f"""SELECT '{c}' AS column_name, q1, median, q3,
        (SELECT min({c}) FROM merged_observations WHERE {c} >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
        (SELECT max({c}) FROM merged_observations WHERE {c} <= q3 + 1.5 * (q3 - q1)) AS whisker_high,
        CASE WHEN q1 IS NOT NULL THEN (SELECT count(*) FROM merged_observations WHERE {c} < q1 - 1.5 * (q3 - q1)) END::BIGINT AS outliers_low,
        CASE WHEN q1 IS NOT NULL THEN (SELECT count(*) FROM merged_observations WHERE {c} > q3 + 1.5 * (q3 - q1)) END::BIGINT AS outliers_high
 FROM (SELECT quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.5) AS median, quantile_cont({c}, 0.75) AS q3 FROM merged_observations)"""
-    for c in factors.ANALYSIS_MEASURES
-)
+
+
+BOX_STATS_SQL = " UNION ALL ".join(_box_sql(c) for c in factors.ANALYSIS_MEASURES)
 
 STANDARDIZE_SQL = (
     "SELECT traffic_id, weather_id, "
@@ -187,3 +194,32 @@ CORRELATION_MATRIX_SQL = " UNION ALL ".join(
     for a in factors.ANALYSIS_MEASURES
     for b in factors.ANALYSIS_MEASURES
 )
+
+# All charts together: the SQL of the single charts for every column the dashboard offers.
+_CHART_NUMBERS = [
+    "vehicle_count", "avg_speed_kmh", "accident_count", "visibility_m_traffic", "temperature_c", "humidity", "rain_mm",
+    "wind_speed_kmh", "visibility_m_weather", "air_pressure_hpa", "hour", "is_rush_hour",
+]
+_CHART_TEXTS = ["city", "area", "congestion_level", "road_condition", "season", "weather_condition", "day_of_week", "is_weekend"]
+_BOX_FIGURES = ["q1", "median", "q3", "whisker_low", "whisker_high", "outliers_low", "outliers_high"]
+
+
+def _chart_sql(columns: str, source: str) -> str:
+    return f"SELECT {columns} FROM ({source})"
+
+
+DASHBOARD_CHARTS_SQL = " UNION ALL ".join(
+    [
+        _chart_sql(f"'histogram' AS chart, '{c}' AS column_name, NULL AS label, bin AS slot, count, lower::DOUBLE AS value", HISTOGRAM_SQL.replace("avg_speed_kmh", c))
+        for c in _CHART_NUMBERS
+    ]
+    + [_chart_sql(f"'density', '{c}', NULL, point, NULL, scaled", KDE_SQL.replace("avg_speed_kmh", c)) for c in _CHART_NUMBERS]
+    + [
+        _chart_sql(f"'box', '{c}', '{f}', NULL, " + (f"{f}, NULL" if f.startswith("outliers") else f"NULL, {f}"), _box_sql(c))
+        for c in _CHART_NUMBERS
+        for f in _BOX_FIGURES
+    ]
+    + [f"SELECT 'category', '{c}', {c}::VARCHAR, NULL, count(*), NULL FROM merged_observations GROUP BY {c}" for c in _CHART_TEXTS]
+    + [f"SELECT 'hourly', '{c}', NULL, hour, NULL, avg({c}) FROM merged_observations WHERE hour IS NOT NULL GROUP BY hour" for c in _CHART_NUMBERS]
+    + ["SELECT 'heatmap', 'vehicle_count', day_of_week, hour, NULL, avg(vehicle_count) FROM merged_observations GROUP BY day_of_week, hour"]
+)

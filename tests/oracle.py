@@ -41,6 +41,10 @@ def _norm(v):
     return v
 
 
+def _alike(row: tuple, other: tuple) -> bool:
+    return all(a == b or (isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=2e-7)) for a, b in zip(row, other, strict=True))
+
+
 def compare(df, data_dir: str, sql: str) -> tuple[int, int, list, list]:
     """Multiset difference of Spark and DuckDB rows after normalising floats to 7 digits.
 
@@ -54,4 +58,9 @@ def compare(df, data_dir: str, sql: str) -> tuple[int, int, list, list]:
     exp = Counter(tuple(_norm(r[i]) for i in idx) for r in ref)
     only_got = list((got - exp).elements())
     only_exp = list((exp - got).elements())
+    # Two nearly equal numbers can round to different last digits.
+    for row in list(only_got):
+        if near := next((other for other in only_exp if _alike(row, other)), None):
+            only_got.remove(row)
+            only_exp.remove(near)
     return sum(got.values()), sum(exp.values()), only_got, only_exp

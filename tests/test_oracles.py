@@ -32,6 +32,7 @@ CASES = {
     "histogram": (analysis.histogram, analysis.HISTOGRAM_SQL),
     "kde": (analysis.kde, analysis.KDE_SQL),
     "box_stats": (analysis.box_stats, analysis.BOX_STATS_SQL),
+    "dashboard_charts": (analysis.dashboard_charts, analysis.DASHBOARD_CHARTS_SQL),
     "standardize": (analysis.standardize, analysis.STANDARDIZE_SQL),
     "correlation_matrix": (analysis.correlation_matrix, analysis.CORRELATION_MATRIX_SQL),
     "scenario_thresholds": (risk.scenario_thresholds, risk.SCENARIO_THRESHOLDS_SQL),
@@ -60,7 +61,7 @@ def test_matches_reference_sql(spark, mid_dir, name):
     assert not only_got and not only_exp, (only_got[:3], only_exp[:3])
 
 
-@pytest.mark.parametrize("name", ["parse_timestamps", "overview", "duplicate_rows", "describe_numeric", "scenario_rates", "dedupe_reports", "top_values"])
+@pytest.mark.parametrize("name", ["parse_timestamps", "overview", "duplicate_rows", "describe_numeric", "scenario_rates", "dedupe_reports", "top_values", "dashboard_charts"])
 def test_matches_reference_sql_on_dirty_copy(spark, data_root, name):
     odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):
