@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import sys
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormgauge.operators import charts, distributions, factors
+from stormgauge.session import run_dir
+from stormgauge.sources.files import write_csv
 from stormgauge.sources.tables import read_table
 
 
@@ -66,55 +71,101 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return factors.matrix_rows(spark, r, factors.ANALYSIS_MEASURES, "r")
 
 
-def kmo(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kaiser-Meyer-Olkin adequacy per measure and overall."""
-    r = factors.correlation_matrix(_merged(spark, data_dir), factors.ANALYSIS_MEASURES)
-    res = factors.kmo(r)
-    names = factors.ANALYSIS_MEASURES + ["overall"]
-    if res is None:
-        rows = [(n, None) for n in names]
-    else:
-        per, overall = res
-        rows = [(n, float(v)) for n, v in zip(factors.ANALYSIS_MEASURES, per)] + [("overall", overall)]
+def _adequacy(spark: SparkSession, r: np.ndarray) -> DataFrame:
+    found = factors.kmo(r)
+    per, overall = found or ([None] * len(r), None)
+    rows = [(n, None if v is None else float(v)) for n, v in zip([*factors.ANALYSIS_MEASURES, "overall"], [*per, overall], strict=True)]
     return spark.createDataFrame(rows, "variable string, kmo double")
 
 
-def _filled_correlation(spark: SparkSession, data_dir: str):
-    filled = factors.median_filled(_merged(spark, data_dir), factors.ANALYSIS_MEASURES)
-    return factors.correlation_matrix(filled, factors.ANALYSIS_MEASURES)
+def _ranked_eigenvalues(spark: SparkSession, r: np.ndarray) -> DataFrame:
+    rows = [(i + 1, float(v), bool(v > 1.0)) for i, v in enumerate(factors.eigenvalues(r))]
+    return spark.createDataFrame(rows, "rank int, eigenvalue double, retained boolean")
+
+
+def _filled_correlation(merged: DataFrame) -> np.ndarray:
+    return factors.correlation_matrix(factors.median_filled(merged, factors.ANALYSIS_MEASURES), factors.ANALYSIS_MEASURES)
+
+
+def _wide_loadings(spark: SparkSession, load: np.ndarray, names: list[str] | None = None) -> DataFrame:
+    names = names or [f"factor_{i + 1}" for i in range(load.shape[1])]
+    rows = [(v, *map(float, row)) for v, row in zip(factors.ANALYSIS_MEASURES, load, strict=True)]
+    return spark.createDataFrame(rows, ", ".join(["variable string", *(f"`{n}` double" for n in names)]))
+
+
+def _top_variables(load: np.ndarray, k: int) -> list[list[tuple[str, float]]]:
+    """Per factor the ``k`` measures with the highest signed loading, ties to the smaller name."""
+    return [sorted(zip(factors.ANALYSIS_MEASURES, map(float, column), strict=True), key=lambda x: (-x[1], x[0]))[:k] for column in load.T]
+
+
+def kmo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kaiser-Meyer-Olkin adequacy per measure and overall."""
+    return _adequacy(spark, factors.correlation_matrix(_merged(spark, data_dir), factors.ANALYSIS_MEASURES))
 
 
 def eigenvalues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eigenvalues of the median-filled correlation matrix, largest first, marking those above one."""
-    vals = factors.eigenvalues(_filled_correlation(spark, data_dir))
-    rows = [(i + 1, float(v), bool(v > 1.0)) for i, v in enumerate(vals)]
-    return spark.createDataFrame(rows, "rank int, eigenvalue double, retained boolean")
+    return _ranked_eigenvalues(spark, _filled_correlation(_merged(spark, data_dir)))
 
 
 def factor_loadings(spark: SparkSession, data_dir: str, n_factors: int = 3) -> DataFrame:
     """Three-factor minimum-residual loadings with varimax rotation, one row per measure and factor."""
-    load, _ = factors.factor_model(_filled_correlation(spark, data_dir), n_factors)
-    rows = [
-        (v, j + 1, float(load[i, j])) for i, v in enumerate(factors.ANALYSIS_MEASURES) for j in range(load.shape[1])
-    ]
+    load, _ = factors.factor_model(_filled_correlation(_merged(spark, data_dir)), n_factors)
+    rows = [(v, j + 1, float(load[i, j])) for i, v in enumerate(factors.ANALYSIS_MEASURES) for j in range(load.shape[1])]
     return spark.createDataFrame(rows, "variable string, factor int, loading double")
 
 
 def top_loadings(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` highest signed loadings on each factor (ties to the smaller name)."""
-    load = factor_loadings(spark, data_dir)
-    w = Window.partitionBy("factor").orderBy(F.desc("loading"), F.asc("variable"))
-    ranked = load.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select("factor", F.col("rank").cast("int"), "variable", "loading")
+    load, _ = factors.factor_model(_filled_correlation(_merged(spark, data_dir)))
+    rows = [(j + 1, rank, v, x) for j, top in enumerate(_top_variables(load, k)) for rank, (v, x) in enumerate(top, 1)]
+    return spark.createDataFrame(rows, "factor int, rank int, variable string, loading double")
 
 
 def factor_table(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> DataFrame:
     """The loadings as a wide table: one row per measure, one column per named factor."""
-    load = factor_loadings(spark, data_dir)
-    k = load.agg(F.max("factor")).collect()[0][0]
-    labels = names or [f"factor_{i}" for i in range(1, k + 1)]
-    wide = load.groupBy("variable").pivot("factor", list(range(1, k + 1))).agg(F.first("loading"))
-    return wide.select("variable", *[F.col(str(i)).alias(labels[i - 1]) for i in range(1, k + 1)])
+    load, _ = factors.factor_model(_filled_correlation(_merged(spark, data_dir)))
+    return _wide_loadings(spark, load, names)
+
+
+def run_factor_study(spark: SparkSession, input_path: str, output_dir: str, names: list[str] | None = None) -> DataFrame:
+    """Study the merged Parquet table at ``input_path``: how much three factors explain, and what drives them.
+
+    Writes header CSV tables into ``output_dir``: ``adequacy.csv`` (whether
+    the measures suit a factor model), ``correlations.csv``,
+    ``eigenvalues.csv`` and ``loadings.csv``, whose columns may be given
+    ``names``.  Returns one row per factor with its explained variance, its
+    share and its three highest measures.
+    """
+    merged = spark.read.parquet(input_path)
+    raw = factors.correlation_matrix(merged, factors.ANALYSIS_MEASURES)
+    filled = _filled_correlation(merged)
+    load, _ = factors.factor_model(filled)
+    tables = {
+        "adequacy": _adequacy(spark, raw),
+        "correlations": factors.matrix_rows(spark, raw, factors.ANALYSIS_MEASURES, "r"),
+        "eigenvalues": _ranked_eigenvalues(spark, filled),
+        "loadings": _wide_loadings(spark, load, names),
+    }
+    for name, table in tables.items():
+        write_csv(table.coalesce(1), f"{output_dir.rstrip('/')}/{name}.csv")
+    explained = (load**2).sum(axis=0)
+    rows = [(j + 1, float(v), float(v) / len(load), [name for name, _ in top]) for j, (v, top) in enumerate(zip(explained, _top_variables(load, 3), strict=True))]
+    return spark.createDataFrame(rows, "factor int, explained_variance double, explained_share double, top_variables array<string>")
+
+
+def factor_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The factor study of the merged table; its CSV tables go to a fresh folder."""
+    return run_factor_study(spark, f"{data_dir.rstrip('/')}/merged_observations.parquet", run_dir(spark, "factor-study"))
+
+
+def main(argv: list[str]) -> int:
+    if len(argv) not in (2, 5):
+        print("usage: python -m stormgauge.plans.analysis MERGED_PARQUET OUTPUT_DIR [NAME1 NAME2 NAME3]", file=sys.stderr)
+        return 2
+    spark = SparkSession.builder.appName("factor-study").getOrCreate()
+    run_factor_study(spark, argv[0], argv[1], argv[2:] or None).show(truncate=False)
+    return 0
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the chart and statistics jobs.
@@ -223,3 +274,7 @@ DASHBOARD_CHARTS_SQL = " UNION ALL ".join(
     + [f"SELECT 'hourly', '{c}', NULL, hour, NULL, avg({c}) FROM merged_observations WHERE hour IS NOT NULL GROUP BY hour" for c in _CHART_NUMBERS]
     + ["SELECT 'heatmap', 'vehicle_count', day_of_week, hour, NULL, avg(vehicle_count) FROM merged_observations GROUP BY day_of_week, hour"]
 )
+
+
+if __name__ == "__main__":
+    raise SystemExit(main(sys.argv[1:]))

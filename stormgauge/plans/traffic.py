@@ -127,11 +127,17 @@ def clean_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_clean_traffic(spark, f"{data_dir.rstrip('/')}/traffic_readings.parquet", out)
 
 
+def run_clean_traffic_legacy(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Clean the raw traffic Parquet at ``input_path`` as the legacy cleaner did; replaces any earlier table at ``output_path``."""
+    raw = spark.read.parquet(input_path).select(*TRAFFIC_COLUMNS)
+    write_parquet(cleaning.clean_traffic_legacy_frame(raw), output_path)
+    return spark.read.parquet(output_path)
+
+
 def clean_traffic_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table of the legacy cleaner, written as Parquet, to compare with the present one."""
     out = run_dir(spark, "legacy-traffic") + "/traffic.parquet"
-    write_parquet(cleaning.clean_traffic_legacy_frame(_traffic(spark, data_dir)), out)
-    return spark.read.parquet(out)
+    return run_clean_traffic_legacy(spark, f"{data_dir.rstrip('/')}/traffic_readings.parquet", out)
 
 
 def cleaner_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,12 +169,15 @@ SILVER_TRAFFIC_SCHEMA = T.StructType(
 
 
 def main(argv: list[str]) -> int:
-    if len(argv) != 2:
-        print("usage: python -m stormgauge.plans.traffic INPUT_PARQUET OUTPUT_PARQUET", file=sys.stderr)
+    """Clean a raw table from one path to another; ``--legacy`` keeps the faults of the legacy cleaner."""
+    paths = [a for a in argv if a != "--legacy"]
+    if len(paths) != 2 or any(p.startswith("-") for p in paths):
+        print("usage: python -m stormgauge.plans.traffic [--legacy] INPUT_PARQUET OUTPUT_PARQUET", file=sys.stderr)
         return 2
     spark = SparkSession.builder.appName("clean-traffic").getOrCreate()
-    out = run_clean_traffic(spark, argv[0], argv[1])
-    print(f"silver traffic rows: {out.count()} -> {argv[1]}")
+    run = run_clean_traffic_legacy if "--legacy" in argv else run_clean_traffic
+    out = run(spark, *paths)
+    print(f"silver traffic rows: {out.count()} -> {paths[1]}")
     return 0
 
 

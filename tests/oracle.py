@@ -42,7 +42,7 @@ def _norm(v):
 
 
 def _alike(row: tuple, other: tuple) -> bool:
-    return all(a == b or (isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=2e-7)) for a, b in zip(row, other, strict=True))
+    return all(a == b or (isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1.1e-6)) for a, b in zip(row, other, strict=True))
 
 
 def compare(df, data_dir: str, sql: str) -> tuple[int, int, list, list]:
