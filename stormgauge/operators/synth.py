@@ -2,9 +2,9 @@
 
 Rows start from ``spark.range(n)``; every draw is a hash of the seed, the
 row number and a purpose tag, so the output depends only on the parameters.
-Distributions: Box-Muller normals, inverse-CDF Poisson for small means and a
-rounded normal for large ones, exponential and gamma(2) from logarithms of
-uniforms, weighted categories from cumulative thresholds.  Defects are added
+Distributions: Box-Muller normals, Poisson draws by inverse distribution,
+exponential and gamma(2) from logarithms of uniforms, weighted categories from
+cumulative thresholds.  Defects are added
 with the fault-injection operators' conventions: nulls, junk text, outliers,
 mixed time layouts, copies and a final shuffle.
 """

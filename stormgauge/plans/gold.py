@@ -78,10 +78,12 @@ def validate_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
             "traffic_readings": read_table(spark, data_dir, "traffic_readings"),
             "weather_reports": read_table(spark, data_dir, "weather_reports"),
         }
-    ).cache()
-    for r in report.where(~F.col("passed")).collect():
-        log.warning("timestamp validation failed for %s: %d null or unparseable values", r["table_name"], r["invalid"])
-    return report
+    )
+    rows = report.collect()
+    for r in rows:
+        if not r["passed"]:
+            log.warning("timestamp validation failed for %s: %d null or unparseable values", r["table_name"], r["invalid"])
+    return spark.createDataFrame(rows, report.schema)
 
 
 def round_to_hour_keys(spark: SparkSession, data_dir: str) -> DataFrame:
