@@ -28,6 +28,9 @@ def shuffles_removed(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_REMOVE_SHUFFLES, before)
 
 
+_WRITTEN: set[str] = set()
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to shared storage and read it back.
 
@@ -35,12 +38,24 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     again, also after an executor is lost.  The shuffle files behind them are
     removed.
     """
-    path = f"{run_dir(df.sparkSession, purpose)}/table"
+    folder = run_dir(df.sparkSession, purpose)
+    path = f"{folder}/table"
+    _WRITTEN.add(folder.rsplit("/", 1)[1])
     with shuffles_removed(df.sparkSession):
         df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def remove_stored(*tables: DataFrame) -> None:
+    """Remove the files of tables that ``stored`` wrote in this run and that no later step reads."""
+    for table in tables:
+        context = table.sparkSession.sparkContext
+        for path in {file.rsplit("/", 1)[0] for file in table.inputFiles()}:
+            if path.split("/")[-2] in _WRITTEN:
+                place = context._jvm.org.apache.hadoop.fs.Path(path)
+                place.getFileSystem(context._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def tells_rows_apart(df: DataFrame, column: str) -> bool:
     """Whether ``column`` holds no null and no value twice."""
     with shuffles_removed(df.sparkSession):
