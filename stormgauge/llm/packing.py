@@ -4,19 +4,21 @@ Documents become token ids closed by an end mark; longer ones than a sequence
 are cut.  The pieces are dealt evenly to groups, and each group is packed by
 best-fit decreasing.  Dual-feasible functions bound from below how many
 sequences a group needs.  Groups that used more exchange the pieces of their
-unfilled sequences and pack them again, as long as that saves sequences.
+emptiest sequences, which fewer groups pack again, as long as that saves sequences.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from tokenizers import Tokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,11 @@ SEQUENCE_TOKENS = 1024
 END_MARK = 2
 PIECES_PER_GROUP = 1 << 16
 MOST_EXCHANGES = 4
+#: Sequences with at least this many free tokens are given up for an exchange.
+ROOMY = SEQUENCE_TOKENS // 8
+
+#: White space that is left to the slower library, since its length exceeds what the faster one can match.
+LONG_BLANK = re.compile(r"\s{50000}")
 
 #: How the byte-level vocabulary splits text before merging, and its one special token.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -48,16 +55,27 @@ def cut_tokens(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int
     A null or empty text is the end mark alone.  ``tokenizer_dir`` defaults to
     the ``TOKENIZER_DIR`` environment variable and is read on the driver only.
     """
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    contents = []
+    for name in ("byte_bpe_50k.tiktoken", "byte_bpe_50k.json"):
+        with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+            contents.append(file.read())
+    vocabulary = docs.sparkSession.sparkContext.broadcast(contents)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(ranks.value)
+        encoding, slow = load_encoding(vocabulary.value[0]), None
+
+        def encode(text: str) -> np.ndarray:
+            nonlocal slow
+            if not LONG_BLANK.search(text):
+                return encoding.encode_to_numpy(text, allowed_special="all")
+            slow = slow or Tokenizer.from_buffer(vocabulary.value[1])
+            return np.array(slow.encode(text, add_special_tokens=False).ids, "<u4")
+
         names = ["doc_id", "piece", "start", "length", "ids_crc32"]
         for batch in batches:
             pieces = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), END_MARK).astype("<u4")
+                ids = np.append(encode(text.as_py() or ""), END_MARK).astype("<u4")
                 start, end = 0, (len(ids) - 1) % capacity + 1
                 for piece in range(-(-len(ids) // capacity)):
                     pieces.append((doc_id, piece, start, end - start, zlib.crc32(ids[start:end].tobytes())))
@@ -135,14 +153,15 @@ def pack_pieces(pieces: DataFrame) -> DataFrame:
     numbered = stored(pieces.withColumn("dealt", F.xxhash64("doc_id", "piece", F.monotonically_increasing_id())), "pieces")
     packed, done = pack_groups(numbered, 0), []
     for exchange in range(1, MOST_EXCHANGES + 1):
-        loose = packed.where("gap > 0 and free > 0")
+        roomy = (F.col("gap") > 0) & (F.col("free") >= ROOMY)
+        loose = packed.where(roomy)
         before = loose.agg(F.count_distinct("sequence_id"), F.count_distinct(F.shiftright("sequence_id", 32))).first()
         if before[1] < 2:
             break
         again = pack_groups(loose, exchange)
         if again.agg(F.count_distinct("sequence_id")).first()[0] >= before[0]:
             break
-        done.append(packed.where("not (gap > 0 and free > 0)"))
+        done.append(packed.where(~roomy))
         packed = again
     for settled in done:
         packed = packed.unionByName(settled)

@@ -168,7 +168,7 @@ def test_packing_is_an_exact_cut(docs, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
-def test_exchange_between_groups_never_costs_sequences(spark, monkeypatch):
+def test_exchange_between_groups_saves_sequences(spark, monkeypatch):
     monkeypatch.setattr(packing, "PIECES_PER_GROUP", 20)
     lengths = [random.Random(k).randint(1, 700) for k in range(400)]
     pieces = spark.createDataFrame([(k, 0, n) for k, n in enumerate(lengths)], "doc_id long, piece int, length long")
@@ -180,7 +180,18 @@ def test_exchange_between_groups_never_costs_sequences(spark, monkeypatch):
     for r in rows:
         total[r.sequence_id] = total.get(r.sequence_id, 0) + r.length
     assert max(total.values()) <= 1024
-    assert packing.fewest_sequences(np.array(lengths)) <= len(total) <= alone
+    assert packing.fewest_sequences(np.array(lengths)) <= len(total) < alone
+
+
+def test_packing_very_long_blanks(spark):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["a " + " " * 1_000_000 + "b", "\n" * 60_000, "plain <|endoftext|> text"]
+    rows = packing.cut_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id", "piece").collect()
+    for doc_id, text in enumerate(texts):
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4")
+        mine = [r for r in rows if r.doc_id == doc_id]
+        assert sum(r.length for r in mine) == len(ids)
+        assert [r.ids_crc32 for r in mine] == [zlib.crc32(ids[r.start : r.start + r.length].tobytes()) for r in mine]
 
 
 def test_page_verdicts(spark):
