@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stormgauge.llm.tables import with_ranks
+from stormgauge.llm.tables import with_ranks, with_row_ids
 from stormgauge.llm.words import WORD_PATTERN
 from stormgauge.sources.tables import read_table
 
@@ -72,9 +72,15 @@ def with_copies(docs: DataFrame, seed: int = OFFSET_SEED) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """The mixed corpus: every document as often as the mix takes it, with its own columns."""
-    sized = docs.select(F.struct("*").alias("row"), "doc_id", "source", word_count("text").alias("size"))
-    return with_copies(sized).select(F.explode(F.array_repeat("row", F.col("copies").cast("int"))).alias("row")).select("row.*")
+    """The mixed corpus: every document as often as the mix takes it, with its own columns.
+
+    Only identifiers, sources and sizes are ranked; the texts are joined back
+    to the copies taken of them.  Identifiers may be null or repeated.
+    """
+    numbered = with_row_ids(docs, "doc_id")
+    ranked = with_copies(numbered.select(F.col("_row").alias("doc_id"), "source", word_count("text").alias("size")))
+    taken = ranked.where("copies > 0").select(F.col("doc_id").alias("_row"), F.sequence(F.lit(1), F.col("copies").cast("int")).alias("_taken"))
+    return numbered.join(taken, "_row").withColumn("_copy", F.explode("_taken")).select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
