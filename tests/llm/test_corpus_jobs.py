@@ -263,7 +263,14 @@ def test_short_licence_notices():
         "SPDX-License-Identifier: MIT": "MIT",
         "// SPDX-License-Identifier: LGPL-2.1-only": "LGPL",
         "SPDX-License-Identifier: CC-BY-SA-4.0": "CC-BY-SA",
+        "Eclipse Public License 2.0": "EPL",
+        "GNU Affero General Public License version 3": "AGPL",
+        "CC BY-ND 4.0": "CC-BY-ND",
+        "CC BY-NC-ND 4.0": "CC-BY-NC-ND",
         "SPDX-License-Identifier: Zlib": "unknown",
+        "Sleepycat Public License": "unknown",
+        "GNU Free Documentation License version 1.3": "unknown",
+        "This project is distributed under the terms of the Nokia license": "unknown",
         "Copyright 2020 A. Writer": "unknown",
         "He drove to the office of the public store.": None,
         "The doctor lost her license last year": None,
@@ -274,6 +281,19 @@ def test_short_licence_notices():
     assert [found.get(k) for k in range(len(want))] == list(want.values())
 
 
+def test_wrapped_licence_notices_and_repeated_rows(spark):
+    grant = (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\r\n"
+        "of this software and associated documentation files, to deal\r\n"
+        "in the Software without restriction"
+    )
+    long = "Some prose.\n" * 100_000
+    rows = [(None, f"Title\n\n{grant}\r\n\r\nMore."), (4, long + "MIT License"), (4, long + "MIT License")]
+    got = [tuple(r) for r in licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()]
+    end = len(long)
+    assert got == [(None, "MIT", 1, f"MIT:7:{7 + len(grant)}")] + [(4, "MIT", 1, f"MIT:{end}:{end + 11}")] * 2
+
+
 def test_toxicity_on_held_out_texts(spark, mid_dir, docs, empty):
     labels, texts = (spark.read.parquet(f"{mid_dir}/{t}.parquet") for t in ("labels", "documents"))
     net = toxicity.fit(texts, labels)
