@@ -105,16 +105,17 @@ def numbered_copies(df: DataFrame, name: str) -> DataFrame:
     return replicate(counted, "__times", number=name)
 
 
-def pick_rows(df: DataFrame, k: int, seed: int = 42, purpose: str = "pick", name: str = "picked") -> DataFrame:
+def pick_rows(df: DataFrame, k: int, seed: int = 42, purpose: str = "pick", name: str = "picked", columns: Sequence[str] | None = None) -> DataFrame:
     """Add ``name``, true in exactly ``k`` random rows (in all where there are fewer), the same ones for any split.
 
     The rows with the smallest hashes are picked.  Counts per range of hashes
     tell which range the last of them lies in, and that range is divided again,
     so the table is counted a few times but neither sorted nor exchanged.
     Equal rows are picked together, except that those equal to the last one
-    are numbered where not all of them are needed.
+    are numbered where not all of them are needed.  Rows are told apart by
+    ``columns``, all of them by default.
     """
-    key = row_hash(seed, purpose, _row(df))
+    key = row_hash(seed, purpose, [F.col(c) for c in columns or df.columns])
     within, picked, last = F.lit(True), 0, None
     for bits in (48, 32, 16, 0):
         # At most 65,536 ranges come back.
@@ -135,6 +136,40 @@ def pick_rows(df: DataFrame, k: int, seed: int = 42, purpose: str = "pick", name
     return chosen.where(~within).unionByName(equal.withColumn(name, F.col("__copy") < k - picked).drop("__copy"))
 
 
+#: Impossible values by weather measure: a list to choose from, or two bounds to draw between.
+IMPOSSIBLE_WEATHER = {
+    "humidity": [-10.0, 0.0, 120.0, 150.0],
+    "rain_mm": (120.0, 200.0),
+    "wind_speed_kmh": (200.0, 300.0),
+    "visibility_m": ["50000"],
+    "temperature_c": [-30.0, -25.0, 55.0, 60.0],
+}
+
+
+def damage_weather(reports: DataFrame, share: float = 0.02, seed: int = 42) -> DataFrame:
+    """Overwrite each weather measure in exactly ``floor(share * n)`` random reports, temperature in half as many.
+
+    The reports are drawn for each measure separately.  ``reports`` has a
+    column that tells equal rows apart, so every row is drawn on its own.
+    """
+    k = math.floor(share * reports.count())
+    rows = reports
+    for column in IMPOSSIBLE_WEATHER:
+        # Hashes are taken over the original columns only, so the draws do not depend on each other.
+        rows = pick_rows(rows, k // 2 if column == "temperature_c" else k, seed, f"damage:{column}", f"__{column}", reports.columns)
+    damaged = {}
+    for column, extremes in IMPOSSIBLE_WEATHER.items():
+        row = [F.col(c) for c in reports.columns]
+        if isinstance(extremes, tuple):
+            low, high = extremes
+            value = F.lit(low) + uniform(seed, f"damage-value:{column}", row) * F.lit(high - low)
+        else:
+            pick = uniform_index(seed, f"damage-value:{column}", row, len(extremes)) + 1
+            value = F.element_at(F.array(*map(F.lit, extremes)), pick.cast("int"))
+        damaged[column] = F.when(F.col(f"__{column}"), value).otherwise(F.col(column)).alias(column)
+    return rows.select(*(damaged.get(c, F.col(c)) for c in reports.columns))
+
+
 def consecutive_index(
     df: DataFrame, seed: int = 42, name: str = "row_index", rows_per_bucket: int = 1_000_000, rows: int | None = None
 ) -> DataFrame:

@@ -9,10 +9,12 @@ over thousands of join keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stormgauge.functions.times import round_to_hour
+from stormgauge.functions.times import MICROS_PER_HOUR, epoch_micros, round_to_hour
 
 
 def with_merge_key(df: DataFrame, time_column: str = "date_time", key: str = "merge_key") -> DataFrame:
@@ -50,3 +52,41 @@ def _never(side: int, column: str):
     """One of a million hours some hundred million hours before 1970, even or odd by side; parsed years start at 1."""
     spread = F.pmod(F.xxhash64(column), F.lit(1_000_000))
     return F.timestamp_add("HOUR", (F.lit(-100_000_000 - side) - 2 * spread), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
+def nearest_reports(readings: DataFrame, reports: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Every reading with the report of its city nearest in time, at most one hour away.
+
+    Ties go to the earlier report, then to the smallest of ``fields``, the first
+    of which is the report's number; a null number comes last.  Readings without
+    a report keep nulls.  ``gap_minutes`` is the distance.
+
+    The search runs over the distinct times of each city and hour, into which
+    reports of the hours beside it are copied, so neither a busy city nor a time
+    that many readings share meets in one task.
+    """
+    keys = ["city", "date_time"]
+    known = F.col("city").isNotNull() & F.col("date_time").isNotNull()
+    hour = F.date_trunc("hour", "date_time").cast("timestamp_ntz")
+    named = F.struct(F.col(fields[0]).isNull().alias("unnumbered"), *fields)
+    single = reports.where(known).groupBy(*keys).agg(F.min(named).alias("report"))
+    found = single.select("*", F.struct(epoch_micros(F.col("date_time")).alias("at"), "report").alias("held"))
+    beside = F.explode(F.array(*(F.timestamp_add("HOUR", F.lit(k), hour) for k in (-1, 0, 1)))).alias("block")
+    asked = readings.where(known).select(*keys).distinct()
+    events = asked.select(*keys, hour.alias("block"), F.lit(None).cast(found.schema["held"].dataType).alias("held"), F.lit(True).alias("asks")).unionByName(
+        found.select(*keys, beside, "held", F.lit(False).alias("asks"))
+    )
+    block = Window.partitionBy("city", "block")
+    upto = (Window.unboundedPreceding, Window.currentRow)
+    near = events.select(
+        *keys,
+        "asks",
+        F.last("held", ignorenulls=True).over(block.orderBy("date_time").rangeBetween(*upto)).alias("before"),
+        F.last("held", ignorenulls=True).over(block.orderBy(F.desc("date_time")).rangeBetween(*upto)).alias("after"),
+    ).where("asks")
+    at = epoch_micros(F.col("date_time"))
+    early, late = at - F.col("before.at"), F.col("after.at") - at
+    first = F.col("after").isNull() | (early <= late)
+    chosen = near.select(*keys, F.when(first, F.col("before")).otherwise(F.col("after")).alias("held"), F.when(first, early).otherwise(late).alias("gap"))
+    close = chosen.where(F.col("gap") <= MICROS_PER_HOUR).select(*keys, *(F.col(f"held.report.{c}").alias(c) for c in fields), (F.col("gap") / 60_000_000).alias("gap_minutes"))
+    return readings.join(close, keys, "left").select(*(readings[c] for c in readings.columns), *fields, "gap_minutes")

@@ -164,6 +164,34 @@ def scenario_rates(df: DataFrame, thresholds: Mapping[str, float | None], includ
     return stacked.select("s.*").where(F.col("rows") > 0)
 
 
+def adjusted_ratios(df: DataFrame, thresholds: Mapping[str, float | None], strata: Sequence[str] = ("city", "hour")) -> DataFrame:
+    """Risk ratio of every scenario and outcome, over all rows and with ``strata`` held equal.
+
+    The adjusted ratio is that of Mantel and Haenszel: rows that meet the
+    scenario are compared with the others of their own group only.  One pass
+    counts each group; a null ratio has no rows or no outcome to divide by.
+    """
+    level = "congestion_level" if "congestion_level" in df.columns else None
+    flagged = df.select(*strata, *flag_columns(thresholds, level))
+    counts = [F.count_if(F.col(o)).alias(o) for o in OUTCOMES] + [F.count_if(s).alias(s) for s in SCENARIO_FLAGS]
+    both = [F.count_if(F.col(s) & F.col(o)).alias(f"{s}_{o}") for s in SCENARIO_FLAGS for o in OUTCOMES]
+    groups = flagged.groupBy(*strata).agg(F.count("*").alias("n"), *counts, *both)
+    names = {"accident": "accident", "congested": "congestion"}
+    cells = [
+        F.struct(F.lit(s.label).alias("scenario"), F.lit(names[o]).alias("outcome"), F.col(s.flag).alias("n1"), F.col(f"{s.flag}_{o}").alias("a"), F.col(o).alias("hits"))
+        for s in SCENARIOS
+        for o in OUTCOMES
+    ]
+    each = groups.select("n", F.explode(F.array(*cells)).alias("c")).select("n", "c.*").withColumn("n0", F.col("n") - F.col("n1")).withColumn("b", F.col("hits") - F.col("a"))
+    total = each.groupBy("scenario", "outcome").agg(
+        F.count_if((F.col("n1") > 0) & (F.col("n0") > 0)).alias("compared_groups"),
+        F.try_divide(F.try_divide(F.sum("a"), F.sum("n1")), F.try_divide(F.sum("b"), F.sum("n0"))).alias("crude_ratio"),
+        F.try_divide(F.sum(F.col("a") * F.col("n0") / F.col("n")), F.sum(F.col("b") * F.col("n1") / F.col("n"))).alias("adjusted_ratio"),
+    )
+    every = df.sparkSession.createDataFrame([(s.label, names[o]) for s in SCENARIOS for o in OUTCOMES], "scenario string, outcome string")
+    return every.join(total, ["scenario", "outcome"], "left").fillna(0, ["compared_groups"])
+
+
 def flag_cells(df: DataFrame, thresholds: Mapping[str, float | None]) -> pd.DataFrame:
     """Row counts per combination of the nine flags: at most 2**9 rows, returned as pandas."""
     level = "congestion_level" if "congestion_level" in df.columns else None

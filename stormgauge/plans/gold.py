@@ -22,7 +22,8 @@ from stormgauge.functions.text import strip
 from stormgauge.functions.times import calendar_columns, parse_timestamp, round_to_hour
 from stormgauge.operators import cleaning
 from stormgauge.operators.joins import hourly_join as join_on_hour
-from stormgauge.operators.joins import with_merge_key
+from stormgauge.operators.joins import nearest_reports, with_merge_key
+from stormgauge.operators.lags import lagged_correlations
 from stormgauge.plans.traffic import parse_times_sql
 from stormgauge.session import run_dir
 from stormgauge.sources.files import read_csv, require_columns, strip_headers, write_csv, write_parquet
@@ -250,8 +251,31 @@ def coverage(traffic: DataFrame, weather: DataFrame) -> DataFrame:
 
 def gold_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city, the share of cleaned traffic readings that reach gold, and those that the join loses."""
+    return coverage(*_silver(spark, data_dir, "coverage"))
+
+
+def _silver(spark: SparkSession, data_dir: str, purpose: str) -> tuple[DataFrame, DataFrame]:
+    """Both raw tables cleaned and written to a fresh folder."""
     raw = (read_table(spark, data_dir, name) for name in ("traffic_readings", "weather_reports"))
-    return coverage(*write_silver(*raw, f"{run_dir(spark, 'coverage')}/silver"))
+    return write_silver(*raw, f"{run_dir(spark, purpose)}/silver")
+
+
+def nearest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cleaned reading once, with the one report of its city nearest in time, at most an hour away."""
+    traffic, weather = _silver(spark, data_dir, "nearest")
+    reports = weather.withColumnRenamed("visibility_m", "visibility_m_weather")
+    return nearest_reports(traffic.withColumnRenamed("visibility_m", "visibility_m_traffic"), reports, WEATHER_FIELDS)
+
+
+LAG_CAUSES = ["temperature_c", "humidity", "rain_mm", "wind_speed_kmh", "visibility_m", "air_pressure_hpa"]
+LAG_EFFECTS = ["vehicle_count", "avg_speed_kmh", "accident_count"]
+
+
+def weather_lag_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether traffic follows the weather at once or up to six hours later."""
+    traffic, weather = _silver(spark, data_dir, "lags")
+    found = lagged_correlations(weather, traffic, LAG_CAUSES, LAG_EFFECTS)
+    return found.withColumnsRenamed({"cause": "weather_measure", "effect": "traffic_measure"})
 
 
 def main(argv: list[str]) -> int:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormgauge.operators import risk
+from stormgauge.operators import odds, risk
 from stormgauge.plans.gold import build_gold
 from stormgauge.session import run_dir
 from stormgauge.sources.files import write_csv, write_parquet
@@ -52,6 +52,20 @@ def scenario_rates_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.scenario_rates_by(df, "city", risk.scenario_thresholds(df))
 
 
+def adjusted_scenario_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each extreme condition raises both risks once city and hour of day are held equal."""
+    df = _merged(spark, data_dir)
+    return risk.adjusted_ratios(df, risk.scenario_thresholds(df))
+
+
+ODDS_MEASURES = ["temperature_c", "rain_mm", "humidity", "wind_speed_kmh", "air_pressure_hpa", "visibility_m_weather", "avg_speed_kmh", "vehicle_count"]
+
+
+def accident_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather and traffic measures that raise the odds of an accident, all weighed together."""
+    return odds.odds_ratios(_merged(spark, data_dir), ODDS_MEASURES, risk.accident_indicator())
+
+
 def bootstrap_risk(spark: SparkSession, data_dir: str, iterations: int = 5000, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Bootstrap accident and congestion rates per scenario and iteration."""
     df = _merged(spark, data_dir)
@@ -172,3 +186,18 @@ SCENARIO_RATES_SQL = _FLAGS_CTE + " SELECT * FROM (" + " UNION ALL ".join(
     f"avg(congested::INTEGER) AS congestion_prob FROM f WHERE {cond}"
     for cond, label in _LABELS + [("true", "All")]
 ) + ") WHERE rows > 0"
+
+ADJUSTED_RISK_SQL = _FLAGS_CTE + ", s AS (" + " UNION ALL ".join(
+    f"SELECT '{label}' AS scenario, '{name}' AS outcome, city, hour, {flag} AS met, {outcome} AS hit FROM f"
+    for flag, label in _LABELS
+    for name, outcome in (("accident", "accident"), ("congestion", "congested"))
+) + """),
+g AS (
+  SELECT scenario, outcome, city, hour, count(*) AS n, count(*) FILTER (WHERE met) AS n1, count(*) FILTER (WHERE NOT met) AS n0,
+         count(*) FILTER (WHERE met AND hit) AS a, count(*) FILTER (WHERE NOT met AND hit) AS b
+  FROM s GROUP BY ALL)
+SELECT scenario, outcome, count(*) FILTER (WHERE n1 > 0 AND n0 > 0) AS compared_groups,
+       (sum(a) / nullif(sum(n1), 0)) / nullif(sum(b) / nullif(sum(n0), 0), 0) AS crude_ratio,
+       sum(a * n0 / n) / nullif(sum(b * n1 / n), 0) AS adjusted_ratio
+FROM g GROUP BY scenario, outcome
+"""

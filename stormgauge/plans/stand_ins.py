@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from stormgauge.functions.text import strip
 from stormgauge.operators import faults, synth
+from stormgauge.session import run_dir
+from stormgauge.sources.files import write_parquet
 from stormgauge.sources.tables import WEATHER_COLUMNS, read_table
 
 
@@ -50,6 +52,14 @@ def shuffle_renumber(spark: SparkSession, data_dir: str, start: int = 5001, seed
     return faults.shuffle_renumber(weather, "weather_id", start, seed)
 
 
+def damage_weather(spark: SparkSession, data_dir: str, share: float = 0.02, seed: int = 42) -> DataFrame:
+    """The weather reports with impossible values in a known number of rows per measure."""
+    reports = read_table(spark, data_dir, "weather_reports").select(*WEATHER_COLUMNS)
+    path = f"{run_dir(spark, 'damage')}/numbered.parquet"
+    write_parquet(faults.numbered_copies(reports, "__copy"), path)
+    return faults.damage_weather(spark.read.parquet(path), share, seed).drop("__copy")
+
+
 def _cities(df: DataFrame) -> DataFrame:
     c = strip(F.col("city"))
     return df.select(c.alias("city")).where(c.isNotNull() & (c != "")).distinct()

@@ -39,6 +39,7 @@ CASES = {
     "scenario_flags": (risk.scenario_flags, risk.SCENARIO_FLAGS_SQL),
     "scenario_rows": (risk.scenario_rows, risk.SCENARIO_ROWS_SQL),
     "scenario_rates": (risk.scenario_rates, risk.SCENARIO_RATES_SQL),
+    "adjusted_scenario_risk": (risk.adjusted_scenario_risk, risk.ADJUSTED_RISK_SQL),
     "map_categories": (traffic.map_categories, traffic.MAP_CATEGORIES_SQL),
     "impute_median": (traffic.impute_median, traffic.IMPUTE_MEDIAN_SQL),
     "coerce_numeric": (traffic.coerce_numeric, traffic.COERCE_NUMERIC_SQL),
@@ -61,7 +62,7 @@ def test_matches_reference_sql(spark, mid_dir, name):
     assert not only_got and not only_exp, (only_got[:3], only_exp[:3])
 
 
-@pytest.mark.parametrize("name", ["parse_timestamps", "overview", "duplicate_rows", "describe_numeric", "scenario_rates", "dedupe_reports", "top_values", "dashboard_charts"])
+@pytest.mark.parametrize("name", ["parse_timestamps", "overview", "duplicate_rows", "describe_numeric", "scenario_rates", "adjusted_scenario_risk", "dedupe_reports", "top_values", "dashboard_charts"])
 def test_matches_reference_sql_on_dirty_copy(spark, data_root, name):
     odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):
