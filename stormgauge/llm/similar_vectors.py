@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormgauge.llm.graph import components
-from stormgauge.llm.tables import stored
+from stormgauge.llm.tables import stored, tells_rows_apart, with_row_ids
 from stormgauge.sources.tables import read_table
 
 LEAST_COSINE = 0.98
@@ -131,13 +131,8 @@ def compare_cell(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return ids, counted.astype(np.int64), root
 
 
-def link_vectors(vectors: DataFrame) -> DataFrame:
-    """Per vector ``(vec_id, embedding, label)`` its links, its component's smallest ``vec_id`` and whether it is that one.
-
-    Only vectors of one label and length are compared.  Null and zero vectors,
-    those with a null or non-finite component and those without a label link
-    with nothing.  Identifiers are unique; other columns are ignored.
-    """
+def link_distinct(vectors: DataFrame) -> DataFrame:
+    """``link_vectors`` for vectors whose ``vec_id`` is never null and differs in every row."""
     size = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.abs(x.cast("double")))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.where(F.col("label").isNotNull() & finite & (size > 0)).select("vec_id", "label", "embedding")
@@ -163,6 +158,24 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     return joined.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
 
 
+def link_vectors(vectors: DataFrame) -> DataFrame:
+    """Per vector ``(vec_id, embedding, label)`` its links, its component's smallest ``vec_id`` and whether it is that one.
+
+    Only vectors of one label and length are compared.  Null and zero vectors,
+    those with a null or non-finite component and those without a label link
+    with nothing.  Rows with a null or repeated ``vec_id`` count as vectors of
+    their own, of which one is kept in each component; a component's smallest
+    identifier is null only where it has no other.  Other columns are ignored.
+    """
+    vectors = vectors.select("vec_id", "embedding", "label")
+    if tells_rows_apart(vectors, "vec_id"):
+        return link_distinct(vectors)
+    numbered = with_row_ids(vectors, "vec_id")
+    found = link_distinct(numbered.select(F.col("_row").alias("vec_id"), "embedding", "label")).withColumnsRenamed({"vec_id": "_row", "component_id": "_least"})
+    least = numbered.select(F.col("_row").alias("_least"), F.col("vec_id").alias("component_id"))
+    return found.join(numbered.select("_row", "vec_id"), "_row").join(least, "_least").select("vec_id", "n_links", "component_id", "kept")
+
+
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding's links and component."""
     return link_vectors(read_table(spark, data_dir, "embeddings"))

@@ -321,6 +321,16 @@ def test_similar_vectors_against_all_pairs(spark):
     assert all(got[i] == (0, i) for i in range(900, 907))
 
 
+def test_similar_vectors_with_null_and_repeated_identifiers(spark):
+    a, b = [1.0, 2.0, 3.0, 4.0], [4.0, -1.0, 0.0, 2.0]
+    rows = [(2, a, 1), (2, a, 1), (3, a, 1), (None, a, 1), (None, b, 1), (None, b, 1), (9, b, 2), (None, None, 1), (9, b, None)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = sorted((tuple(r) for r in similar_vectors.link_vectors(vectors).collect()), key=repr)
+    want = [(2, 3, 2, True), (2, 3, 2, False), (3, 3, 2, False), (None, 3, 2, False), (None, 1, None, True), (None, 1, None, False)]
+    assert got == sorted([*want, (9, 0, 9, True), (None, 0, None, True), (9, 0, 9, True)], key=repr)
+    assert similar_vectors.link_vectors(vectors.limit(0)).count() == 0
+
+
 def test_word_hashes_tell_words_apart():
     texts = pa.array(["Ab  cd\tab", None, "", "ef", "é É", "z" * 3_000_000 + " ab"])
     data, offsets = words.text_bytes(texts)
