@@ -173,10 +173,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     def written(spans):
         return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", F.get(names, s["rank"]), s["start"], s["stop"])), ",")
 
+    def count_of(kind):
+        return F.size(F.filter("spans", lambda s: (s["code"] < 0) & (s["rank"] == kind))).cast("long").alias(f"n_{KINDS[kind]}")
+
     fixed = F.filter("spans", lambda s: s["code"] < 0)
     kept = F.filter("spans", lambda s: (s["code"] < 0) | s["code"].isin(accepted))
-    counts = [F.size(F.filter("spans", lambda s, k=k: (s["code"] < 0) & (s["rank"] == k))).cast("long").alias(f"n_{KINDS[k]}") for k in range(4)]
-    return found.select("doc_id", *counts, F.sha2(written(fixed), 256).alias("base_sha256"), written(kept).alias("spans"))
+    return found.select("doc_id", *map(count_of, range(4)), F.sha2(written(fixed), 256).alias("base_sha256"), written(kept).alias("spans"))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -246,6 +246,13 @@ def test_personal_data_rows(spark, docs, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_personal_data_counts_by_kind(spark):
+    # Invented addresses and numbers; several of one kind stand in a text, in any order.
+    texts = ["card 4111 1111 1111 1111, host 1.2.3.4, then 5.6.7.8 and 9.9.9.9", "x@example.com y@example.com z@example.com", "call +1 (017) 555-7713", None]
+    rows = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for r in rows] == [(0, 3, 1, 0), (3, 0, 0, 0), (0, 0, 0, 1), (0, 0, 0, 0)]
+
+
 def test_licences(spark, empty):
     texts = [None, "", "Some prose.\nReleased under the MIT license!", "LICENSED UNDER THE APACHE LICENSE, VERSION 2.0\nand more", "He drove to the office of the public store.", "éé\nLicensed under CC BY-NC 4.0."]
     rows = licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
