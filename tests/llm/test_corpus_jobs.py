@@ -213,6 +213,17 @@ def test_page_verdicts(spark):
     assert got == dict(enumerate(want.values()))
 
 
+def test_long_texts_apart_are_not_listed(spark):
+    """Long texts that share a passage are ruled out while they are compared; a near copy is listed once."""
+    # Invented words; every text begins with the same passage.
+    texts = [" ".join([*(f"s{k}" for k in range(500)), *(f"w{i}x{k}" for k in range(1500))]) for i in range(20)]
+    long = spark.createDataFrame(list(enumerate([*texts, texts[5] + " and more"])), "doc_id long, text string")
+    signed = similar_texts.signatures(long, spark.sparkContext.broadcast(similar_texts.frequency_classes(long))).cache()
+    apart = signed.select(F.explode(F.array(F.lit(1), F.lit(2))).alias("place"), F.lit(0).alias("main"), "doc_id", F.col("doc_id").alias("component"))
+    pairs = similar_texts.pairs_apart(apart, signed.select("doc_id", "n_shingles", "wide"))
+    assert [(r.a, r.b) for r in pairs.collect()] == [(5, 20)]
+
+
 def test_personal_data_formats():
     # Invented numbers and addresses, whole and damaged.
     parts = ["a.b@c.example.com", "x@y", "@", "1.2.3.4", "300.1.1.1", "4111 1111 1111 1111", "4111111111111112", "+1 (017) 555-7713", "+12", "7" * 50, "é", "a@b.c@d.e", ".", " "]
