@@ -3,17 +3,21 @@
 A word's embedding is the sum of those of the word and of its beginnings, looked
 up by hash, so inflected forms of a stem are alike.  Filters over one, two and
 three neighbouring words run along the whole text, the largest answer of each filter
-is kept, and a logistic unit weighs them.  The network is trained on the driver
-on a bounded sample of labelled texts, then sent to the tasks that score.
+is kept, and a logistic unit weighs them.
 
-A second part of the sample sets the threshold of each language, told by common
-words of the text itself, and the scores are shifted so that every threshold
-lies at 0.5.
+All labelled texts are learnt from, whole and where Spark keeps them.  The
+network begins with the words' log-odds over all of them.  In every pass each
+part of the texts trains a copy of it, and what the copies changed is averaged.
+Only the network itself, whose size is bounded, passes through the driver.
+
+Every fourth labelled text is left for the thresholds, one for each language,
+told by common words of the text itself.  The scores are shifted so that every
+threshold lies at 0.5.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -22,27 +26,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormgauge.llm.tables import remove_stored, shuffles_removed, stored
 from stormgauge.llm.words import hash_words, text_bytes, word_spans
 from stormgauge.sources.tables import read_table
 
-#: Most labelled texts of each label that are fetched for training.
-TRAINING_ROWS = 2000
-#: Longer texts are not trained on, so that the sample's size is bounded; they are scored like all others.
-TRAINING_BYTES = 1 << 15
+#: Labelled texts that one copy of the network is trained on in a pass.
+TEXTS_PER_COPY = 4096
+#: Word hashes are dealt to this many cells, which bounds the network's size.
+CELL_BITS = 18
 FEWEST_TEXTS = 5
 PRIOR_TEXTS = 20
 STEM_BYTES = (4, 5, 6, 7, 8)
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 DIMENSIONS = 8
+#: Most and fewest passes over all texts; in between, texts are seen ``TEXTS_SEEN`` times together.
 EPOCHS = 6
+FEWEST_EPOCHS = 2
+TEXTS_SEEN = 1 << 15
 DROPPED = 0.4
 RATE = 0.05
 DECAY = 0.002
+BATCH_TEXTS = 32
 HOLD_OUT = 5
 TEXTS_AT_ONCE = 500
 POSITIONS_AT_ONCE = 1 << 15
 
+#: The network's answers are counted in steps of ``1 / STEPS`` from ``-LARGEST`` to ``LARGEST``.
+STEPS, LARGEST = 64, 32
+
 #: Frequent words that tell the language of a text.
 LANGUAGE_WORDS = {
     "en": "the of and in that it",
@@ -89,28 +101,47 @@ def lay_out(ids: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 @dataclass
 class TextNetwork:
-    """Weights of the network; word 0 is any word outside ``vocabulary`` and has a zero embedding."""
+    """The network's numbers in rows of ``DIMENSIONS``, and beside them the sums of their squared steps.
+
+    The first row belongs to any word whose cell is not in ``vocabulary`` and
+    stays zero.  The embeddings of the vocabulary follow, then the filters, the
+    weights and the bias.
+    """
 
     vocabulary: np.ndarray
-    embeddings: np.ndarray
-    filters: list[np.ndarray]
-    weights: np.ndarray
-    bias: float = 0.0
+    rows: np.ndarray
     thresholds: np.ndarray | None = None
 
+    @property
+    def embeddings(self) -> np.ndarray:
+        return self.rows[0, : len(self.vocabulary) + 1]
+
+    @property
+    def others(self) -> np.ndarray:
+        return self.rows[0, len(self.vocabulary) + 1 :].ravel()
+
+    @property
+    def filters(self) -> np.ndarray:
+        """One matrix from embedding to filters for each place of each width."""
+        return self.others[: sum(WIDTHS) * DIMENSIONS * FILTERS].reshape(sum(WIDTHS), DIMENSIONS, FILTERS)
+
+    @property
+    def weights(self) -> np.ndarray:
+        return self.others[self.filters.size :][: len(WIDTHS) * FILTERS]
+
+    @property
+    def bias(self) -> float:
+        return self.others[self.filters.size + self.weights.size]
+
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self.vocabulary, hashes)
-        at[at == len(self.vocabulary)] = 0
-        return np.where(self.vocabulary[at] == hashes, at + 1, 0) if len(self.vocabulary) else at
+        rows = np.zeros(1 << CELL_BITS, np.int32)
+        rows[self.vocabulary] = np.arange(1, len(self.vocabulary) + 1)
+        return rows[cells_of(hashes)]
 
     def word_answers(self, ids: np.ndarray) -> np.ndarray:
-        """What each word adds to every filter at each place of the filter, one column for each."""
-        table = (self.embeddings @ np.hstack([part for weight in self.filters for part in weight])).astype(np.float32)
-        total = np.zeros((len(ids), table.shape[1]), np.float32)
-        for unit in ids.T:
-            known = np.flatnonzero(unit)
-            total[known] += table[unit[known]]
-        return total
+        """What each word adds to every filter at each place of the filter, after a first row for blank words."""
+        vectors = np.vstack((np.zeros((1, DIMENSIONS)), self.embeddings[ids].sum(axis=1)))
+        return (vectors @ np.hstack(list(self.filters))).astype(np.float32)
 
     def answers(self, padded: np.ndarray, k: int) -> np.ndarray:
         """Every filter of width ``WIDTHS[k]`` at every position, from the words' answers."""
@@ -119,7 +150,7 @@ class TextNetwork:
 
     def logits(self, words: np.ndarray, which: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         """The network's answer to every text; the longest text needs no more memory for its filters than a short one."""
-        answered = np.vstack((np.zeros((1, sum(WIDTHS) * FILTERS), np.float32), self.word_answers(self.look_up(words))))
+        answered = self.word_answers(self.look_up(words))
         padded, starts, ends = lay_out(which + 1, firsts)
         pooled = np.zeros((len(starts), len(WIDTHS), FILTERS), np.float32)
         for at in range(0, len(padded), POSITIONS_AT_ONCE):
@@ -138,6 +169,11 @@ class TextNetwork:
         return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
 
 
+def cells_of(hashes: np.ndarray) -> np.ndarray:
+    """The cells of 32-bit hashes; cell 0 stands for no word."""
+    return hashes >> np.uint32(32 - CELL_BITS)
+
+
 @cache
 def language_words() -> list[np.ndarray]:
     return [text_words(pa.array([names]))[0][:, 0] for names in LANGUAGE_WORDS.values()]
@@ -153,83 +189,133 @@ def languages(words: np.ndarray, which: np.ndarray, firsts: np.ndarray) -> np.nd
     return totals.argmax(axis=1)
 
 
-def train(texts: list[np.ndarray], toxic: np.ndarray, seed: int = 5) -> TextNetwork:
-    """Fit the network on word hashes of labelled texts by AdaGrad.
+def count_words(words: np.ndarray, which: np.ndarray, firsts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """For each cell the texts that are not toxic and those that are; cell 0 counts all texts."""
+    counts, cells = np.zeros((1 << CELL_BITS, 2), np.int64), cells_of(words)
+    for a, b, label in zip(firsts[:-1], firsts[1:], toxic, strict=True):
+        # An index that stands twice here still counts once.
+        counts[np.append(cells[np.unique(which[a:b])], 0), label] += 1
+    return counts
+
+
+def begin(counts: np.ndarray, seed: int = 5) -> TextNetwork:
+    """The network before training, from the word counts of all texts.
 
     An embedding begins with the word's log-odds of standing in a toxic text,
-    drawn to zero for rare words.  Entries dropped at random keep the network
-    from leaning on single words.  Words of fewer than ``FEWEST_TEXTS`` texts
+    drawn to zero for rare words.  Words of fewer than ``FEWEST_TEXTS`` texts
     are left out, so that single texts are not learnt by heart.
     """
-    rng, truth = np.random.default_rng(seed), np.asarray(toxic, float)
-    distinct = [np.unique(t) for t in texts]
-    vocabulary, which, count = np.unique(np.concatenate([np.zeros(0, np.uint32), *distinct]), return_inverse=True, return_counts=True)
-    in_toxic = np.bincount(which, np.repeat(truth, [len(d) for d in distinct]), len(vocabulary))
-    del distinct, which
-    common = (count >= FEWEST_TEXTS) & (vocabulary != 0)
-    vocabulary, count, in_toxic = vocabulary[common], count[common], in_toxic[common]
-    share = (truth.sum() + 1) / (len(truth) + 2)
-    odds = np.log((in_toxic + PRIOR_TEXTS * share) / (count - in_toxic + PRIOR_TEXTS * (1 - share))) - np.log(share / (1 - share))
+    rng = np.random.default_rng(seed)
+    share = (counts[0, 1] + 1) / (counts[0].sum() + 2)
+    vocabulary = 1 + np.flatnonzero(counts[1:].sum(axis=1) >= FEWEST_TEXTS)
+    clean, in_toxic = counts[vocabulary].T
+    odds = np.log((in_toxic + PRIOR_TEXTS * share) / (clean + PRIOR_TEXTS * (1 - share))) - np.log(share / (1 - share))
     embeddings = np.vstack((np.zeros(DIMENSIONS), rng.normal(0, 0.05, (len(vocabulary), DIMENSIONS))))
     embeddings[1:, 0] += odds
-    filters = [rng.normal(0, 0.3, (w, DIMENSIONS, FILTERS)) for w in WIDTHS]
-    net = TextNetwork(vocabulary, embeddings, filters, rng.normal(0, 0.3, FILTERS * len(WIDTHS)), float(np.log(share / (1 - share))))
-    seen = [np.full_like(x, 1e-3) for x in (net.embeddings, *net.filters, net.weights)]
-    ids = [net.look_up(t).astype(np.int32) for t in texts]
-    for _ in range(EPOCHS if ids else 0):
-        for batch in np.array_split(rng.permutation(len(ids)), -(-len(ids) // 32)):
-            firsts = np.concatenate(([0], np.cumsum([len(ids[i]) for i in batch])))
-            padded, starts, ends = lay_out(np.concatenate([ids[i] for i in batch]), firsts)
-            padded[rng.random(padded.shape) < DROPPED] = 0
-            answered = net.word_answers(padded)
-            spots, pooled = [], []
-            for k in range(len(WIDTHS)):
-                answers = net.answers(answered, k)
-                best = np.array([a + answers[a:b].argmax(axis=0) for a, b in zip(starts, ends, strict=True)])
-                spots.append(best)
-                pooled.append(np.take_along_axis(answers, best, axis=0))
-            active = np.maximum(np.hstack(pooled), 0)
-            error = (1 / (1 + np.exp(-np.clip(active @ net.weights + net.bias, -30, 30))) - truth[batch]) / len(batch)
-            back = error[:, None] * net.weights * (active > 0)
-            steps = [np.zeros_like(net.embeddings), *(np.zeros_like(f) for f in net.filters), active.T @ error + DECAY * net.weights]
-            for k, width in enumerate(WIDTHS):
-                part = back[:, k * FILTERS : (k + 1) * FILTERS]
-                for j in range(width):
-                    words = padded[spots[k] + j]
-                    steps[1 + k][j] = np.einsum("bfud,bf->df", net.embeddings[words], part) + DECAY * net.filters[k][j]
-                    np.add.at(steps[0], words, (part[:, :, None] * net.filters[k][j].T)[:, :, None])
-            steps[0][0] = 0
-            net.bias -= RATE * error.sum()
-            for value, step, past in zip((net.embeddings, *net.filters, net.weights), steps, seen, strict=True):
-                past += step * step
-                value -= RATE * step / np.sqrt(past)
-    return net
-
-
-def set_thresholds(net: TextNetwork, texts: list[np.ndarray], toxic: np.ndarray) -> None:
-    """Per language, the logit that misjudges the fewest texts; too few labelled ones take the threshold of all."""
-    # Some texts at a time, since the filters' answers take far more memory than the words.
-    told = []
-    for at in range(0, len(texts), 100):
-        some = texts[at : at + 100]
-        words, firsts = np.concatenate(some), np.concatenate(([0], np.cumsum([len(t) for t in some])))
-        told.append([tell(words, np.arange(len(words)), firsts) for tell in (net.logits, languages)])
-    logits, language = (np.concatenate(parts) for parts in zip(*told, strict=True))
-    truth = np.asarray(toxic, bool)
+    others = rng.normal(0, 0.3, ((sum(WIDTHS) * DIMENSIONS + len(WIDTHS)) * FILTERS))
+    bias = np.zeros(DIMENSIONS)
+    bias[0] = np.log(share / (1 - share))
+    values = np.vstack((embeddings, np.concatenate((others, bias)).reshape(-1, DIMENSIONS)))
+    return TextNetwork(vocabulary, np.stack((values, np.full_like(values, 1e-3))))
+
+
+def strongest(net: TextNetwork, answered: np.ndarray, padded: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every filter's largest answer in each text and the position where it begins."""
+    largest = np.full((len(starts), len(WIDTHS) * FILTERS), -np.inf)
+    spots = np.zeros(largest.shape, np.int64)
+    for text, (start, end) in enumerate(zip(starts, ends, strict=True)):
+        for at in range(start, end, POSITIONS_AT_ONCE):
+            size = min(end - at, POSITIONS_AT_ONCE)
+            part = answered[padded[at : at + size + max(WIDTHS)]]
+            answers = np.hstack([net.answers(part, k)[:size] for k in range(len(WIDTHS))])
+            best = answers.argmax(axis=0)
+            value = answers[best, np.arange(len(best))]
+            better = value > largest[text]
+            largest[text, better], spots[text, better] = value[better], at + best[better]
+    return largest, spots
+
+
+def learn(net: TextNetwork, words: np.ndarray, which: np.ndarray, firsts: np.ndarray, toxic: np.ndarray, rng: np.random.Generator) -> None:
+    """Train the network on all the texts once, some at a time, by AdaGrad.
+
+    Entries dropped at random keep the network from leaning on single words.
+    """
+    ids, truth, places = net.look_up(words), np.asarray(toxic, float), np.arange(len(WIDTHS) * FILTERS)
+    for at in range(0, len(truth), BATCH_TEXTS):
+        bounds, label = firsts[at : at + BATCH_TEXTS + 1], truth[at : at + BATCH_TEXTS]
+        here, order = np.unique(which[bounds[0] : bounds[-1]], return_inverse=True)
+        units = ids[here]
+        units[rng.random(units.shape) < DROPPED] = 0
+        padded, starts, ends = lay_out(order + 1, bounds - bounds[0])
+        largest, spots = strongest(net, net.word_answers(units), padded, starts, ends)
+        active = np.maximum(largest, 0)
+        error = (1 / (1 + np.exp(-np.clip(active @ net.weights + net.bias, -30, 30))) - label) / len(label)
+        back = error[:, None] * net.weights * (active > 0)
+
+        units = np.vstack((np.zeros((1, units.shape[1]), units.dtype), units))
+        filters, met, word_steps = net.filters, [], []
+        filter_steps = DECAY * filters
+        for k, width in enumerate(WIDTHS):
+            mine = places[k * FILTERS : (k + 1) * FILTERS]
+            for j in range(width):
+                place = sum(WIDTHS[:k]) + j
+                met.append(units[padded[spots[:, mine] + j]].reshape(-1, units.shape[1]))
+                vectors = net.embeddings[met[-1]].sum(axis=1).reshape(len(label), FILTERS, DIMENSIONS)
+                filter_steps[place] += np.einsum("bfd,bf->df", vectors, back[:, mine])
+                word_steps.append((back[:, mine, None] * filters[place].T).reshape(-1, DIMENSIONS))
+        rows, row_of = np.unique(np.concatenate(met), return_inverse=True)
+        steps = np.zeros((len(rows), DIMENSIONS))
+        np.add.at(steps, row_of.reshape(-1, units.shape[1]), np.concatenate(word_steps)[:, None])
+        steps[rows == 0] = 0
+        others = np.concatenate((filter_steps.ravel(), active.T @ error + DECAY * net.weights, [error.sum()], np.zeros(DIMENSIONS - 1)))
+        rows = np.concatenate((rows, np.arange(len(net.embeddings), net.rows.shape[1])))
+        steps = np.vstack((steps, others.reshape(-1, DIMENSIONS)))
+        net.rows[1, rows] += steps * steps
+        net.rows[0, rows] -= RATE * steps / np.sqrt(net.rows[1, rows])
+
+
+def count_answers(net: TextNetwork, words: np.ndarray, which: np.ndarray, firsts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Texts by language and step of the network's answer, one column for each label."""
+    step = np.clip(np.floor((net.logits(words, which, firsts) + LARGEST) * STEPS), 0, 2 * LARGEST * STEPS - 1).astype(int)
+    counts = np.zeros((len(LANGUAGE_WORDS) + 1, 2 * LARGEST * STEPS, 2), np.int64)
+    np.add.at(counts, (languages(words, which, firsts), step, np.asarray(toxic, int)), 1)
+    return counts.reshape(-1, 2)
+
+
+def place_thresholds(net: TextNetwork, counts: np.ndarray) -> None:
+    """Per language, the answer that misjudges the fewest texts; too few labelled ones take the threshold of all."""
+    counts = counts.reshape(len(LANGUAGE_WORDS) + 1, -1, 2)
 
     def threshold(mine: np.ndarray) -> float:
-        order = np.argsort(logits[mine])
-        value, label = logits[mine][order], truth[mine][order]
-        wrong = np.concatenate(([0], np.cumsum(label))) + np.concatenate((np.cumsum(~label[::-1])[::-1], [0]))
-        ends = np.concatenate((value[:1] - 1, (value[1:] + value[:-1]) / 2, value[-1:] + 1))
+        clean, toxic = mine.T
+        wrong = np.concatenate(([0], np.cumsum(toxic))) + np.concatenate((np.cumsum(clean[::-1])[::-1], [0]))
         least = np.flatnonzero(wrong == wrong.min())
-        return float(ends[least[len(least) // 2]])
+        return float(least[len(least) // 2] / STEPS - LARGEST)
+
+    everything = counts.sum(axis=0)
+    overall = threshold(everything) if everything.sum(axis=0).min() > 0 else 0.0
+    enough = counts[:-1].sum(axis=1).min(axis=1) >= 30
+    net.thresholds = np.array([threshold(mine) if told else overall for mine, told in zip(counts, [*enough, False], strict=True)])
+
+
+def joined(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Texts given by the hashes of their words, in the form of ``text_words``."""
+    words = np.concatenate(texts)
+    return words, np.arange(len(words)), np.concatenate(([0], np.cumsum([len(t) for t in texts])))
+
+
+def train(texts: list[np.ndarray], toxic: np.ndarray, seed: int = 5) -> TextNetwork:
+    """Fit the network on the word hashes of a few labelled texts in memory."""
+    words, rng = joined(texts), np.random.default_rng(seed)
+    net = begin(count_words(*words, toxic), seed)
+    for _ in range(EPOCHS):
+        learn(net, *words, toxic, rng)
+    return net
+
 
-    overall = threshold(np.ones(len(truth), bool)) if 0 < truth.sum() < len(truth) else 0.0
-    net.thresholds = np.full(len(LANGUAGE_WORDS) + 1, overall)
-    for k in range(len(LANGUAGE_WORDS)):
-        if (truth & (language == k)).sum() >= 30 and (~truth & (language == k)).sum() >= 30:
-            net.thresholds[k] = threshold(language == k)
+def set_thresholds(net: TextNetwork, texts: list[np.ndarray], toxic: np.ndarray) -> None:
+    """Place the thresholds by a few labelled texts in memory."""
+    place_thresholds(net, count_answers(net, *joined(texts), toxic))
 
 
 def fold(doc_id: str):
@@ -237,38 +323,71 @@ def fold(doc_id: str):
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % HOLD_OUT
 
 
-def hashed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the column ``text`` by its word hashes."""
+def labelled_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The words of the batches' texts as ``text_words`` gives them, and their labels, some texts at a time."""
     for batch in batches:
-        words, which, firsts = text_words(batch.column("text"))
-        hashes, width = words[which], words.shape[1]
-        lists = pa.ListArray.from_arrays(pa.array((firsts * width).astype(np.int32)), pa.array(hashes.ravel().view(np.int32)))
-        yield pa.RecordBatch.from_arrays([batch.column("toxic"), lists], ["toxic", "words"])
+        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            part = batch.slice(at, TEXTS_AT_ONCE)
+            yield *text_words(part.column("text")), part.column("toxic").to_numpy()
+
+
+def counted(texts: DataFrame, count: Callable[..., np.ndarray], rows: int) -> np.ndarray:
+    """The sum over all labelled texts of what ``count`` tells of some: ``rows`` rows of one number for each label."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((rows, 2), np.int64)
+        for some in labelled_texts(batches):
+            total += count(*some)
+        at = np.flatnonzero(total.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (at, *total[at].T)], ["row", "clean", "toxic"])
+
+    told = texts.mapInArrow(tally, "row long, clean long, toxic long").groupBy("row").agg(F.sum("clean"), F.sum("toxic")).toArrow()
+    total = np.zeros((rows, 2), np.int64)
+    total[told.column(0).to_numpy()] = np.column_stack([told.column(k).to_numpy() for k in (1, 2)])
+    return total
+
+
+def pass_over(texts: DataFrame, net: TextNetwork, seed: int) -> None:
+    """Train copies of the network on the parts of the texts; each row becomes the average of the copies that changed it."""
+    shared = texts.sparkSession.sparkContext.broadcast(net)
+    names = [f"v{k}" for k in range(2 * DIMENSIONS)]
+
+    def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mine, rng = TextNetwork(shared.value.vocabulary, shared.value.rows.copy()), np.random.default_rng(seed)
+        for some in labelled_texts(batches):
+            learn(mine, *some, rng)
+        at = np.flatnonzero((mine.rows != shared.value.rows).any(axis=(0, 2)))
+        values = np.hstack(list(mine.rows[:, at]))
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (at, *values.T)], ["row", *names])
+
+    trained = texts.mapInArrow(improve, ", ".join(["row long", *(f"{n} double" for n in names)]))
+    told = trained.groupBy("row").agg(*(F.avg(n) for n in names)).toArrow()
+    values = np.column_stack([told.column(k + 1).to_numpy() for k in range(len(names))])
+    net.rows[:, told.column(0).to_numpy()] = np.stack(np.hsplit(values, 2))
+    shared.destroy()
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> TextNetwork:
-    """Train on documents ``(doc_id, text)`` labelled by ``(doc_id, toxic)`` outside the held-out fold.
+    """Train on all documents ``(doc_id, text)`` labelled by ``(doc_id, toxic)`` outside the held-out fold.
 
-    At most ``TRAINING_ROWS`` texts of each label, none of more than
-    ``TRAINING_BYTES``, are used, picked by a hash of their identifiers; every
-    fourth of them sets the thresholds.  Null labels are ignored.  Without
-    labels every text scores 0.5.
+    Every fourth of them, by a hash of its identifier, sets the thresholds; the
+    others train the network.  Null labels are ignored.  Without labels every
+    text scores 0.5.
     """
-    known = labels.where(F.col("toxic").isin(0, 1) & (fold("doc_id") != 0)).select("doc_id", "toxic")
-    picked = [known.where(F.col("toxic") == t).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS) for t in (0, 1)]
-    # At most 2 * TRAINING_ROWS identifiers are broadcast.
-    short = docs.select("doc_id", "text").where(F.coalesce(F.octet_length("text"), F.lit(0)) <= TRAINING_BYTES)
-    sample = short.join(F.broadcast(picked[0].union(picked[1])), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id")
-    rows = sample.select("toxic", "text").mapInArrow(hashed_words, "toxic int, words array<int>").toArrow()
-    texts = [w.values.to_numpy().view(np.uint32).reshape(-1, 1 + len(STEM_BYTES)) for w in rows.column("words")]
-    toxic = rows.column("toxic").to_numpy()
-    last = np.arange(len(texts)) % 4 == 3
-    net = train([t for t, x in zip(texts, last, strict=True) if not x], toxic[~last])
-    held = [t for t, x in zip(texts, last, strict=True) if x]
-    if held:
-        set_thresholds(net, held, toxic[last])
-    else:
-        net.thresholds = np.zeros(len(LANGUAGE_WORDS) + 1)
+    known = labels.where(F.col("toxic").isin(0, 1) & (fold("doc_id") != 0)).select("doc_id", F.col("toxic").cast("long").alias("toxic"))
+    order = F.xxhash64("doc_id")
+    copies = -(-known.count() // TEXTS_PER_COPY) or 1
+    # The hash mixes the texts, in whatever order they come.
+    mixed = docs.select("doc_id", "text").join(known, "doc_id").repartition(copies, order).sortWithinPartitions(order, "doc_id")
+    texts = stored(mixed.select("toxic", "text", (F.pmod(F.shiftright(order, 32), F.lit(4)) == 3).alias("last")), "labelled")
+    learnt, last = (texts.where(part).select("toxic", "text").coalesce(copies) for part in ("not last", "last"))
+    with shuffles_removed(docs.sparkSession):
+        counts = counted(learnt, count_words, 1 << CELL_BITS)
+        net = begin(counts)
+        for seed in range(max(FEWEST_EPOCHS, min(EPOCHS, TEXTS_SEEN // max(1, counts[0].sum())))):
+            pass_over(learnt, net, seed)
+        place_thresholds(net, counted(last, lambda *some: count_answers(net, *some), (len(LANGUAGE_WORDS) + 1) * 2 * LARGEST * STEPS))
+    remove_stored(texts)
     return net
 
 

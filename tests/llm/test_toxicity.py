@@ -42,3 +42,16 @@ def test_training_on_blank_texts(spark):
     labels = spark.createDataFrame([(i, int(i % 4 == 2)) for i in range(40)], "doc_id long, toxic int")
     assert toxicity.drop_toxic(docs, labels).columns == ["doc_id", "text"]
     assert toxicity.with_scores(docs, toxicity.fit(docs, labels)).where("score between 0 and 1").count() == 40
+
+
+@pytest.mark.parametrize("texts_per_copy", [4096, 40])
+def test_long_texts_are_learnt_from(spark, monkeypatch, texts_per_copy):
+    """Every labelled text counts, whole; here all of them exceed 32 KB, and the word that tells stands last."""
+    monkeypatch.setattr(toxicity, "TEXTS_PER_COPY", texts_per_copy)
+    # Invented texts; "vile" stands for insults.
+    rows = [(i, f"plain line {i % 7} of nice words " * 1200 + ("vile thing" if i % 2 else "good thing"), i % 2) for i in range(160)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    net = toxicity.fit(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    short = spark.createDataFrame([(0, "a good thing"), (1, "a vile thing")], "doc_id long, text string")
+    for texts in (docs, short):
+        assert all((r.score >= 0.5) == (r.doc_id % 2) for r in toxicity.with_scores(texts, net).collect())
