@@ -16,7 +16,7 @@ from stormgauge.functions.text import strip
 from stormgauge.functions.times import epoch_micros, parse_timestamp
 from stormgauge.sources.tables import TRAFFIC_COLUMNS
 from stormgauge.session import run_dir
-from stormgauge.streaming.common import counted_readings, finish, lateness_days, marker_time, run_available, wall_time
+from stormgauge.streaming.common import counted_readings, finish, lateness_days, marker_time, run_available, state_on_disk, wall_time
 
 OUTPUT_COLUMNS = ["city", "window_start", "readings", "vehicles", "accidents", "mean_speed"]
 
@@ -54,7 +54,8 @@ def start_hourly_traffic(
     totals = hourly_totals(counted_readings(spark, source, control, year, lateness))
     writer = totals.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start(output)
+    with state_on_disk(spark):
+        return writer.start(output)
 
 
 def replay_hourly_traffic(spark: SparkSession, source: str, work: str, year: int = 2025, lateness: str = "7 days") -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -46,6 +48,20 @@ def test_hourly_stream_restarts_in_the_middle(spark, small_dir, tmp_path):
     assert _rounded(streamed).exceptAll(_rounded(batch)).count() == 0
 
 
+def test_files_in_any_order_lose_no_reading(spark, small_dir, tmp_path):
+    """Files that arrive with the newest readings first give the same totals."""
+    feed = pd.read_parquet(f"{small_dir}/traffic_readings.parquet")
+    size = -(-len(feed) // 4)
+    for k in range(4):
+        path = tmp_path / f"{k}.parquet"
+        feed[k * size : (k + 1) * size].to_parquet(path)
+        os.utime(path, (1_700_000_000 - 60 * k,) * 2)
+    streamed = hourly_traffic.replay_hourly_traffic(spark, str(tmp_path), run_dir(spark, "test-order"))
+    batch = hourly_traffic.hourly_traffic_batch(spark.read.parquet(str(tmp_path)))
+    assert streamed.count() == batch.count() > 0
+    assert _rounded(streamed).exceptAll(_rounded(batch)).count() == 0
+
+
 def test_enrich_stream_pairs(spark, small_dir):
     """Every reading meets the weather of its city and nearest hour, as joined in pandas."""
     pairs = weather_enrich.stream_weather_enrich(spark, small_dir).toPandas()
