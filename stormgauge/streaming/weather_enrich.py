@@ -16,7 +16,7 @@ from stormgauge.operators import cleaning
 from stormgauge.session import run_dir
 from stormgauge.sources.files import write_parquet
 from stormgauge.sources.tables import WEATHER_COLUMNS
-from stormgauge.streaming.common import counted_readings, run_available
+from stormgauge.streaming.common import counted_readings, run_available, state_on_disk
 
 OUTPUT_COLUMNS = [
     "traffic_id",
@@ -60,7 +60,8 @@ def start_weather_enrich(
     pairs = enrich(counted_readings(spark, source, control, year, lateness), weather)
     writer = pairs.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start(output)
+    with state_on_disk(spark):
+        return writer.start(output)
 
 
 def stream_weather_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
