@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormgauge.llm.tables import remove_stored, shuffles_removed, stored
+from stormgauge.llm.tables import remove_stored, shuffles_removed, stored, unmatched_left_out
 from stormgauge.llm.words import hash_words, text_bytes, word_spans
 from stormgauge.sources.tables import read_table
 
@@ -375,11 +375,12 @@ def fit(docs: DataFrame, labels: DataFrame) -> TextNetwork:
     text scores 0.5.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & (fold("doc_id") != 0)).select("doc_id", F.col("toxic").cast("long").alias("toxic"))
-    order = F.xxhash64("doc_id")
-    copies = -(-known.count() // TEXTS_PER_COPY) or 1
-    # The hash mixes the texts, in whatever order they come.
-    mixed = docs.select("doc_id", "text").join(known, "doc_id").repartition(copies, order).sortWithinPartitions(order, "doc_id")
-    texts = stored(mixed.select("toxic", "text", (F.pmod(F.shiftright(order, 32), F.lit(4)) == 3).alias("last")), "labelled")
+    order, found = F.xxhash64("doc_id"), known.count()
+    copies = -(-found // TEXTS_PER_COPY) or 1
+    # The exchange by identifier mixes the texts, in whatever order they come.
+    with unmatched_left_out(docs.sparkSession, found):
+        mixed = docs.select("doc_id", "text").join(known, "doc_id").sortWithinPartitions(order, "doc_id")
+        texts = stored(mixed.select("toxic", "text", (F.pmod(F.shiftright(order, 32), F.lit(4)) == 3).alias("last")), "labelled")
     learnt, last = (texts.where(part).select("toxic", "text").coalesce(copies) for part in ("not last", "last"))
     with shuffles_removed(docs.sparkSession):
         counts = counted(learnt, count_words, 1 << CELL_BITS)
